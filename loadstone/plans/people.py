@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loadstone.operators import dimensions as dims
 from loadstone.operators.dimensions import PEOPLE, DimensionSpec, SnapshotRejected
 from loadstone.operators.keys import dense_rank_keys
+from loadstone.operators.relational import one_sided_rows, set_difference
 from loadstone.session import work_dir
 from loadstone.sources import store
 from loadstone.sources.tables import DIM_PEOPLE, read_table, table_path
@@ -202,18 +203,14 @@ def dim_insert_defaults(spark: SparkSession, root: str, name: str = DEFAULT_SNAP
 def snapshot_except_current(spark: SparkSession, root: str, name: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Distinct snapshot rows equal to no current row (null equals null)."""
     dim, snapshots = _inputs(spark, root)
-    return snapshot_rows(snapshots, name).subtract(dims.business_rows(dims.current_rows(dim)))
+    return set_difference(snapshot_rows(snapshots, name), dims.business_rows(dims.current_rows(dim)))
 
 
 def snapshot_symmetric_diff(spark: SparkSession, root: str, name: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Rows on one side only, snapshot versus current rows, tagged by side."""
     dim, snapshots = _inputs(spark, root)
-    snap = snapshot_rows(snapshots, name)
     cur = dims.business_rows(dims.current_rows(dim))
-    return (
-        snap.subtract(cur).select(F.lit("snapshot").alias("side"), "*")
-        .unionByName(cur.subtract(snap).select(F.lit("dimension").alias("side"), "*"))
-    )
+    return one_sided_rows(snapshot_rows(snapshots, name), cur, "snapshot", "dimension")
 
 
 def snapshot_key_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -271,3 +268,149 @@ def fact_taps_load(spark: SparkSession, root: str) -> DataFrame:
     store.append_batch(keyed, table, "load-all-snapshots")
     return store.read_batches(spark, table, keyed.schema)
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Each statement states what the query of the same name returns, over tables
+# registered under their own names (``dim_people``, ``people_snapshots``, ...),
+# with the query's default parameters. They serve as independent checks.
+
+_SNAP = "SELECT pid, name, address FROM people_snapshots WHERE snapshot_name = 'people_v1'"
+_CUR = "SELECT pid, name, address FROM dim_people WHERE currently_active"
+
+CURRENT_ROWS_SQL = "SELECT * FROM dim_people WHERE currently_active"
+
+BUSINESS_COLUMNS_SQL = "SELECT pid, name, address FROM dim_people"
+
+SNAPSHOT_EXCEPT_CURRENT_SQL = f"{_SNAP} EXCEPT {_CUR}"
+
+SNAPSHOT_SYMMETRIC_DIFF_SQL = f"""
+SELECT 'snapshot' AS side, * FROM ({_SNAP} EXCEPT {_CUR})
+UNION ALL
+SELECT 'dimension' AS side, * FROM ({_CUR} EXCEPT {_SNAP})
+"""
+
+KNOWN_PID_ROWS_SQL = f"SELECT * FROM ({_SNAP}) s WHERE pid IN (SELECT pid FROM dim_people WHERE currently_active)"
+
+NEW_PID_ROWS_NOT_IN_SQL = f"SELECT * FROM ({_SNAP}) s WHERE pid NOT IN (SELECT pid FROM dim_people WHERE currently_active)"
+
+SNAPSHOT_KEY_VIOLATIONS_SQL = """
+WITH d AS (SELECT DISTINCT snapshot_name, pid, name, address FROM people_snapshots),
+g AS (SELECT snapshot_name, pid, count(*) AS n_rows FROM d GROUP BY snapshot_name, pid)
+SELECT snapshot_name, pid, CASE WHEN pid IS NULL THEN 'null_pid' ELSE 'conflict' END AS reason, n_rows
+FROM g WHERE pid IS NULL OR n_rows >= 2
+"""
+
+INSERT_DEFAULTS_SQL = """
+SELECT DISTINCT pid, name, address, as_of AS effective_dt, CAST(NULL AS TIMESTAMPTZ) AS expired_dt,
+       TRUE AS currently_active
+FROM people_snapshots WHERE snapshot_name = 'people_v1'
+"""
+
+SURROGATE_KEYS_SQL = f"""
+WITH d AS (SELECT DISTINCT pid, name, address FROM ({_SNAP}) WHERE pid IS NOT NULL)
+SELECT (SELECT max(people_key) FROM dim_people)
+       + row_number() OVER (ORDER BY pid ASC NULLS FIRST, name ASC NULLS FIRST, address ASC NULLS FIRST) AS people_key,
+       pid, name, address
+FROM d
+"""
+
+EXPIRE_MISSING_SQL = """
+WITH n AS (SELECT DISTINCT pid FROM people_snapshots WHERE snapshot_name = 'people_v1' AND pid IS NOT NULL),
+t AS (SELECT max(as_of) AS t FROM people_snapshots WHERE snapshot_name = 'people_v1'),
+d AS (SELECT *, currently_active AND pid NOT IN (SELECT pid FROM n) AS closing FROM dim_people)
+SELECT people_key, pid, name, address, effective_dt,
+       CASE WHEN closing THEN (SELECT t FROM t) ELSE expired_dt END AS expired_dt,
+       CASE WHEN closing THEN FALSE ELSE currently_active END AS currently_active
+FROM d
+"""
+
+# Change sets, stated with EXISTS tests rather than a join: a snapshot key is
+# new without a current row; it changed when it has several current rows or
+# none equal to its snapshot row; a current key missing from the snapshot is
+# removed. A snapshot with a null or conflicting key gives nothing.
+_CHANGE_BASE = f"""
+WITH s AS (SELECT DISTINCT * FROM ({_SNAP})),
+clean AS (SELECT NOT EXISTS (SELECT pid FROM s GROUP BY pid HAVING pid IS NULL OR count(*) > 1) AS ok),
+c AS ({_CUR}),
+ins AS (SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.pid = s.pid)),
+upd AS (SELECT * FROM s WHERE EXISTS (SELECT 1 FROM c WHERE c.pid = s.pid)
+          AND ((SELECT count(*) FROM c WHERE c.pid = s.pid) > 1
+               OR NOT EXISTS (SELECT 1 FROM c WHERE c.pid = s.pid AND c.name IS NOT DISTINCT FROM s.name
+                                AND c.address IS NOT DISTINCT FROM s.address))),
+old AS (SELECT * FROM c WHERE pid IN (SELECT pid FROM upd)),
+gone AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.pid = c.pid))
+"""
+
+CHANGES_INSERTED_SQL = _CHANGE_BASE + "SELECT DISTINCT * FROM ins WHERE (SELECT ok FROM clean)"
+CHANGES_UPDATED_NEW_SQL = _CHANGE_BASE + "SELECT DISTINCT * FROM upd WHERE (SELECT ok FROM clean)"
+CHANGES_UPDATED_OLD_SQL = _CHANGE_BASE + "SELECT DISTINCT * FROM old WHERE (SELECT ok FROM clean)"
+CHANGES_REMOVED_SQL = _CHANGE_BASE + "SELECT DISTINCT * FROM gone WHERE (SELECT ok FROM clean)"
+DRY_RUN_SQL = _CHANGE_BASE + """
+SELECT * FROM (
+  SELECT 'insert' AS change, * FROM ins UNION ALL
+  SELECT 'update_new', * FROM upd UNION ALL
+  SELECT 'update_old', * FROM old UNION ALL
+  SELECT 'delete', * FROM gone
+) WHERE (SELECT ok FROM clean)
+"""
+
+LOAD_SNAPSHOT_SQL = _CHANGE_BASE + """,
+t AS (SELECT max(as_of) AS t FROM people_snapshots WHERE snapshot_name = 'people_v1'),
+closing AS (SELECT pid FROM (SELECT pid FROM upd UNION SELECT pid FROM gone) WHERE (SELECT ok FROM clean)),
+fresh AS (SELECT * FROM (SELECT * FROM ins UNION ALL SELECT * FROM upd) WHERE (SELECT ok FROM clean))
+SELECT people_key, pid, name, address, effective_dt,
+       CASE WHEN currently_active AND pid IN (SELECT pid FROM closing) THEN (SELECT t FROM t) ELSE expired_dt END,
+       CASE WHEN currently_active AND pid IN (SELECT pid FROM closing) THEN FALSE ELSE currently_active END
+FROM dim_people
+UNION ALL
+SELECT (SELECT max(people_key) FROM dim_people) + row_number() OVER (ORDER BY pid),
+       pid, name, address, (SELECT t FROM t), CAST(NULL AS TIMESTAMPTZ), TRUE
+FROM fresh
+"""
+
+SCD1_LOAD_SQL = f"""
+WITH s0 AS (SELECT DISTINCT * FROM ({_SNAP})),
+clean AS (SELECT NOT EXISTS (SELECT pid FROM s0 GROUP BY pid HAVING pid IS NULL OR count(*) > 1) AS ok),
+s AS (SELECT * FROM s0 WHERE (SELECT ok FROM clean)),
+t AS (SELECT max(as_of) AS t FROM people_snapshots WHERE snapshot_name = 'people_v1')
+SELECT d.people_key, d.pid,
+       CASE WHEN d.currently_active AND s.pid IS NOT NULL THEN s.name ELSE d.name END,
+       CASE WHEN d.currently_active AND s.pid IS NOT NULL THEN s.address ELSE d.address END,
+       d.effective_dt,
+       CASE WHEN d.currently_active AND s.pid IS NULL AND (SELECT ok FROM clean) THEN (SELECT t FROM t)
+            ELSE d.expired_dt END,
+       CASE WHEN d.currently_active AND s.pid IS NULL AND (SELECT ok FROM clean) THEN FALSE
+            ELSE d.currently_active END
+FROM dim_people d LEFT JOIN s ON s.pid = d.pid
+UNION ALL
+SELECT (SELECT max(people_key) FROM dim_people) + row_number() OVER (ORDER BY pid),
+       pid, name, address, (SELECT t FROM t), CAST(NULL AS TIMESTAMPTZ), TRUE
+FROM s WHERE pid NOT IN (SELECT pid FROM dim_people WHERE currently_active)
+"""
+
+# Pairwise statement of the audit: two versions overlap when both spans are
+# non-empty and each starts before the other ends.
+HISTORY_AUDIT_SQL = """
+WITH v AS (SELECT people_key, pid, effective_dt AS s,
+                  coalesce(expired_dt, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS e,
+                  currently_active, expired_dt, effective_dt FROM dim_people)
+SELECT a.people_key, a.pid, 'overlap' AS issue FROM v a
+WHERE a.s < a.e AND EXISTS (SELECT 1 FROM v b WHERE b.pid = a.pid AND b.people_key <> a.people_key
+                            AND b.s < b.e AND a.s < b.e AND b.s < a.e)
+UNION ALL
+SELECT people_key, pid, 'multiple_current' FROM v a
+WHERE currently_active AND (SELECT count(*) FROM v b WHERE b.pid = a.pid AND b.currently_active) >= 2
+UNION ALL
+SELECT people_key, pid, 'open_not_current' FROM v WHERE expired_dt IS NULL AND currently_active IS NOT TRUE
+UNION ALL
+SELECT people_key, pid, 'expired_but_current' FROM v WHERE currently_active AND expired_dt IS NOT NULL
+UNION ALL
+SELECT people_key, pid, 'empty_span' FROM v WHERE expired_dt <= effective_dt
+"""
+
+CURRENT_KEY_LOOKUP_SQL = """
+SELECT (SELECT max(people_key) FROM dim_people d WHERE d.currently_active AND d.pid = q.passenger_id) AS people_key,
+       passenger_id, station_id, tap_dt
+FROM passenger_queue q
+"""
