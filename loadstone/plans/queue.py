@@ -286,3 +286,74 @@ def tap_time_zoned(spark: SparkSession, root: str, zone: str = ZONE) -> DataFram
         T.iso_local(F.col("tap_dt"), zone).alias("tap_local"),
         T.local_date(F.col("tap_dt"), zone).alias("local_date"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Each statement states what the query of the same name returns, over tables
+# registered under their own names, with the query's default parameters.
+
+def _ts(value: dt.datetime) -> str:
+    return f"TIMESTAMPTZ '{value.astimezone(dt.timezone.utc).strftime('%Y-%m-%d %H:%M:%S')}+00'"
+
+
+# The run intervals as rows, joined to the taps by range instead of computed by arithmetic.
+_GRID = f"""grid AS (
+  SELECT i, make_timestamp({SPAN.start_us} + i * {SPAN.step_us}) AS s,
+            make_timestamp({SPAN.start_us} + (i + 1) * {SPAN.step_us}) AS e
+  FROM range({SPAN.count}) t(i))"""
+_IN_GRID = "(epoch_us(q.tap_dt) > epoch_us(g.s) AND epoch_us(q.tap_dt) <= epoch_us(g.e)) OR (g.i = 0 AND epoch_us(q.tap_dt) = epoch_us(g.s))"
+
+INTERVAL_FILTER_SQL = f"SELECT * FROM passenger_queue WHERE tap_dt BETWEEN {_ts(RANGE_START)} AND {_ts(RANGE_END)}"
+
+INTERVAL_DELETE_SQL = f"""SELECT * FROM passenger_queue
+WHERE tap_dt IS NULL OR NOT (tap_dt BETWEEN {_ts(RANGE_START)} AND {_ts(RANGE_END)})"""
+
+INTERVAL_ASSIGN_SQL = f"""WITH {_GRID}
+SELECT q.*, g.s AS interval_start, g.e AS interval_end
+FROM passenger_queue q LEFT JOIN grid g ON {_IN_GRID}"""
+
+LATE_ROWS_SQL = f"""WITH {_GRID}
+SELECT q.*, g.e AS interval_end, epoch_us(q.queued_at) - epoch_us(g.e) AS late_by_us
+FROM passenger_queue q JOIN grid g ON {_IN_GRID}
+WHERE epoch_us(q.queued_at) > epoch_us(g.e)"""
+
+ORPHANS_SQL = """
+SELECT *, 'passenger' AS reason FROM passenger_queue q
+WHERE passenger_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM passengers p WHERE p.pid = q.passenger_id)
+UNION ALL
+SELECT *, 'station' FROM passenger_queue q
+WHERE station_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stations s WHERE s.station_id = q.station_id)
+"""
+
+PREVIEW_SQL = f"""SELECT * FROM passenger_queue WHERE tap_dt BETWEEN {_ts(RUN_START)} AND {_ts(RUN_END)}
+ORDER BY tap_dt NULLS LAST, passenger_id NULLS LAST, station_id NULLS LAST, queued_at NULLS LAST LIMIT 20"""
+
+CONFORM_SQL = "SELECT passenger_id AS pid, station_id, tap_dt FROM passenger_queue"
+
+TAPS_APPEND_SQL = """
+SELECT passenger_id, station_id, tap_dt FROM passenger_queue
+WHERE tap_dt BETWEEN TIMESTAMPTZ '2025-11-03 14:00:00+00' AND TIMESTAMPTZ '2025-11-03 15:00:00+00'
+UNION ALL
+SELECT passenger_id, station_id, tap_dt FROM passenger_queue
+WHERE tap_dt BETWEEN TIMESTAMPTZ '2025-11-03 15:00:00+00' AND TIMESTAMPTZ '2025-11-03 16:00:00+00'
+"""
+
+TIME_ZONED_SQL = """
+WITH z AS (SELECT *, timezone('America/Los_Angeles', tap_dt) AS wall,
+                  CAST((epoch(timezone('America/Los_Angeles', tap_dt)) - epoch(timezone('UTC', tap_dt))) / 60 AS INT) AS m
+           FROM passenger_queue)
+SELECT passenger_id, station_id, tap_dt,
+       CASE WHEN tap_dt IS NOT NULL THEN strftime(wall, '%Y-%m-%dT%H:%M:%S')
+            || CASE WHEN m < 0 THEN '-' ELSE '+' END || lpad(CAST(abs(m) // 60 AS VARCHAR), 2, '0') || ':'
+            || lpad(CAST(abs(m) % 60 AS VARCHAR), 2, '0') END AS tap_local,
+       CAST(wall AS DATE) AS local_date
+FROM z
+"""
+
+MOVE_INTERVAL_SQL = f"""
+WITH c AS (SELECT * FROM passenger_queue WHERE tap_dt BETWEEN {_ts(RUN_START)} AND {_ts(RUN_END)}),
+bad AS (SELECT EXISTS (SELECT 1 FROM c WHERE (passenger_id IS NOT NULL AND passenger_id NOT IN (SELECT pid FROM passengers))
+                         OR (station_id IS NOT NULL AND station_id NOT IN (SELECT station_id FROM stations))) AS b)
+SELECT *, coalesce(tap_dt BETWEEN {_ts(RUN_START)} AND {_ts(RUN_END)}, FALSE) AND NOT (SELECT b FROM bad) AS moved
+FROM passenger_queue
+"""
