@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.operators.keys import dense_rank_keys
+from loadstone.operators.keys import dense_rank_keys_counted
 
 INSERT, UPDATE_NEW, UPDATE_OLD, DELETE = "insert", "update_new", "update_old", "delete"
 _FAR_FUTURE = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
@@ -194,25 +194,37 @@ def max_key(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> int:
 
 
 def new_versions(rows: DataFrame, dim: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE,
-                 order_by: list[str] | None = None) -> DataFrame:
-    """New dimension rows with keys continuing after the dimension's largest key."""
-    keyed = dense_rank_keys(rows.select(*spec.business), order_by or [spec.key], max_key(dim, spec), spec.surrogate)
+                 order_by: list[str] | None = None, base_key: int | None = None) -> tuple[DataFrame, int]:
+    """New dimension rows with keys continuing after the dimension's largest key.
+
+    ``base_key`` is that largest key when the caller already knows it. Returns
+    the rows and how many there are.
+    """
+    base = max_key(dim, spec) if base_key is None else base_key
+    keyed, n = dense_rank_keys_counted(rows.select(*spec.business), order_by or [spec.key], base, spec.surrogate)
     return keyed.select(
         spec.surrogate,
         *spec.business,
         F.lit(as_of).cast("timestamp").alias(spec.effective),
         F.lit(None).cast("timestamp").alias(spec.expired),
         F.lit(True).alias(spec.current),
-    )
+    ), n
 
 
 def scd2(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE) -> DataFrame:
     """The dimension after loading a validated snapshot as a Type-2 dimension."""
+    return scd2_counted(dim, snapshot, as_of, spec)[0]
+
+
+def scd2_counted(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE,
+                 base_key: int | None = None) -> tuple[DataFrame, int]:
+    """As :func:`scd2`, also returning the number of new versions (keys assigned)."""
     kinds = _pid_changes(snapshot, dim, spec)
     closing = kinds.where(F.col("_kind").isin("update", "delete")).select(spec.key)
     opening = kinds.where(F.col("_kind").isin("insert", "update")).select(*spec.business)
     kept = expire(dim, closing, as_of, spec)
-    return kept.unionByName(new_versions(opening, dim, as_of, spec))
+    fresh, n = new_versions(opening, dim, as_of, spec, base_key=base_key)
+    return kept.unionByName(fresh), n
 
 
 def scd1(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE) -> DataFrame:
@@ -239,7 +251,7 @@ def scd1(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: Dimensio
         F.when(is_current & ~matched, F.lit(False)).otherwise(F.col(spec.current)).alias(spec.current),
     )
     fresh = snap.join(current_rows(dim, spec).select(spec.key), spec.key, "left_anti")
-    return updated.unionByName(new_versions(fresh, dim, as_of, spec))
+    return updated.unionByName(new_versions(fresh, dim, as_of, spec)[0])
 
 
 def valid_at(dim: DataFrame, at: dt.datetime, spec: DimensionSpec = PEOPLE) -> DataFrame:

@@ -29,6 +29,12 @@ def dense_rank_keys(df: DataFrame, order_by: list[str | Column], base: int, key:
     Ties on ``order_by`` get consecutive keys in an unspecified order, so pass
     columns that are unique when repeatable keys are needed.
     """
+    return dense_rank_keys_counted(df, order_by, base, key)[0]
+
+
+def dense_rank_keys_counted(df: DataFrame, order_by: list[str | Column], base: int,
+                            key: str) -> tuple[DataFrame, int]:
+    """As :func:`dense_rank_keys`, also returning how many keys were assigned."""
     spark = df.sparkSession
     checkpoint_root(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -44,8 +50,9 @@ def dense_rank_keys(df: DataFrame, order_by: list[str | Column], base: int, key:
     offsets = spark.createDataFrame(
         [(p, s) for (p, _), s in zip(counts, starts)], "_ls_part long, _ls_offset long"
     )
-    return (
+    keyed = (
         tagged.join(F.broadcast(offsets), "_ls_part")
         .withColumn(key, F.lit(base) + F.col("_ls_offset") + F.col("_ls_row") + F.lit(1))
         .drop("_ls_mid", "_ls_part", "_ls_row", "_ls_offset")
     )
+    return keyed, sum(n for _, n in counts)

@@ -34,18 +34,22 @@ def snapshot_rows(snapshots: DataFrame, name: str, spec: DimensionSpec = PEOPLE)
     return snapshots.where(F.col("snapshot_name") == F.lit(name)).select(*spec.business)
 
 
+def _from_micros(us: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+
+
 def snapshot_as_of(snapshots: DataFrame, name: str) -> dt.datetime:
-    """The load time of one snapshot (one value per snapshot)."""
-    value = snapshots.where(F.col("snapshot_name") == F.lit(name)).agg(F.max("as_of")).first()[0]
+    """The load time of one snapshot (one value per snapshot), as a UTC instant."""
+    value = snapshots.where(F.col("snapshot_name") == F.lit(name)).agg(F.max(F.unix_micros("as_of"))).first()[0]
     if value is None:
         raise ValueError(f"no snapshot named {name!r}")
-    return value.astimezone(dt.timezone.utc) if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    return _from_micros(value)
 
 
 def snapshot_schedule(snapshots: DataFrame) -> list[tuple[str, dt.datetime]]:
-    """Snapshot names with their load time, oldest first, ties by name."""
-    rows = snapshots.groupBy("snapshot_name").agg(F.max("as_of").alias("as_of")).collect()
-    out = [(r["snapshot_name"], r["as_of"]) for r in rows]
+    """Snapshot names with their load time, oldest first, ties by name (one row per snapshot)."""
+    rows = snapshots.groupBy("snapshot_name").agg(F.max(F.unix_micros("as_of")).alias("us")).collect()
+    out = [(r["snapshot_name"], _from_micros(r["us"])) for r in rows]
     return sorted(out, key=lambda r: (r[1], r[0]))
 
 
@@ -63,9 +67,23 @@ def load_snapshot(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, name
     snapshot raises :class:`SnapshotRejected`. Loading the same snapshot again
     onto the result changes nothing.
     """
-    dims.validate_snapshot(snapshot, name, spec)
-    dims.scd2(dim, snapshot, as_of, spec).select(*spec.columns).write.mode("errorifexists").parquet(out_path)
-    return spark.read.schema(DIM_PEOPLE).parquet(out_path)
+    return load_validated(spark, dim, snapshot, name, as_of, out_path, spec)[0]
+
+
+def load_validated(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, name: str, as_of: dt.datetime,
+                   out_path: str, spec: DimensionSpec = PEOPLE, validated: bool = False,
+                   base_key: int | None = None) -> tuple[DataFrame, int]:
+    """Load one snapshot and write the new state; returns it and its largest key.
+
+    ``validated`` skips the key check when the caller has already checked the
+    snapshot; ``base_key`` is the dimension's largest key when already known.
+    """
+    if not validated:
+        dims.validate_snapshot(snapshot, name, spec)
+    base = dims.max_key(dim, spec) if base_key is None else base_key
+    result, n = dims.scd2_counted(dim, snapshot, as_of, spec, base_key=base)
+    result.select(*spec.columns).write.mode("errorifexists").parquet(out_path)
+    return spark.read.schema(DIM_PEOPLE).parquet(out_path), base + n
 
 
 def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame, store_root: str,
@@ -82,12 +100,13 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
         r["snapshot_name"]
         for r in spark.read.parquet(f"{store_root}/rejected").select("snapshot_name").distinct().collect()
     }
-    state = dim
-    for name, as_of in snapshot_schedule(snapshots):
-        if name in rejected:
-            continue
-        _, path = store.next_state_path(spark, store_root)
-        state = load_snapshot(spark, state, snapshot_rows(snapshots, name, spec), name, as_of, path, spec)
+    state, top = dim, dims.max_key(dim, spec)
+    for number, (name, as_of) in enumerate(
+        [(n, t) for n, t in snapshot_schedule(snapshots) if n not in rejected], start=1
+    ):
+        path = f"{store_root}/state={number:06d}"
+        state, top = load_validated(spark, state, snapshot_rows(snapshots, name, spec), name, as_of, path, spec,
+                                    validated=True, base_key=top)
     return state
 
 
