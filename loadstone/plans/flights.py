@@ -43,8 +43,8 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}"
 
 
-def _order() -> F.Column:
-    return F.struct(F.col("fetched_at"), F.col("fetch_id"))
+FETCH_ORDER = ("fetched_at", "fetch_id")
+LANDING_ORDER = ("landed_at", "fetch_id")
 
 
 # --------------------------------------------------------------------------- tables
@@ -87,7 +87,8 @@ class IngestOutcome:
     run_id: str
 
 
-def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None) -> DataFrame:
+def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None,
+           order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
     """Which payloads store their rows, and why the others store nothing.
 
     ``rows`` are the cleaned records with ``fetch_id``. A payload whose rows
@@ -95,7 +96,7 @@ def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None) -> Da
     ok payload stores nothing on a null icao, a key repeated inside it, a key
     already stored, or a key stored by an earlier payload of this batch.
     """
-    labels = routed.select("fetch_id", "fetched_at", "status", "http_status")
+    labels = routed.select("fetch_id", "status", "http_status", F.struct(*order).alias("_order"))
     ok = labels.where(F.col("status") == pl.OK)
     faults = pl.payload_faults(rows)
     done = routed.sparkSession.createDataFrame([], "fetch_id long")
@@ -108,7 +109,7 @@ def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None) -> Da
     candidates = ok.join(faults, "fetch_id", "left_anti").join(done, "fetch_id", "left_anti").join(
         hit_existing, "fetch_id", "left_anti"
     )
-    claims = rows.join(candidates.select("fetch_id", _order().alias("_order")), "fetch_id").select(
+    claims = rows.join(candidates.select("fetch_id", "_order"), "fetch_id").select(
         "fetch_id", "_order", *KEY
     ).distinct()
     fitted = pl.first_fit(claims, "fetch_id", "_order", KEY)
@@ -134,27 +135,29 @@ def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None) -> Da
 
 
 def ingest(spark: SparkSession, payloads: DataFrame, table: str, archive: str, quarantine: str,
-           run_id: str | None = None, archive_after: bool = True) -> IngestOutcome:
+           batch_id: str | None = None, archive_after: bool = True,
+           order: tuple[str, ...] = FETCH_ORDER) -> IngestOutcome:
     """Ingest landed payloads: route, flatten, clean, key-check, append, archive, quarantine.
 
-    Keys are checked against the stored table before anything is written. The
-    run appends one batch to ``table`` (nothing if the batch already
-    committed), then archives the table's rows of every snapshot time it
-    touched, then records the payloads that stored nothing in ``quarantine``.
+    Payloads count as processed one at a time in ``order``. Keys are checked
+    against the stored table before anything is written. The run appends one
+    batch to ``table`` (nothing if ``batch_id`` already committed), then
+    archives the table's rows of every snapshot time it touched, then records
+    the payloads that stored nothing in ``quarantine``.
     """
-    run_id = run_id or new_run_id()
+    batch_id = batch_id or new_run_id()
     ensure_flights_table(spark, table)
-    routed = pl.route(payloads).checkpoint(eager=True)
+    routed = pl.route(payloads).drop("body").checkpoint(eager=True)
     rows = pl.flight_rows(routed, keep=["fetch_id"]).checkpoint(eager=True)
     existing = read_flights(spark, table)
-    decisions = decide(routed, rows, existing).checkpoint(eager=True)
+    decisions = decide(routed, rows, existing, order).checkpoint(eager=True)
     new_rows = rows.join(decisions.where("stored"), "fetch_id", "left_semi").select(*COLUMNS)
-    store.append_batch(new_rows, table, f"run-{run_id}")
-    outcome = IngestOutcome(decisions, table, archive, run_id)
+    store.append_batch(new_rows, table, f"run-{batch_id}")
+    outcome = IngestOutcome(decisions, table, archive, batch_id)
     if archive_after:
         archive_touched(spark, outcome, routed)
     bad = decisions.where(F.col("reason").isNotNull()).select("fetch_id", "reason")
-    store.append_batch(bad, quarantine, f"run-{run_id}")
+    store.append_batch(bad, quarantine, f"run-{batch_id}")
     return outcome
 
 
@@ -164,7 +167,7 @@ def archive_touched(spark: SparkSession, outcome: IngestOutcome, routed: DataFra
         routed.select("fetch_id", "unix_time"), "fetch_id"
     ).select("unix_time").distinct()
     rows = read_flights(spark, outcome.table).join(touched, "unix_time", "left_semi")
-    write_archive(rows, outcome.archive, outcome.run_id)
+    write_archive(rows, outcome.archive, new_run_id())
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
