@@ -129,8 +129,12 @@ def first_fit(claims: DataFrame, item: str, order: str, keys: list[str]) -> Data
     ``claims`` holds distinct ``(item, order, *keys)`` rows of items that are
     otherwise valid. An item is stored when none of its keys was stored by an
     earlier stored item. Returns ``(item, stored)`` for every item. Items that
-    share no key with another item are stored at once; each round decides at
-    least the earliest undecided item, so the rounds always end.
+    share no key with another item are stored at once. The contested claims
+    carry a state (pending, stored, rejected). In each round the pending items
+    that lead all their keys and hit no stored key are stored, and every
+    pending item sharing a key with one of them, or hitting a stored key, is
+    rejected; the earliest pending item is always decided, so the rounds end,
+    and each round is one checkpointed job.
     """
     spark = claims.sparkSession
     checkpoint_root(spark)
@@ -138,29 +142,37 @@ def first_fit(claims: DataFrame, item: str, order: str, keys: list[str]) -> Data
     holders = claims.groupBy(*keys).agg(F.count(F.lit(1)).alias("_holders"))
     contested = claims.join(holders.where(F.col("_holders") > 1), keys, "left_semi").select(item).distinct()
     free = claims.select(item).distinct().join(contested, item, "left_anti").withColumn("stored", F.lit(True))
-    pending = claims.join(contested, item, "left_semi").checkpoint(eager=True)
-    stored_keys = spark.createDataFrame([], pending.select(*keys).schema)
-    rounds = []
-    while pending.take(1):
-        first = pending.groupBy(*keys).agg(F.min(order).alias("_first"))
-        taken = stored_keys.distinct().withColumn("_taken", F.lit(True))
+    state = (
+        claims.join(contested, item, "left_semi")
+        .withColumn("_state", F.lit(None).cast("boolean"))
+        .checkpoint(eager=True)
+    )
+    while state.where(F.col("_state").isNull()).take(1):
+        pending = state.where(F.col("_state").isNull())
+        per_key = state.groupBy(*keys).agg(
+            F.min(F.when(F.col("_state").isNull(), F.col(order))).alias("_first"),
+            F.max(F.coalesce(F.col("_state"), F.lit(False))).alias("_taken"),
+        )
         per_item = (
-            pending.join(first, keys, "inner")
-            .join(taken, keys, "left")
+            pending.join(per_key, keys)
             .groupBy(item)
-            .agg(
-                F.max(_flag(F.col("_taken"))).alias("_hit"),
-                F.min(F.col(order) == F.col("_first")).alias("_leads"),
-            )
+            .agg(F.max("_taken").alias("_hit"), F.min(F.col(order) == F.col("_first")).alias("_leads"))
+        )
+        leaders = per_item.where(~F.col("_hit") & F.col("_leads")).select(item)
+        # Every other pending claimant of a leader's key comes after the leader, so it is rejected now.
+        blocked = pending.join(pending.join(leaders, item, "left_semi").select(*keys).distinct(), keys, "left_semi")
+        blocked = blocked.select(item).distinct().join(leaders, item, "left_anti")
+        verdict = (
+            leaders.withColumn("_now", F.lit(True))
+            .unionByName(per_item.where(F.col("_hit")).select(item, F.lit(False).alias("_now")))
+            .unionByName(blocked.withColumn("_now", F.lit(False)))
+            .groupBy(item)
+            .agg(F.min("_now").alias("_now"))
+        )
+        state = (
+            state.join(verdict, item, "left")
+            .select(item, order, *keys, F.coalesce(F.col("_state"), F.col("_now")).alias("_state"))
+            .checkpoint(eager=True)
         )
-        now = per_item.where(F.col("_hit") | F.col("_leads")).select(item, (~F.col("_hit")).alias("stored"))
-        now = now.checkpoint(eager=True)
-        rounds.append(now)
-        stored_keys = stored_keys.unionByName(
-            pending.join(now.where("stored"), item, "left_semi").select(*keys)
-        ).checkpoint(eager=True)
-        pending = pending.join(now, item, "left_anti").checkpoint(eager=True)
-    out = free
-    for r in rounds:
-        out = out.unionByName(r)
-    return out
+    decided = state.groupBy(item).agg(F.max("_state").alias("stored"))
+    return free.unionByName(decided)

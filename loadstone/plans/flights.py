@@ -60,10 +60,14 @@ def read_flights(spark: SparkSession, table: str) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, archive: str, run_id: str) -> None:
-    """Archive ``rows`` under ``unix_time=<t>/run=<run_id>``; appends, never deletes."""
-    rows.select(*COLUMNS).withColumn("run", F.lit(run_id)).write.mode("append").partitionBy("unix_time", "run").parquet(
-        archive
-    )
+    """Archive ``rows`` under ``unix_time=<t>/run=<run_id>``; appends, never deletes.
+
+    Rows are range-partitioned on (unix_time, icao) first, so each task writes
+    a few time folders instead of every task writing to every folder, and a
+    snapshot time with very many rows is still split over several tasks.
+    """
+    ranged = rows.select(*COLUMNS).repartitionByRange("unix_time", "icao").sortWithinPartitions("unix_time")
+    ranged.withColumn("run", F.lit(run_id)).write.mode("append").partitionBy("unix_time", "run").parquet(archive)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
