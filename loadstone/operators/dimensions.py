@@ -102,20 +102,38 @@ def key_violations(rows: DataFrame, spec: DimensionSpec = PEOPLE, group: list[st
     )
 
 
+def snapshot_members(snapshot: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
+    """One row per business key of a snapshot, with ``_clean``.
+
+    A key is clean when it is not null and all its rows are equal (null equals
+    null): the smallest and largest of its tracked values then coincide. This
+    is one aggregation on the key, with partial aggregation before the
+    shuffle, and its output is already partitioned on the key for the join
+    that compares the snapshot with the dimension.
+    """
+    values = F.struct(*[F.col(c) for c in spec.tracked])
+    members = snapshot.groupBy(spec.key).agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"))
+    clean = F.col(spec.key).isNotNull() & F.col("_lo").eqNullSafe(F.col("_hi"))
+    return members.select(spec.key, *[F.col(f"_lo.{c}").alias(c) for c in spec.tracked], clean.alias("_clean"))
+
+
 def validate_snapshot(snapshot: DataFrame, name: str, spec: DimensionSpec = PEOPLE) -> None:
     """Raise :class:`SnapshotRejected` when the snapshot's key is not clean."""
-    bad = key_violations(snapshot, spec).limit(1000).collect()
-    if bad:
+    if not snapshot_is_clean(snapshot, spec):
+        bad = key_violations(snapshot, spec).limit(1000).collect()
         raise SnapshotRejected(name, [tuple(r) for r in bad])
 
 
 def snapshot_is_clean(snapshot: DataFrame, spec: DimensionSpec = PEOPLE) -> bool:
-    return not key_violations(snapshot, spec).take(1)
+    return not snapshot_members(snapshot, spec).where(~F.col("_clean")).take(1)
 
 
 def _pid_changes(snapshot: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Per business key: ``_kind`` in insert/update/delete (null = unchanged), plus the snapshot values."""
-    snap = snapshot.select(*spec.business).distinct().withColumn("_in_snapshot", F.lit(True))
+    """Per business key: ``_kind`` in insert/update/delete (null = unchanged), plus the snapshot values.
+
+    The snapshot must be clean (see :func:`validate_snapshot`).
+    """
+    snap = snapshot_members(snapshot, spec).drop("_clean").withColumn("_in_snapshot", F.lit(True))
     stats = current_rows(dim, spec).groupBy(spec.key).agg(
         F.count(F.lit(1)).alias("_n_current"),
         *[F.max(c).alias(f"_cur_{c}") for c in spec.tracked],
@@ -262,7 +280,7 @@ def valid_at(dim: DataFrame, at: dt.datetime, spec: DimensionSpec = PEOPLE) -> D
     )
 
 
-def history_issues(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
+def history_issues(dim: DataFrame, spec: DimensionSpec = PEOPLE, only_overlap: bool = False) -> DataFrame:
     """Rows of a stored Type-2 dimension whose history is broken, one per issue.
 
     ``overlap``: the row's validity shares an instant with another version of
@@ -284,6 +302,8 @@ def history_issues(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
         spec.key,
         ((F.max("_end").over(before) > F.col("_start")) | (F.lead("_start").over(order) < F.col("_end"))).alias("_hit"),
     ).where(F.col("_hit")).select(spec.surrogate, spec.key, F.lit("overlap").alias("issue"))
+    if only_overlap:
+        return overlap
 
     is_current = F.col(spec.current) == F.lit(True)
     current_count = current_rows(dim, spec).groupBy(spec.key).agg(F.count(F.lit(1)).alias("_n"))
@@ -318,16 +338,36 @@ def current_key_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, spec: Di
     return facts.join(best, facts[fact_key] == best[spec.key], "left").drop(best[spec.key])
 
 
+def has_overlapping_versions(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> bool:
+    """True when two versions of one member are valid at a common instant."""
+    return bool(history_issues(dim, spec, only_overlap=True).take(1))
+
+
 def versioned_key_lookup(facts: DataFrame, fact_key: str, fact_time: str, dim: DataFrame,
                          spec: DimensionSpec = PEOPLE) -> DataFrame:
     """Add the surrogate key of the member version valid at each fact's time.
 
     A version matches when ``effective <= time < expired`` (open if null);
     among several, the latest start wins, then the largest key. Facts without
-    a match keep a null key. Facts get a row id straight after the scan, the
-    join runs on the business key, and the winner is chosen by aggregating on
-    the row id, which spreads evenly even when one member has most facts.
+    a match keep a null key. When no two versions of a member overlap (checked
+    on the dimension alone) a fact matches at most one version and a left join
+    on the business key is the whole lookup. Otherwise facts get a row id
+    straight after the scan and the winner is chosen by aggregating on the row
+    id, which spreads evenly even when one member has most facts.
     """
+    if not has_overlapping_versions(dim, spec):
+        versions = dim.select(
+            F.col(spec.key).alias("_v_key"),
+            F.col(spec.surrogate),
+            F.col(spec.effective).alias("_v_start"),
+            F.col(spec.expired).alias("_v_end"),
+        )
+        cond = (
+            (facts[fact_key] == versions["_v_key"])
+            & (versions["_v_start"] <= facts[fact_time])
+            & (versions["_v_end"].isNull() | (facts[fact_time] < versions["_v_end"]))
+        )
+        return facts.join(versions, cond, "left").select(spec.surrogate, *facts.columns)
     versions = dim.select(
         F.col(spec.key).alias("_v_key"),
         F.col(spec.surrogate).alias("_v_surrogate"),

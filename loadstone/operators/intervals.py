@@ -40,13 +40,21 @@ def in_interval(ts: Column, start: dt.datetime | None, end: dt.datetime | None)
 
 
 def select_interval(df: DataFrame, ts: str, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
-    """Rows whose time lies in the closed range (none if a bound is missing)."""
-    return df.where(in_interval(F.col(ts), start, end))
+    """Rows whose time lies in the closed range (none if a bound is missing).
+
+    The condition is two plain comparisons, so it reaches the Parquet scan.
+    """
+    if start is None or end is None:
+        return df.where(F.lit(False))
+    return df.where((F.col(ts) >= ts_lit(start)) & (F.col(ts) <= ts_lit(end)))
 
 
 def without_interval(df: DataFrame, ts: str, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
     """Rows outside the closed range; rows with a null time stay, and a missing bound removes nothing."""
-    return df.where(~in_interval(F.col(ts), start, end))
+    if start is None or end is None:
+        return df
+    col = F.col(ts)
+    return df.where(col.isNull() | (col < ts_lit(start)) | (col > ts_lit(end)))
 
 
 def assign_interval(df: DataFrame, ts: str, grid: IntervalGrid, start_col: str = "interval_start",

@@ -36,3 +36,20 @@ def one_sided_rows(left: DataFrame, right: DataFrame, left_tag: str, right_tag:
         left.subtract(right).select(F.lit(left_tag).alias(side), "*")
         .unionByName(right.subtract(left).select(F.lit(right_tag).alias(side), "*"))
     )
+
+
+def not_in(df: DataFrame, col: str, values: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is NOT IN the single column of ``values``, with SQL's null rules.
+
+    A null ``col`` is never kept, and one null among ``values`` keeps nothing.
+    Spark would plan ``NOT IN`` as a null-aware anti join that broadcasts all
+    of ``values``; here one cheap check looks for a null, and the rest is an
+    ordinary shuffled anti join, so ``values`` may be as large as the data.
+    """
+    other = values.columns[0]
+    if values.where(F.col(other).isNull()).take(1):
+        return df.where(F.lit(False))
+    return df.where(F.col(col).isNotNull()).join(
+        values.select(F.col(other).alias(col)).where(F.col(col).isNotNull()), col, "left_anti"
+    )
+

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadstone.operators import dimensions as dims
 from loadstone.operators.dimensions import PEOPLE, DimensionSpec, SnapshotRejected
 from loadstone.operators.keys import dense_rank_keys
-from loadstone.operators.relational import one_sided_rows, set_difference
+from loadstone.operators.relational import not_in, one_sided_rows, set_difference
 from loadstone.session import work_dir
 from loadstone.sources import store
 from loadstone.sources.tables import DIM_PEOPLE, read_table, table_path
@@ -245,17 +245,9 @@ def known_pid_rows(spark: SparkSession, root: str, name: str = DEFAULT_SNAPSHOT)
 
 
 def new_pid_rows_not_in(spark: SparkSession, root: str, name: str = DEFAULT_SNAPSHOT) -> DataFrame:
-    """Snapshot rows whose key is NOT IN the current keys, with SQL's null rules.
-
-    Spark plans ``NOT IN`` over a subquery as a null-aware anti join: a null
-    key is never kept, and one null among the current keys keeps nothing.
-    """
+    """Snapshot rows whose key is NOT IN the current keys, with SQL's null rules."""
     dim, snapshots = _inputs(spark, root)
-    return spark.sql(
-        "SELECT pid, name, address FROM {snap} WHERE pid NOT IN (SELECT pid FROM {cur})",
-        snap=snapshot_rows(snapshots, name),
-        cur=dims.current_rows(dim),
-    )
+    return not_in(snapshot_rows(snapshots, name), "pid", dims.current_rows(dim).select("pid"))
 
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -202,3 +202,30 @@ def test_queue_move_rerun_adds_nothing(spark, tmp_path):
     Q.move_interval(queue, "v0", parents, _at(0), _at(15), taps, qroot, reports)
     # 00:00, two at 00:07, the 00:15 edge row and the late 00:05 row (a single move ignores queued_at).
     assert store.read_batches(spark, taps, TAPS).count() == 5
+
+
+def test_fact_lookup_with_overlapping_versions(spark):
+    # Invented history: versions 1 and 2 of member 7 overlap from day 5 to day 10.
+    dim = spark.createDataFrame(
+        [(1, 7, "A", "x", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 10), False),
+         (2, 7, "A", "y", dt.datetime(2024, 1, 5), None, True),
+         (3, 7, "A", "z", dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 5), False),
+         (4, 8, "B", "w", dt.datetime(2024, 1, 1), None, True)],
+        DIM_PEOPLE,
+    )
+    assert D.has_overlapping_versions(dim)
+    facts = spark.createDataFrame(
+        [(7, dt.datetime(2024, 1, 2)), (7, dt.datetime(2024, 1, 6)), (7, dt.datetime(2024, 1, 6)),
+         (8, dt.datetime(2023, 12, 1)), (None, dt.datetime(2024, 1, 6))],
+        "pid long, at timestamp",
+    )
+    got = sorted((r["pid"] or 0, r["at"], r["people_key"] or 0)
+                 for r in D.versioned_key_lookup(facts, "pid", "at", dim).collect())
+    assert got == [(0, dt.datetime(2024, 1, 6), 0), (7, dt.datetime(2024, 1, 2), 1), (7, dt.datetime(2024, 1, 6), 2),
+                   (7, dt.datetime(2024, 1, 6), 2), (8, dt.datetime(2023, 12, 1), 0)]
+    clean = dim.where("people_key <> 1")
+    assert not D.has_overlapping_versions(clean)
+    got = sorted((r["pid"] or 0, r["at"], r["people_key"] or 0)
+                 for r in D.versioned_key_lookup(facts, "pid", "at", clean).collect())
+    assert got == [(0, dt.datetime(2024, 1, 6), 0), (7, dt.datetime(2024, 1, 2), 0), (7, dt.datetime(2024, 1, 6), 2),
+                   (7, dt.datetime(2024, 1, 6), 2), (8, dt.datetime(2023, 12, 1), 0)]
