@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.operators.keys import dense_rank_keys_counted
+from loadstone.session import checkpoint_root
 
 INSERT, UPDATE_NEW, UPDATE_OLD, DELETE = "insert", "update_new", "update_old", "delete"
 _FAR_FUTURE = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
@@ -236,8 +237,14 @@ def scd2(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: Dimensio
 
 def scd2_counted(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE,
                  base_key: int | None = None) -> tuple[DataFrame, int]:
-    """As :func:`scd2`, also returning the number of new versions (keys assigned)."""
-    kinds = _pid_changes(snapshot, dim, spec)
+    """As :func:`scd2`, also returning the number of new versions (keys assigned).
+
+    The per-key change set (changed keys only) is checkpointed, so the snapshot
+    and the current rows are scanned, aggregated and joined once per load even
+    though both the expiry and the new versions use the result.
+    """
+    checkpoint_root(dim.sparkSession)
+    kinds = _pid_changes(snapshot, dim, spec).checkpoint(eager=True)
     closing = kinds.where(F.col("_kind").isin("update", "delete")).select(spec.key)
     opening = kinds.where(F.col("_kind").isin("insert", "update")).select(*spec.business)
     kept = expire(dim, closing, as_of, spec)
