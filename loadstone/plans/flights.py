@@ -52,7 +52,7 @@ LANDING_ORDER = ("landed_at", "fetch_id")
 def ensure_flights_table(spark: SparkSession, table: str) -> None:
     """Create the flights table (an empty first batch) if it has no batch yet."""
     if not any(n.startswith("batch=") for n in store.subfolders(spark, table)):
-        spark.createDataFrame([], FLIGHTS).write.parquet(f"{table}/batch=00000000000000000000")
+        store.append_batch(spark.createDataFrame([], FLIGHTS), table, "00000000000000000000")
 
 
 def read_flights(spark: SparkSession, table: str) -> DataFrame:

@@ -6,11 +6,14 @@ overwrite a table it is reading. So a table that changes is kept as a series of
 states, each in its own folder, and a state counts once Spark's ``_SUCCESS``
 marker is present. Appends go into a batch folder named by a batch id; a batch
 that already committed is not written again, so retrying a job adds nothing.
-This assumes a single writer per table.
+This assumes a single writer per table. Nothing is ever deleted: a write
+that crashed leaves an uncommitted folder that readers ignore.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,49 +61,72 @@ def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def _attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def committed_attempts(spark: SparkSession, batch_path: str) -> list[str]:
+    """Committed attempt folders of one batch, oldest name first."""
+    return [
+        f"{batch_path}/{n}"
+        for n in subfolders(spark, batch_path)
+        if n.startswith("attempt=") and committed(spark, f"{batch_path}/{n}")
+    ]
+
+
 def append_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[str] | None = None) -> bool:
     """Append ``df`` to ``table`` as batch ``batch_id``, once.
 
-    The batch lands in ``table/batch=<batch_id>``. If that batch already
-    committed (a retry after a failure later in the job), nothing is written and
-    False is returned. Rows are never deduplicated by value: the table keeps
-    repeats, as an INSERT does.
+    The batch lands in ``table/batch=<batch_id>/attempt=<unique>``. If an
+    attempt of that batch already committed (a retry after a failure later in
+    the job), nothing is written and False is returned. An attempt that
+    crashed is left in place and ignored by readers. Rows are never
+    deduplicated by value: the table keeps repeats, as an INSERT does.
     """
     spark = df.sparkSession
-    target = f"{table.rstrip('/')}/batch={batch_id}"
-    if committed(spark, target):
+    batch_path = f"{table.rstrip('/')}/batch={batch_id}"
+    if committed_attempts(spark, batch_path):
         return False
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(f"{batch_path}/attempt={_attempt()}")
     return True
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Read every committed batch of an append-only table (the batch id is not a column)."""
-    names = [n for n in subfolders(spark, table) if n.startswith("batch=")]
-    paths = [f"{table.rstrip('/')}/{n}" for n in names if committed(spark, f"{table.rstrip('/')}/{n}")]
+    """Read every committed batch of an append-only table, one committed attempt per batch."""
+    root = table.rstrip("/")
+    paths = []
+    for name in subfolders(spark, root):
+        if name.startswith("batch="):
+            attempts = committed_attempts(spark, f"{root}/{name}")
+            if attempts:
+                paths.append(attempts[0])
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
 def next_state_path(spark: SparkSession, root: str) -> tuple[int, str]:
-    """Number and folder of the next state of a table kept as ``root/state=NNNNNN``."""
+    """Number and folder of the next state of a table kept as ``root/state=NNNNNN-<attempt>``."""
     n = latest_state_number(spark, root) + 1
-    return n, f"{root.rstrip('/')}/state={n:06d}"
+    return n, f"{root.rstrip('/')}/state={n:06d}-{_attempt()}"
+
+
+def _committed_states(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    out = []
+    for name in subfolders(spark, root):
+        if name.startswith("state=") and committed(spark, f"{root.rstrip('/')}/{name}"):
+            out.append((int(name.removeprefix("state=").split("-", 1)[0]), name))
+    return sorted(out)
 
 
 def latest_state_number(spark: SparkSession, root: str) -> int:
-    nums = [
-        int(name.split("=", 1)[1])
-        for name in subfolders(spark, root)
-        if name.startswith("state=") and committed(spark, f"{root.rstrip('/')}/{name}")
-    ]
-    return max(nums, default=0)
+    states = _committed_states(spark, root)
+    return states[-1][0] if states else 0
 
 
 def latest_state_path(spark: SparkSession, root: str) -> str | None:
-    n = latest_state_number(spark, root)
-    return f"{root.rstrip('/')}/state={n:06d}" if n else None
+    states = _committed_states(spark, root)
+    return f"{root.rstrip('/')}/{states[-1][1]}" if states else None

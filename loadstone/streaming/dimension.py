@@ -5,7 +5,7 @@ The stream carries one small arrival notice per delivered snapshot
 complete at ``path``; the data itself is read in full when its notice is
 processed, so a snapshot is never loaded half-arrived. Each micro-batch loads
 its snapshots in ``as_of`` order (ties by name) and writes the dimension state
-after each one as ``state=NNNNNN-<snapshot>``. Progress lives in the stream's
+after each one as ``state=NNNNNN-<attempt>-<snapshot>``. Progress lives in the stream's
 checkpoint; in addition a snapshot that already has a state (or was rejected)
 is skipped, so a replayed micro-batch or a restart never loads one twice.
 """
@@ -13,6 +13,7 @@ is skipped, so a replayed micro-batch or a restart never loads one twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,17 +44,18 @@ class DimensionStore:
     def __init__(self, spark: SparkSession, root: str, initial: str, spec: DimensionSpec = PEOPLE):
         self.spark, self.root, self.initial, self.spec = spark, root.rstrip("/"), initial, spec
 
-    def _states(self) -> list[tuple[int, str]]:
+    def _states(self) -> list[tuple[int, str, str]]:
+        """Committed states as (number, snapshot, folder); folders are ``state=NNNNNN-<attempt>-<snapshot>``."""
         out = []
         for name in store.subfolders(self.spark, self.root):
             if name.startswith("state=") and store.committed(self.spark, f"{self.root}/{name}"):
-                number, _, snapshot = name.removeprefix("state=").partition("-")
-                out.append((int(number), snapshot))
+                number, _attempt, snapshot = name.removeprefix("state=").split("-", 2)
+                out.append((int(number), snapshot, name))
         return sorted(out)
 
     def handled(self) -> set[str]:
         """Snapshots already loaded or rejected."""
-        loaded = {s for _, s in self._states()}
+        loaded = {s for _, s, _ in self._states()}
         rejected = {
             n.removeprefix("rejected=") for n in store.subfolders(self.spark, self.root) if n.startswith("rejected=")
         }
@@ -63,19 +65,19 @@ class DimensionStore:
         states = self._states()
         if not states:
             return self.spark.read.schema(DIM_PEOPLE).parquet(self.initial)
-        number, snapshot = states[-1]
-        return self.spark.read.schema(DIM_PEOPLE).parquet(f"{self.root}/state={number:06d}-{snapshot}")
+        return self.spark.read.schema(DIM_PEOPLE).parquet(f"{self.root}/{states[-1][2]}")
 
     def load(self, snapshot_name: str, as_of: dt.datetime, rows: DataFrame) -> None:
         """Load one complete snapshot onto the latest state, unless already handled."""
         if snapshot_name in self.handled():
             return
-        bad = dims.key_violations(rows, self.spec)
-        if bad.take(1):
+        if not dims.snapshot_is_clean(rows, self.spec):
+            bad = dims.key_violations(rows, self.spec)
             bad.write.mode("errorifexists").parquet(f"{self.root}/rejected={snapshot_name}")
             return
-        number = (self._states()[-1][0] if self._states() else 0) + 1
-        path = f"{self.root}/state={number:06d}-{snapshot_name}"
+        states = self._states()
+        number = (states[-1][0] if states else 0) + 1
+        path = f"{self.root}/state={number:06d}-{uuid.uuid4().hex[:12]}-{snapshot_name}"
         load_validated(self.spark, self.current(), rows, snapshot_name, as_of, path, self.spec, validated=True)
 
 
