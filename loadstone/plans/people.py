@@ -281,7 +281,7 @@ def fact_taps_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- check SQL
 # Each statement states what the query of the same name returns, over tables
 # registered under their own names (``dim_people``, ``people_snapshots``, ...),
 # with the query's default parameters. They serve as independent checks.

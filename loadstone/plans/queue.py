@@ -288,7 +288,7 @@ def tap_time_zoned(spark: SparkSession, root: str, zone: str = ZONE) -> DataFram
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- check SQL
 # Each statement states what the query of the same name returns, over tables
 # registered under their own names, with the query's default parameters.
 

@@ -1,4 +1,4 @@
-"""Shared checks: run reference SQL in DuckDB over the same Parquet tables and
+"""Shared checks: run check SQL in DuckDB over the same Parquet tables and
 compare bags of rows with a Spark result, ignoring row order."""
 
 from __future__ import annotations
