@@ -287,31 +287,62 @@ def valid_at(dim: DataFrame, at: dt.datetime, spec: DimensionSpec = PEOPLE) -> D
     )
 
 
-def history_issues(dim: DataFrame, spec: DimensionSpec = PEOPLE, only_overlap: bool = False) -> DataFrame:
-    """Rows of a stored Type-2 dimension whose history is broken, one per issue.
-
-    ``overlap``: the row's validity shares an instant with another version of
-    the same key (found with a sweep over versions sorted by start, so no pairs
-    are formed); ``multiple_current``: flagged current while another row of the
-    key is too; ``open_not_current``: open but not flagged current;
-    ``expired_but_current``: flagged current with an expiry; ``empty_span``:
-    expiry not after the start.
+def overlapping_versions(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
+    """Versions whose validity shares an instant with another version of the same member.
+
+    Found with a sweep over each member's non-empty spans sorted by start: a
+    span overlaps an earlier one when the largest earlier end is after its
+    start, and a later one when the next start is before its end. No pairs of
+    versions are formed. So that a member with very many versions does not
+    land in one task, the spans are range-partitioned on (key, start) and
+    checkpointed; the sweep runs within each (member, partition) piece, and
+    the running end and the next start are carried between a member's pieces
+    through a summary with at most one row per partition for each member.
     """
     from pyspark.sql import Window
 
+    checkpoint_root(dim.sparkSession)
     end = F.coalesce(F.col(spec.expired), F.lit(_FAR_FUTURE).cast("timestamp"))
-    spans = dim.select(spec.surrogate, spec.key, F.col(spec.effective).alias("_start"), end.alias("_end"))
-    nonempty = spans.where(F.col("_start") < F.col("_end"))
-    order = Window.partitionBy(spec.key).orderBy("_start", spec.surrogate)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    overlap = nonempty.select(
-        spec.surrogate,
+    spans = dim.select(
+        spec.surrogate, spec.key, F.col(spec.effective).alias("_start"), end.alias("_end")
+    ).where(F.col("_start") < F.col("_end"))
+    order = [spec.key, "_start", spec.surrogate]
+    pieces = (
+        spans.repartitionByRange(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = Window.partitionBy(spec.key, "_part").orderBy("_start", spec.surrogate)
+    swept = pieces.select(
+        "*",
+        F.max("_end").over(local.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_end"),
+        F.lead("_start").over(local).alias("_next_start"),
+    )
+    summary = pieces.groupBy(spec.key, "_part").agg(F.max("_end").alias("_piece_end"), F.min("_start").alias("_piece_start"))
+    across = Window.partitionBy(spec.key).orderBy("_part")
+    carries = summary.select(
         spec.key,
-        ((F.max("_end").over(before) > F.col("_start")) | (F.lead("_start").over(order) < F.col("_end"))).alias("_hit"),
-    ).where(F.col("_hit")).select(spec.surrogate, spec.key, F.lit("overlap").alias("issue"))
-    if only_overlap:
-        return overlap
+        "_part",
+        F.max("_piece_end").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_end"),
+        F.lead("_piece_start").over(across).alias("_carry_start"),
+    )
+    joined = swept.join(carries, [spec.key, "_part"])
+    before = F.greatest(F.col("_prev_end"), F.col("_carry_end"))
+    after = F.coalesce(F.col("_next_start"), F.col("_carry_start"))
+    hit = F.coalesce(before > F.col("_start"), F.lit(False)) | F.coalesce(after < F.col("_end"), F.lit(False))
+    return joined.where(hit).select(spec.surrogate, spec.key)
+
+
+def history_issues(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
+    """Rows of a stored Type-2 dimension whose history is broken, one per issue.
 
+    ``overlap``: the row's validity shares an instant with another version of
+    the same key (see :func:`overlapping_versions`); ``multiple_current``:
+    flagged current while another row of the key is too; ``open_not_current``:
+    open but not flagged current; ``expired_but_current``: flagged current
+    with an expiry; ``empty_span``: expiry not after the start.
+    """
+    overlap = overlapping_versions(dim, spec).withColumn("issue", F.lit("overlap"))
     is_current = F.col(spec.current) == F.lit(True)
     current_count = current_rows(dim, spec).groupBy(spec.key).agg(F.count(F.lit(1)).alias("_n"))
     multiple = (
@@ -347,7 +378,7 @@ def current_key_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, spec: Di
 
 def has_overlapping_versions(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> bool:
     """True when two versions of one member are valid at a common instant."""
-    return bool(history_issues(dim, spec, only_overlap=True).take(1))
+    return bool(overlapping_versions(dim, spec).take(1))
 
 
 def versioned_key_lookup(facts: DataFrame, fact_key: str, fact_time: str, dim: DataFrame,

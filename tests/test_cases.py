@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadstone.functions.time import IntervalGrid
 from loadstone.operators import dimensions as D
@@ -229,3 +230,24 @@ def test_fact_lookup_with_overlapping_versions(spark):
                  for r in D.versioned_key_lookup(facts, "pid", "at", clean).collect())
     assert got == [(0, dt.datetime(2024, 1, 6), 0), (7, dt.datetime(2024, 1, 2), 0), (7, dt.datetime(2024, 1, 6), 2),
                    (7, dt.datetime(2024, 1, 6), 2), (8, dt.datetime(2023, 12, 1), 0)]
+
+
+def test_overlap_sweep_across_partitions(spark):
+    # Invented history of one member with many versions, so its spans cover several partitions.
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = []
+        for i in range(60):
+            start = dt.datetime(2024, 1, 1) + dt.timedelta(days=i)
+            end = start + dt.timedelta(days=2 if i in (17, 41) else 1)
+            rows.append((i + 1, 5, "A", "x", start, end, False))
+        rows.append((100, 6, "B", "y", dt.datetime(2024, 1, 1), None, True))
+        dim = spark.createDataFrame(rows, DIM_PEOPLE)
+        got = sorted(r["people_key"] for r in D.overlapping_versions(dim).collect())
+        assert got == [18, 19, 42, 43]
+        spans = dim.where("pid = 5").repartitionByRange("pid", "effective_dt", "people_key")
+        assert spans.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
