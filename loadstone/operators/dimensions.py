@@ -236,15 +236,20 @@ def scd2(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: Dimensio
 
 
 def scd2_counted(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE,
-                 base_key: int | None = None) -> tuple[DataFrame, int]:
+                 base_key: int | None = None, counts: dict[str, int] | None = None) -> tuple[DataFrame, int]:
     """As :func:`scd2`, also returning the number of new versions (keys assigned).
 
+    When ``counts`` is given it receives the number of members per change kind
+    (``insert``, ``update``, ``delete``).
+
     The per-key change set (changed keys only) is checkpointed, so the snapshot
     and the current rows are scanned, aggregated and joined once per load even
     though both the expiry and the new versions use the result.
     """
     checkpoint_root(dim.sparkSession)
     kinds = _pid_changes(snapshot, dim, spec).checkpoint(eager=True)
+    if counts is not None:
+        counts.update({r["_kind"]: r["n"] for r in kinds.groupBy("_kind").agg(F.count(F.lit(1)).alias("n")).collect()})
     closing = kinds.where(F.col("_kind").isin("update", "delete")).select(spec.key)
     opening = kinds.where(F.col("_kind").isin("insert", "update")).select(*spec.business)
     kept = expire(dim, closing, as_of, spec)

@@ -72,7 +72,7 @@ def load_snapshot(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, name
 
 def load_validated(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, name: str, as_of: dt.datetime,
                    out_path: str, spec: DimensionSpec = PEOPLE, validated: bool = False,
-                   base_key: int | None = None) -> tuple[DataFrame, int]:
+                   base_key: int | None = None, counts: dict[str, int] | None = None) -> tuple[DataFrame, int]:
     """Load one snapshot and write the new state; returns it and its largest key.
 
     ``validated`` skips the key check when the caller has already checked the
@@ -81,18 +81,20 @@ def load_validated(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, nam
     if not validated:
         dims.validate_snapshot(snapshot, name, spec)
     base = dims.max_key(dim, spec) if base_key is None else base_key
-    result, n = dims.scd2_counted(dim, snapshot, as_of, spec, base_key=base)
+    result, n = dims.scd2_counted(dim, snapshot, as_of, spec, base_key=base, counts=counts)
     result.select(*spec.columns).write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(DIM_PEOPLE).parquet(out_path), base + n
 
 
 def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame, store_root: str,
-                     spec: DimensionSpec = PEOPLE) -> DataFrame:
+                     spec: DimensionSpec = PEOPLE, log: list[tuple] | None = None) -> DataFrame:
     """Load every snapshot in ``snapshots``, oldest first, and return the final dimension.
 
     Snapshots with a null or conflicting key are skipped and reported in
     ``store_root/rejected``; each successful load is written as
-    ``store_root/state=NNNNNN`` and the next load reads it back.
+    ``store_root/state=NNNNNN`` and the next load reads it back. When ``log``
+    is given it receives one entry per snapshot: name, load time, rejected,
+    and the number of inserted, updated and removed members.
     """
     violations = dims.key_violations(snapshots, spec, group=["snapshot_name"])
     violations.write.mode("errorifexists").parquet(f"{store_root}/rejected")
@@ -100,13 +102,19 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
         r["snapshot_name"]
         for r in spark.read.parquet(f"{store_root}/rejected").select("snapshot_name").distinct().collect()
     }
-    state, top = dim, dims.max_key(dim, spec)
-    for number, (name, as_of) in enumerate(
-        [(n, t) for n, t in snapshot_schedule(snapshots) if n not in rejected], start=1
-    ):
+    state, top, number = dim, dims.max_key(dim, spec), 0
+    for name, as_of in snapshot_schedule(snapshots):
+        if name in rejected:
+            if log is not None:
+                log.append((name, as_of, True, 0, 0, 0))
+            continue
+        number += 1
+        counts: dict[str, int] = {}
         path = f"{store_root}/state={number:06d}"
         state, top = load_validated(spark, state, snapshot_rows(snapshots, name, spec), name, as_of, path, spec,
-                                    validated=True, base_key=top)
+                                    validated=True, base_key=top, counts=counts)
+        if log is not None:
+            log.append((name, as_of, False, counts.get("insert", 0), counts.get("update", 0), counts.get("delete", 0)))
     return state
 
 
@@ -187,6 +195,21 @@ def scd1_people_load(spark: SparkSession, root: str, name: str = DEFAULT_SNAPSHO
     return spark.read.schema(DIM_PEOPLE).parquet(out)
 
 
+def dim_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per delivered snapshot, in load order: whether it was rejected, and the
+    members it inserted, updated and removed when replayed into the dimension."""
+    dim, snapshots = _inputs(spark, root)
+    log: list[tuple] = []
+    out = work_dir(spark, "dim_load_report")
+    replay_snapshots(spark, dim, snapshots, out, log=log)
+    rows = [(i, *entry) for i, entry in enumerate(log, start=1)]
+    return spark.createDataFrame(
+        rows,
+        "load_order int, snapshot_name string, as_of timestamp, rejected boolean, "
+        "n_inserted long, n_updated long, n_removed long",
+    )
+
+
 def dim_point_in_time(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_INSTANT) -> DataFrame:
     """Each person's version valid at instant ``at``, after every snapshot is loaded."""
     final = final_dimension(spark, root, "dim_point_in_time")

@@ -211,6 +211,15 @@ def queue_backlog_by_interval(spark: SparkSession, root: str, grid: IntervalGrid
     )
 
 
+def taps_by_station_interval(spark: SparkSession, root: str, grid: IntervalGrid = SPAN) -> DataFrame:
+    """Taps moved by the on-time catch-up, per station and 15-minute run: the load on each station."""
+    out = work_dir(spark, "taps_by_station_interval")
+    rows, _ = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), _parents(spark, root), grid, out)
+    return rows.where(F.col("run").isNotNull()).groupBy("station_id", "interval_start", "interval_end").agg(
+        F.count(F.lit(1)).alias("n_taps")
+    )
+
+
 def queue_interval_filter(spark: SparkSession, root: str, start: dt.datetime | None = RANGE_START,
                           end: dt.datetime | None = RANGE_END) -> DataFrame:
     """Queued taps with ``start <= tap_dt <= end``."""

@@ -65,3 +65,34 @@ def test_fact_keys_follow_the_valid_version(spark, data_dir, root_name):
         tap = _utc(tap)
         expected[(version_at(by_pid.get(pid, []), pid, tap) if pid is not None else None, pid, station, tap)] += 1
     assert_same_bag(spark_bag(P.fact_taps_load(spark, root)), expected)
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_load_report(spark, data_dir, root_name):
+    from replay_model import load
+
+    root = os.path.join(data_dir, root_name)
+    con = duck(root)
+    dim = [dict(zip(COLS, r)) for r in con.execute(f"SELECT {', '.join(COLS)} FROM dim_people").fetchall()]
+    for d in dim:
+        d["effective_dt"], d["expired_dt"] = _utc(d["effective_dt"]), _utc(d["expired_dt"])
+    groups, times = defaultdict(set), {}
+    for name, as_of, pid, nm, addr in con.execute(
+            "SELECT snapshot_name, as_of, pid, name, address FROM people_snapshots").fetchall():
+        groups[name].add((pid, nm, addr))
+        times[name] = _utc(as_of)
+    expected = []
+    for i, name in enumerate(sorted(groups, key=lambda n: (times[n], n)), start=1):
+        nxt = load(dim, groups[name], times[name])
+        if nxt is None:
+            expected.append((i, name, times[name], True, 0, 0, 0))
+            continue
+        before = {d["people_key"] for d in dim}
+        new_pids = {d["pid"] for d in nxt if d["people_key"] not in before}
+        cur_before = {d["pid"] for d in dim if d["currently_active"] is True}
+        closed = {d["pid"] for d in nxt if d["people_key"] in before and d["currently_active"] is False
+                  and d["expired_dt"] == times[name] and d["pid"] in cur_before}
+        expected.append((i, name, times[name], False, len(new_pids - cur_before), len(new_pids & cur_before),
+                         len(closed - new_pids)))
+        dim = nxt
+    assert sorted(tuple(r) for r in P.dim_load_report(spark, root).collect()) == expected

@@ -83,3 +83,18 @@ def test_backlog_matches_simulation(spark, data_dir, root_name):
         start = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=grid.start_us + k * grid.step_us)
         row = got[start]
         assert (row["n_moved"], row["failed"], row["n_late"]) == (moved[k], failed, late[k]), k
+
+
+@pytest.mark.parametrize("root_name", ["sf0.001", "odd"])
+def test_taps_by_station_interval(spark, data_dir, root_name):
+    root = os.path.join(data_dir, root_name)
+    rows, moved_in, _, _ = simulate(root)
+    grid = Q.SPAN
+    expected = Counter()
+    for r, k in zip(rows, moved_in):
+        if k is not None:
+            s = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=grid.start_us + k * grid.step_us)
+            expected[(r[1], s, s + grid.every)] += 1
+    got = Counter({(r["station_id"], r["interval_start"], r["interval_end"]): r["n_taps"]
+                   for r in Q.taps_by_station_interval(spark, root).collect()})
+    assert got == expected
