@@ -2,8 +2,9 @@
 their records, check the (unix_time, icao) key, append to the keyed flights
 table, archive the stored rows per snapshot time, and set bad payloads aside.
 
-The flights table is append-only: each ingest run adds one batch folder, so a
-rerun of a run that already committed adds nothing. The archive is
+The flights table is append-only: each ingest run adds one batch folder,
+partitioned by UTC day of snapshot time, so a rerun of a run that already
+committed adds nothing, and a run reads back only the days it touches. The archive is
 append-only too: every archive write lands under its snapshot time and run,
 and the newest run of a time replaces the older ones when the archive is
 read, so nothing is ever deleted.
@@ -32,6 +33,7 @@ KEY = J.FLIGHT_KEY
 COLUMNS = J.FLIGHT_COLUMNS
 FLIGHTS = J.FLIGHTS_SCHEMA
 ARCHIVE = T.StructType(FLIGHTS.fields + [T.StructField("run", T.StringType())])
+DAY_PARTITION = T.StructType([T.StructField("unix_day", T.LongType())])
 QUARANTINE = T.StructType([
     T.StructField("fetch_id", T.LongType()),
     T.StructField("reason", T.StringType()),
@@ -52,11 +54,23 @@ LANDING_ORDER = ("landed_at", "fetch_id")
 def ensure_flights_table(spark: SparkSession, table: str) -> None:
     """Create the flights table (an empty first batch) if it has no batch yet."""
     if not any(n.startswith("batch=") for n in store.subfolders(spark, table)):
-        store.append_batch(spark.createDataFrame([], FLIGHTS), table, "00000000000000000000")
+        append_flights(spark.createDataFrame([], FLIGHTS), table, "00000000000000000000")
 
 
-def read_flights(spark: SparkSession, table: str) -> DataFrame:
-    return store.read_batches(spark, table, FLIGHTS)
+def _day(col: str = "unix_time") -> F.Column:
+    return F.floor(F.col(col) / F.lit(86_400)).cast("long")
+
+
+def read_flights(spark: SparkSession, table: str, days: list[int] | None = None) -> DataFrame:
+    """The flights table; with ``days``, only those UTC days of snapshot time (partition pruning)."""
+    where = F.col("unix_day").isin(days) if days is not None else None
+    return store.read_batches(spark, table, FLIGHTS, where=where, partitions=DAY_PARTITION)
+
+
+def append_flights(rows: DataFrame, table: str, batch_id: str) -> bool:
+    """Append rows to the flights table, partitioned by UTC day of snapshot time."""
+    return store.append_batch(rows.select(*COLUMNS).withColumn("unix_day", _day()), table, batch_id,
+                              partition_by=["unix_day"])
 
 
 def write_archive(rows: DataFrame, archive: str, run_id: str) -> None:
@@ -153,24 +167,28 @@ def ingest(spark: SparkSession, payloads: DataFrame, table: str, archive: str, q
     ensure_flights_table(spark, table)
     routed = pl.route(payloads).drop("body").checkpoint(eager=True)
     rows = pl.flight_rows(routed, keep=["fetch_id"]).checkpoint(eager=True)
-    existing = read_flights(spark, table)
+    days = sorted(r[0] for r in rows.select(_day()).distinct().collect())
+    existing = read_flights(spark, table, days)
     decisions = decide(routed, rows, existing, order).checkpoint(eager=True)
-    new_rows = rows.join(decisions.where("stored"), "fetch_id", "left_semi").select(*COLUMNS)
-    store.append_batch(new_rows, table, f"run-{batch_id}")
+    new_rows = rows.join(decisions.where("stored"), "fetch_id", "left_semi")
+    append_flights(new_rows, table, f"run-{batch_id}")
     outcome = IngestOutcome(decisions, table, archive, batch_id)
     if archive_after:
-        archive_touched(spark, outcome, routed)
+        archive_touched(spark, outcome, routed, days)
     bad = decisions.where(F.col("reason").isNotNull()).select("fetch_id", "reason")
     store.append_batch(bad, quarantine, f"run-{batch_id}")
     return outcome
 
 
-def archive_touched(spark: SparkSession, outcome: IngestOutcome, routed: DataFrame) -> None:
-    """Archive the table's rows for every snapshot time of a stored or done payload."""
+def archive_touched(spark: SparkSession, outcome: IngestOutcome, routed: DataFrame, days: list[int]) -> None:
+    """Archive the table's rows for every snapshot time of a stored or done payload.
+
+    Only the table's partitions for ``days`` (the days the batch touched) are read.
+    """
     touched = outcome.decisions.where(F.col("stored") | F.col("done")).join(
         routed.select("fetch_id", "unix_time"), "fetch_id"
     ).select("unix_time").distinct()
-    rows = read_flights(spark, outcome.table).join(touched, "unix_time", "left_semi")
+    rows = read_flights(spark, outcome.table, days).join(touched, "unix_time", "left_semi")
     write_archive(rows, outcome.archive, new_run_id())
 
 
@@ -339,8 +357,9 @@ def append_if_absent(spark: SparkSession, batch: DataFrame, table: str, report:
     bad = per_key.where(F.col("icao").isNull() | (F.col("_n") > 1))
     store.append_batch(bad.select(*KEY, F.col("_n").alias("n_rows")), report, batch_id)
     fresh = rows.join(bad.select(*KEY), [rows[k].eqNullSafe(bad[k]) for k in KEY], "left_anti")
-    fresh = fresh.join(read_flights(spark, table).select(*KEY), KEY, "left_anti")
-    store.append_batch(fresh, table, batch_id)
+    days = sorted(r[0] for r in rows.select(_day()).distinct().collect())
+    fresh = fresh.join(read_flights(spark, table, days).select(*KEY), KEY, "left_anti")
+    append_flights(fresh, table, batch_id)
 
 
 def flight_append_if_absent(spark: SparkSession, root: str) -> DataFrame:

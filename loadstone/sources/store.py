@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS = "_SUCCESS"
@@ -94,8 +95,14 @@ def append_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[st
     return True
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Read every committed batch of an append-only table, one committed attempt per batch."""
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, where=None,
+                 partitions: T.StructType | None = None) -> DataFrame:
+    """Read every committed batch of an append-only table, one committed attempt per batch.
+
+    ``partitions`` declares the batches' partition columns; ``where`` is
+    applied before the columns are narrowed to ``schema``, so it may use them
+    and prune folders.
+    """
     root = table.rstrip("/")
     paths = []
     for name in subfolders(spark, root):
@@ -105,7 +112,11 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
                 paths.append(attempts[0])
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    full = T.StructType(schema.fields + (partitions.fields if partitions else []))
+    df = spark.read.schema(full).option("basePath", root).parquet(*paths)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def next_state_path(spark: SparkSession, root: str) -> tuple[int, str]:
