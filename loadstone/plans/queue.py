@@ -25,6 +25,7 @@ from loadstone.operators.constraints import orphan_rows
 from loadstone.operators.relational import conform
 from loadstone.session import work_dir
 from loadstone.sources import store
+from loadstone.sources.daily import DailyVersions, days_between
 from loadstone.sources.tables import PASSENGER_QUEUE, TAPS, read_table
 
 ZONE = "America/Los_Angeles"
@@ -49,12 +50,10 @@ def _stamp(value: dt.datetime) -> str:
 
 @dataclass
 class MoveOutcome:
-    """What one interval move did: the queue rows with ``moved`` and where it wrote."""
+    """What one interval move did: whether it failed, whether it wrote taps, and its orphan report."""
 
-    rows: DataFrame
     failed: bool
     taps_written: bool
-    queue_state: str | None
     orphans_path: str | None
 
 
@@ -67,38 +66,41 @@ def candidate_orphans(candidates: DataFrame, parents: list[tuple[str, DataFrame,
     return orphan_rows(candidates, [(c, p, pc, c.removesuffix("_id")) for c, p, pc in parents])
 
 
-def write_moved_taps(queue: DataFrame, queue_version: str, start: dt.datetime, end: dt.datetime, taps: str) -> bool:
-    """First write of a move: append the interval's rows to taps, once per queue version and bounds."""
-    store.ensure_table(queue.sparkSession, taps, TAPS)
-    batch = f"{queue_version}_{_stamp(start)}_{_stamp(end)}"
-    moved = conform(move_candidates(queue, start, end).select("passenger_id", "station_id", "tap_dt"), TAPS)
-    return store.append_batch(moved, taps, batch)
+def write_moved_taps(queue: DailyVersions, start: dt.datetime, end: dt.datetime, taps: str) -> bool:
+    """First write of a move: append the interval's rows to taps, once per queue state and bounds."""
+    days = days_between(start, end)
+    store.ensure_table(queue.spark, taps, TAPS)
+    batch = f"{queue.tag(days)}_{_stamp(start)}_{_stamp(end)}"
+    rows = move_candidates(queue.rows_of_days(days), start, end)
+    return store.append_batch(conform(rows.select("passenger_id", "station_id", "tap_dt"), TAPS), taps, batch)
 
 
-def move_interval(queue: DataFrame, queue_version: str, parents: list[tuple[str, DataFrame, str]],
-                  start: dt.datetime | None, end: dt.datetime | None, taps: str, queue_root: str,
-                  reports: str) -> MoveOutcome:
+def move_interval(queue: DailyVersions, parents: list[tuple[str, DataFrame, str]], start: dt.datetime | None,
+                  end: dt.datetime | None, taps: str, reports: str) -> MoveOutcome:
     """One scheduled run: move the rows with ``start <= tap_dt <= end`` from the queue to taps.
 
-    Foreign keys are checked before any write. On an orphan the run fails,
-    writes its orphans to ``reports`` and moves nothing. Otherwise the rows are
-    appended to ``taps`` (skipped if this batch already committed) and the
-    queue without them becomes the next state under ``queue_root``.
+    Only the days the interval touches are read and rewritten. Foreign keys
+    are checked before any write: on an orphan the run fails, writes its
+    orphans to ``reports`` and moves nothing. Otherwise the rows are appended
+    to ``taps`` under a batch named after the state of those days and the
+    bounds (skipped if it already committed), and then those days get a new
+    version without the moved rows. A missing bound moves nothing.
     """
-    spark = queue.sparkSession
+    spark = queue.spark
     store.ensure_table(spark, taps, TAPS)
-    candidates = move_candidates(queue, start, end)
-    orphans = candidate_orphans(candidates, parents)
+    if start is None or end is None:
+        return MoveOutcome(False, False, None)
+    days = days_between(start, end)
+    day_rows = queue.rows_of_days(days)
+    orphans = candidate_orphans(move_candidates(day_rows, start, end), parents)
     if orphans.take(1):
-        path = f"{reports}/orphans_{queue_version}_{_stamp(start)}_{_stamp(end)}"
+        path = f"{reports}/orphans_{queue.tag(days)}_{_stamp(start)}_{_stamp(end)}"
         if not store.committed(spark, path):
             orphans.write.parquet(path)
-        return MoveOutcome(queue.withColumn("moved", F.lit(False)), True, False, None, path)
-    written = write_moved_taps(queue, queue_version, start, end, taps)
-    _, state = store.next_state_path(spark, queue_root)
-    iv.without_interval(queue, "tap_dt", start, end).write.mode("errorifexists").parquet(state)
-    rows = queue.withColumn("moved", iv.in_interval(F.col("tap_dt"), start, end))
-    return MoveOutcome(rows, False, written, state, None)
+        return MoveOutcome(True, False, path)
+    written = write_moved_taps(queue, start, end, taps)
+    queue.rewrite_days(iv.without_interval(day_rows, "tap_dt", start, end), days)
+    return MoveOutcome(False, written, None)
 
 
 def _move_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
@@ -106,15 +108,20 @@ def _move_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
     return f"{base}/taps", f"{base}/queue", f"{base}/reports"
 
 
+def _queue_store(spark: SparkSession, root: str, queue_root: str) -> DailyVersions:
+    return DailyVersions(spark, queue_root, PASSENGER_QUEUE, "tap_dt", base=read_table(spark, root, "passenger_queue"))
+
+
 # --------------------------------------------------------------------------- queries
 
 def queue_move_interval(spark: SparkSession, root: str, start: dt.datetime = RUN_START,
                         end: dt.datetime = RUN_END) -> DataFrame:
     """One scheduled run over the closed interval; every queue row with ``moved``."""
     taps, queue_root, reports = _move_dirs(spark, "queue_move_interval")
+    outcome = move_interval(_queue_store(spark, root, queue_root), _parents(spark, root), start, end, taps, reports)
     queue = read_table(spark, root, "passenger_queue")
-    outcome = move_interval(queue, "source", _parents(spark, root), start, end, taps, queue_root, reports)
-    return outcome.rows.select(*QUEUE_COLUMNS, "moved")
+    moved = iv.in_interval(F.col("tap_dt"), start, end) & F.lit(not outcome.failed)
+    return queue.select(*QUEUE_COLUMNS, moved.alias("moved"))
 
 
 def queue_move_restart(spark: SparkSession, root: str, start: dt.datetime = RUN_START,
@@ -123,21 +130,24 @@ def queue_move_restart(spark: SparkSession, root: str, start: dt.datetime = RUN_
 
     The first attempt writes the taps batch and stops. The rerun starts from
     the same queue state, finds the batch committed, writes no taps, and
-    writes the drained queue. The result is checked: the taps hold each
-    candidate once and the queue keeps every other row.
+    drains the queue. The result is checked: the taps hold each candidate
+    once and the queue keeps every other row.
     """
     taps, queue_root, reports = _move_dirs(spark, "queue_move_restart")
-    queue = read_table(spark, root, "passenger_queue")
+    queue = _queue_store(spark, root, queue_root)
     parents = _parents(spark, root)
-    if not candidate_orphans(move_candidates(queue, start, end), parents).take(1):
-        write_moved_taps(queue, "source", start, end, taps)
-    outcome = move_interval(queue, "source", parents, start, end, taps, queue_root, reports)
+    original = read_table(spark, root, "passenger_queue")
+    if not candidate_orphans(move_candidates(original, start, end), parents).take(1):
+        write_moved_taps(queue, start, end, taps)
+    outcome = move_interval(queue, parents, start, end, taps, reports)
+    moved = iv.in_interval(F.col("tap_dt"), start, end) & F.lit(not outcome.failed)
+    rows = original.select(*QUEUE_COLUMNS, moved.alias("moved"))
     stored = store.read_batches(spark, taps, TAPS).count()
-    moved = outcome.rows.where("moved").count()
-    remaining = spark.read.parquet(outcome.queue_state).count() if outcome.queue_state else queue.count()
-    if stored != moved or remaining + moved != queue.count():
-        raise RuntimeError(f"restart lost or doubled taps: {stored} stored, {moved} moved, {remaining} left")
-    return outcome.rows.select(*QUEUE_COLUMNS, "moved")
+    n_moved = rows.where("moved").count()
+    remaining = queue.current().count()
+    if stored != n_moved or remaining + n_moved != original.count():
+        raise RuntimeError(f"restart lost or doubled taps: {stored} stored, {n_moved} moved, {remaining} left")
+    return rows
 
 
 def catchup_backfill(spark: SparkSession, queue: DataFrame, parents: list[tuple[str, DataFrame, str]],

@@ -1,0 +1,121 @@
+"""A table whose rows belong to days, where a change rewrites only the days it touches.
+
+The queue is the largest table and a scheduled move changes only the rows of
+one 15-minute interval, so rewriting the whole queue for every run would not
+scale. Instead the table is a read-only base plus newer versions of single
+days: ``root/tap_day=<YYYY-MM-DD>/v=<NNNNNN>-<attempt>/``. The current rows of
+a day are its newest committed version if it has one, else the base rows of
+that day; rows without a time belong to the day ``none``. Writing a day's new
+version never touches other days, and nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loadstone.functions.time import ts_lit
+from loadstone.sources import store
+
+NO_DAY = "none"
+
+
+def day_of(ts: Column) -> Column:
+    """UTC calendar day of an instant as ``YYYY-MM-DD``; ``none`` for a null instant."""
+    text = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), "yyyy-MM-dd")
+    return F.coalesce(text, F.lit(NO_DAY))
+
+
+class DailyVersions:
+    """The current state of a day-versioned table over an optional base table."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, ts: str, base: DataFrame | None = None):
+        self.spark, self.root, self.schema, self.ts, self.base = spark, root.rstrip("/"), schema, ts, base
+
+    def _latest(self) -> dict[str, tuple[int, str]]:
+        """Per overridden day: (version number, folder) of its newest committed version."""
+        out = {}
+        for day_folder in store.subfolders(self.spark, self.root):
+            if not day_folder.startswith("tap_day="):
+                continue
+            day = day_folder.removeprefix("tap_day=")
+            for v in store.subfolders(self.spark, f"{self.root}/{day_folder}"):
+                path = f"{self.root}/{day_folder}/{v}"
+                if v.startswith("v=") and store.committed(self.spark, path):
+                    number = int(v.removeprefix("v=").split("-", 1)[0])
+                    if day not in out or number > out[day][0]:
+                        out[day] = (number, path)
+        return out
+
+    def tag(self, days: list[str]) -> str:
+        """Identifies the current state of ``days``: equal tags mean equal rows."""
+        latest = self._latest()
+        return "_".join(f"{d.replace('-', '')}v{latest.get(d, (0, ''))[0]}" for d in sorted(days))
+
+    def rows_of_days(self, days: list[str]) -> DataFrame:
+        """Current rows of ``days`` only; base rows are selected with time ranges that reach the scan."""
+        latest = self._latest()
+        parts = []
+        base_days = [d for d in days if d not in latest]
+        if self.base is not None and base_days:
+            col = F.col(self.ts)
+            cond = F.lit(False)
+            for d in base_days:
+                if d == NO_DAY:
+                    cond = cond | col.isNull()
+                else:
+                    start = dt.datetime.fromisoformat(d).replace(tzinfo=dt.timezone.utc)
+                    cond = cond | ((col >= ts_lit(start)) & (col < ts_lit(start + dt.timedelta(days=1))))
+            parts.append(self.base.select(*self.schema.fieldNames()).where(cond))
+        paths = [latest[d][1] for d in days if d in latest]
+        if paths:
+            parts.append(self.spark.read.schema(self.schema).parquet(*paths))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def current(self) -> DataFrame:
+        """Every current row."""
+        latest = self._latest()
+        parts = []
+        if self.base is not None:
+            base = self.base.select(*self.schema.fieldNames())
+            if latest:
+                base = base.where(~day_of(F.col(self.ts)).isin(list(latest)))
+            parts.append(base)
+        if latest:
+            parts.append(self.spark.read.schema(self.schema).parquet(*[p for _, p in latest.values()]))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def rewrite_days(self, rows: DataFrame, days: list[str]) -> None:
+        """Write ``rows`` as the new version of each day in ``days``; rows of other days are an error.
+
+        A day of ``days`` without rows gets an empty new version, so that its
+        older rows stop counting.
+        """
+        latest = self._latest()
+        tagged = rows.select(*self.schema.fieldNames()).withColumn("_day", day_of(F.col(self.ts)))
+        for day in days:
+            number = latest.get(day, (0, ""))[0] + 1
+            path = f"{self.root}/tap_day={day}/v={number:06d}-{uuid.uuid4().hex[:12]}"
+            tagged.where(F.col("_day") == day).drop("_day").write.mode("errorifexists").parquet(path)
+
+
+def days_between(start: dt.datetime, end: dt.datetime) -> list[str]:
+    """The UTC days that the closed range ``[start, end]`` touches."""
+    first = start.astimezone(dt.timezone.utc).date()
+    last = end.astimezone(dt.timezone.utc).date()
+    return [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
+

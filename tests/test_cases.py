@@ -15,7 +15,8 @@ from loadstone.operators import payloads as pl
 from loadstone.plans import flights as FL
 from loadstone.plans import queue as Q
 from loadstone.sources import store
-from loadstone.sources.tables import DIM_PEOPLE, TAPS
+from loadstone.sources.daily import DailyVersions
+from loadstone.sources.tables import DIM_PEOPLE, PASSENGER_QUEUE, TAPS
 
 UTC = dt.timezone.utc
 T1, T2, T3, T4, T5 = (dt.datetime(2024, 1, d, tzinfo=UTC) for d in (1, 11, 21, 25, 28))
@@ -199,10 +200,17 @@ def test_queue_move_rerun_adds_nothing(spark, tmp_path):
     parents = [("passenger_id", spark.createDataFrame([(i,) for i in range(1, 8)], "pid long"), "pid"),
                ("station_id", spark.createDataFrame([(1,)], "station_id long"), "station_id")]
     taps, qroot, reports = (str(tmp_path / n) for n in ("taps", "queue", "reports"))
-    Q.write_moved_taps(queue, "v0", _at(0), _at(15), taps)
-    Q.move_interval(queue, "v0", parents, _at(0), _at(15), taps, qroot, reports)
+    daily = DailyVersions(spark, qroot, PASSENGER_QUEUE, "tap_dt", base=queue)
+    Q.write_moved_taps(daily, _at(0), _at(15), taps)
+    Q.move_interval(daily, parents, _at(0), _at(15), taps, reports)
     # 00:00, two at 00:07, the 00:15 edge row and the late 00:05 row (a single move ignores queued_at).
     assert store.read_batches(spark, taps, TAPS).count() == 5
+    assert daily.current().count() == len(QUEUE) - 5
+    Q.move_interval(daily, parents, _at(0), _at(15), taps, reports)
+    assert store.read_batches(spark, taps, TAPS).count() == 5
+    Q.move_interval(daily, parents, _at(15), _at(30), taps, reports)
+    assert store.read_batches(spark, taps, TAPS).count() == 6
+    assert sorted(r["passenger_id"] for r in daily.current().collect()) == [5, 7]
 
 
 def test_fact_lookup_with_overlapping_versions(spark):
