@@ -198,8 +198,12 @@ def expire_missing(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec
 
 
 def with_insert_defaults(rows: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE) -> DataFrame:
-    """Fill the columns an insert omits: effective = load time, open expiry, current."""
+    """Fill the columns an insert omits: effective = load time, open expiry, current.
+
+    A surrogate key column, when ``rows`` already has one, is kept first.
+    """
     return rows.select(
+        *[c for c in [spec.surrogate] if c in rows.columns],
         *spec.business,
         F.lit(as_of).cast("timestamp").alias(spec.effective),
         F.lit(None).cast("timestamp").alias(spec.expired),
@@ -221,13 +225,7 @@ def new_versions(rows: DataFrame, dim: DataFrame, as_of: dt.datetime, spec: Dime
     """
     base = max_key(dim, spec) if base_key is None else base_key
     keyed, n = dense_rank_keys_counted(rows.select(*spec.business), order_by or [spec.key], base, spec.surrogate)
-    return keyed.select(
-        spec.surrogate,
-        *spec.business,
-        F.lit(as_of).cast("timestamp").alias(spec.effective),
-        F.lit(None).cast("timestamp").alias(spec.expired),
-        F.lit(True).alias(spec.current),
-    ), n
+    return with_insert_defaults(keyed, as_of, spec), n
 
 
 def scd2(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE) -> DataFrame:
