@@ -129,7 +129,7 @@ def snapshot_is_clean(snapshot: DataFrame, spec: DimensionSpec = PEOPLE) -> bool
     return not snapshot_members(snapshot, spec).where(~F.col("_clean")).take(1)
 
 
-def _pid_changes(snapshot: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+def _member_changes(snapshot: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Per business key: ``_kind`` in insert/update/delete (null = unchanged), plus the snapshot values.
 
     The snapshot must be clean (see :func:`validate_snapshot`).
@@ -159,7 +159,7 @@ def classify(snapshot: DataFrame, dim: DataFrame, spec: DimensionSpec = PEOPLE)
     rows, and ``update_old`` or ``delete`` for each current row that a load
     would expire. Unchanged keys give no rows.
     """
-    kinds = _pid_changes(snapshot, dim, spec)
+    kinds = _member_changes(snapshot, dim, spec)
     new_side = kinds.where(F.col("_kind").isin("insert", "update")).select(
         F.when(F.col("_kind") == "insert", F.lit(INSERT)).otherwise(F.lit(UPDATE_NEW)).alias("change"),
         *spec.business,
@@ -245,7 +245,7 @@ def scd2_counted(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec:
     though both the expiry and the new versions use the result.
     """
     checkpoint_root(dim.sparkSession)
-    kinds = _pid_changes(snapshot, dim, spec).checkpoint(eager=True)
+    kinds = _member_changes(snapshot, dim, spec).checkpoint(eager=True)
     if counts is not None:
         counts.update({r["_kind"]: r["n"] for r in kinds.groupBy("_kind").agg(F.count(F.lit(1)).alias("n")).collect()})
     closing = kinds.where(F.col("_kind").isin("update", "delete")).select(spec.key)

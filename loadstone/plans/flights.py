@@ -102,7 +102,7 @@ class IngestOutcome:
     decisions: DataFrame
     table: str
     archive: str
-    run_id: str
+    batch_id: str
 
 
 def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None,

@@ -37,7 +37,8 @@ RANGE_END = instant("2025-11-03T21:00:00Z")
 QUEUE_COLUMNS = PASSENGER_QUEUE.fieldNames()
 
 
-def _parents(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, str]]:
+def registries(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, str]]:
+    """The parent tables a queue row references: ``(column, parent table, parent key)``."""
     return [
         ("passenger_id", read_table(spark, root, "passengers"), "pid"),
         ("station_id", read_table(spark, root, "stations"), "station_id"),
@@ -118,7 +119,7 @@ def queue_move_interval(spark: SparkSession, root: str, start: dt.datetime = RUN
                         end: dt.datetime = RUN_END) -> DataFrame:
     """One scheduled run over the closed interval; every queue row with ``moved``."""
     taps, queue_root, reports = _move_dirs(spark, "queue_move_interval")
-    outcome = move_interval(_queue_store(spark, root, queue_root), _parents(spark, root), start, end, taps, reports)
+    outcome = move_interval(_queue_store(spark, root, queue_root), registries(spark, root), start, end, taps, reports)
     queue = read_table(spark, root, "passenger_queue")
     moved = iv.in_interval(F.col("tap_dt"), start, end) & F.lit(not outcome.failed)
     return queue.select(*QUEUE_COLUMNS, moved.alias("moved"))
@@ -135,7 +136,7 @@ def queue_move_restart(spark: SparkSession, root: str, start: dt.datetime = RUN_
     """
     taps, queue_root, reports = _move_dirs(spark, "queue_move_restart")
     queue = _queue_store(spark, root, queue_root)
-    parents = _parents(spark, root)
+    parents = registries(spark, root)
     original = read_table(spark, root, "passenger_queue")
     if not candidate_orphans(move_candidates(original, start, end), parents).take(1):
         write_moved_taps(queue, start, end, taps)
@@ -199,14 +200,14 @@ def catchup_backfill(spark: SparkSession, queue: DataFrame, parents: list[tuple[
 def queue_catchup_backfill(spark: SparkSession, root: str, grid: IntervalGrid = SPAN) -> DataFrame:
     """Every queue row tagged with the on-time run that moved it (null if never moved)."""
     out = work_dir(spark, "queue_catchup_backfill")
-    rows, _ = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), _parents(spark, root), grid, out)
+    rows, _ = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), registries(spark, root), grid, out)
     return rows.select(*QUEUE_COLUMNS, "interval_start", "interval_end")
 
 
 def queue_backlog_by_interval(spark: SparkSession, root: str, grid: IntervalGrid = SPAN) -> DataFrame:
     """Per interval of the catch-up replay: rows moved, whether the run failed, rows that came late."""
     out = work_dir(spark, "queue_backlog_by_interval")
-    rows, runs = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), _parents(spark, root), grid, out)
+    rows, runs = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), registries(spark, root), grid, out)
     moved = rows.where(F.col("run").isNotNull()).groupBy("run").agg(F.count(F.lit(1)).alias("n_moved"))
     late_flag = F.unix_micros(F.col("queued_at")) > grid.end_us_of(F.col("_first"))
     late = rows.where(F.col("_first").isNotNull() & late_flag).groupBy(F.col("_first").alias("run")).agg(
@@ -224,7 +225,7 @@ def queue_backlog_by_interval(spark: SparkSession, root: str, grid: IntervalGrid
 def taps_by_station_interval(spark: SparkSession, root: str, grid: IntervalGrid = SPAN) -> DataFrame:
     """Taps moved by the on-time catch-up, per station and 15-minute run: the load on each station."""
     out = work_dir(spark, "taps_by_station_interval")
-    rows, _ = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), _parents(spark, root), grid, out)
+    rows, _ = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), registries(spark, root), grid, out)
     return rows.where(F.col("run").isNotNull()).groupBy("station_id", "interval_start", "interval_end").agg(
         F.count(F.lit(1)).alias("n_taps")
     )
