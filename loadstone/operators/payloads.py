@@ -140,7 +140,10 @@ def first_fit(claims: DataFrame, item: str, order: str, keys: list[str]) -> Data
     checkpoint_root(spark)
     claims = claims.select(item, order, *keys)
     holders = claims.groupBy(*keys).agg(F.count(F.lit(1)).alias("_holders"))
-    contested = claims.join(holders.where(F.col("_holders") > 1), keys, "left_semi").select(item).distinct()
+    shared = holders.where(F.col("_holders") > 1).select(*keys).checkpoint(eager=True)
+    if not shared.take(1):
+        return claims.select(item).distinct().withColumn("stored", F.lit(True))
+    contested = claims.join(shared, keys, "left_semi").select(item).distinct()
     free = claims.select(item).distinct().join(contested, item, "left_anti").withColumn("stored", F.lit(True))
     state = (
         claims.join(contested, item, "left_semi")
