@@ -42,26 +42,45 @@ def ts_lit(value: dt.datetime | None) -> Column:
     return F.timestamp_micros(F.lit(micros(value)))
 
 
-def zoned_wall(ts: Column, zone: str) -> Column:
-    """The wall-clock time of an instant in ``zone``, as ``timestamp_ntz``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+_DAY_US = 86_400_000_000
+
+
+def _wall_micros(ts: Column, zone: str) -> Column:
+    """Microseconds of the wall-clock reading of an instant in ``zone``, counted as if it were UTC."""
+    return F.unix_micros(F.from_utc_timestamp(ts, zone))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("int"))
 
 
 def iso_local(ts: Column, zone: str) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss±HH:MM`` in ``zone``; the offset tells repeated hours apart."""
-    wall = zoned_wall(ts, zone)
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    offset_min = F.timestamp_diff("MINUTE", utc_wall, wall).cast("int")
+    """``yyyy-MM-ddTHH:mm:ss±HH:MM`` in ``zone``; the offset tells repeated hours apart.
+
+    Built from integer arithmetic on microseconds, so it does not depend on the
+    session time zone and stays in generated code.
+    """
+    wall = _wall_micros(ts, zone)
+    offset_min = ((wall - F.unix_micros(ts)) / F.lit(60_000_000)).cast("int")
+    second_of_day = (F.pmod(wall, F.lit(_DAY_US)) / F.lit(1_000_000)).cast("int")
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    def div(c: Column, n: int) -> Column:
+        return (c / F.lit(n)).cast("int")
+
+    clock = F.concat_ws(":", two(div(second_of_day, 3600)), two(div(second_of_day, 60) % 60), two(second_of_day % 60))
     sign = F.when(offset_min < 0, F.lit("-")).otherwise(F.lit("+"))
-    hours = F.lpad((F.abs(offset_min) / 60).cast("int").cast("string"), 2, "0")
-    mins = F.lpad((F.abs(offset_min) % 60).cast("string"), 2, "0")
-    text = F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss"), sign, hours, F.lit(":"), mins)
+    offset = F.concat(sign, two(div(F.abs(offset_min), 60)), F.lit(":"), two(F.abs(offset_min) % 60))
+    text = F.concat(local_date(ts, zone).cast("string"), F.lit("T"), clock, offset)
     return F.when(ts.isNotNull(), text)
 
 
 def local_date(ts: Column, zone: str) -> Column:
     """The calendar date of an instant in ``zone``."""
-    return F.to_date(zoned_wall(ts, zone))
+    return F.date_from_unix_date(F.floor(_wall_micros(ts, zone) / F.lit(_DAY_US)).cast("int"))
 
 
 @dataclass(frozen=True)

@@ -60,7 +60,7 @@ def route(payloads: DataFrame, body: str = "body", status: str = "http_status")
         .when(empty, F.lit(EMPTY))
         .otherwise(F.lit(OK))
     )
-    return parsed.select(
+    labelled = parsed.select(
         *payloads.columns,
         is_object.alias("parsed"),
         F.when(is_object, has_states).alias("has_states"),
@@ -68,11 +68,16 @@ def route(payloads: DataFrame, body: str = "body", status: str = "http_status")
         F.col("_env.time").alias("_time"),
         F.json_array_length(F.col("_env.states")).alias("n_states"),
         "_records",
-    ).select(
-        "*",
+    )
+    derived = [
+        "parsed", "has_states", "status", "_time", "n_states", "_records",
         F.when(F.col("status").isin(OK, EMPTY), F.col("_time")).alias("unix_time"),
         F.when(F.col("status") == OK, F.size("_records")).alias("n_records"),
-    )
+    ]
+    # The parsed columns leave through a one-row generator. A later filter on
+    # them (status = 'ok') then stays above it instead of being pushed into the
+    # scan with every parse written out again, so each body is parsed once.
+    return labelled.select(*payloads.columns, F.inline(F.array(F.struct(*derived))))
 
 
 def envelope_view(routed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadstone.functions.time import ts_lit
+from loadstone.functions.time import ts_lit, utc_day
 from loadstone.sources import store
 
 NO_DAY = "none"
@@ -26,8 +26,7 @@ NO_DAY = "none"
 
 def day_of(ts: Column) -> Column:
     """UTC calendar day of an instant as ``YYYY-MM-DD``; ``none`` for a null instant."""
-    text = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), "yyyy-MM-dd")
-    return F.coalesce(text, F.lit(NO_DAY))
+    return F.coalesce(utc_day(ts).cast("string"), F.lit(NO_DAY))
 
 
 class DailyVersions:
