@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.operators.keys import dense_rank_keys_counted
+from loadstone.operators.keys import dense_rank_keys_counted, number_ranged, range_sorted
 from loadstone.session import checkpoint_root
 
 INSERT, UPDATE_NEW, UPDATE_OLD, DELETE = "insert", "update_new", "update_old", "delete"
@@ -240,19 +240,21 @@ def scd2_counted(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec:
     When ``counts`` is given it receives the number of members per change kind
     (``insert``, ``update``, ``delete``).
 
-    The per-key change set (changed keys only) is checkpointed, so the snapshot
-    and the current rows are scanned, aggregated and joined once per load even
-    though both the expiry and the new versions use the result.
+    The per-key change set (changed keys only) is range-partitioned on the key
+    and checkpointed, so the snapshot and the current rows are scanned,
+    aggregated and joined once per load even though both the expiry and the
+    new versions use the result, and the new versions are numbered straight
+    from its sorted partitions.
     """
-    checkpoint_root(dim.sparkSession)
-    kinds = _member_changes(snapshot, dim, spec).checkpoint(eager=True)
+    kinds = range_sorted(_member_changes(snapshot, dim, spec), [spec.key])
     if counts is not None:
         counts.update({r["_kind"]: r["n"] for r in kinds.groupBy("_kind").agg(F.count(F.lit(1)).alias("n")).collect()})
     closing = kinds.where(F.col("_kind").isin("update", "delete")).select(spec.key)
     opening = kinds.where(F.col("_kind").isin("insert", "update")).select(*spec.business)
     kept = expire(dim, closing, as_of, spec)
-    fresh, n = new_versions(opening, dim, as_of, spec, base_key=base_key)
-    return kept.unionByName(fresh), n
+    base = max_key(dim, spec) if base_key is None else base_key
+    keyed, n = number_ranged(opening, base, spec.surrogate)
+    return kept.unionByName(with_insert_defaults(keyed, as_of, spec)), n
 
 
 def scd1(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE) -> DataFrame:

@@ -35,10 +35,23 @@ def dense_rank_keys(df: DataFrame, order_by: list[str | Column], base: int, key:
 def dense_rank_keys_counted(df: DataFrame, order_by: list[str | Column], base: int,
                             key: str) -> tuple[DataFrame, int]:
     """As :func:`dense_rank_keys`, also returning how many keys were assigned."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
+    return number_ranged(range_sorted(df, order_by), base, key)
+
+
+def range_sorted(df: DataFrame, order_by: list[str | Column]) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order_by``, checkpointed so the partitions stay fixed."""
+    checkpoint_root(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    fixed = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+
+
+def number_ranged(fixed: DataFrame, base: int, key: str) -> tuple[DataFrame, int]:
+    """Number the rows of a :func:`range_sorted` frame (or a filter of one) from ``base + 1`` in order.
+
+    A filter keeps the partitions and their order, so it may be applied to
+    the checkpointed frame before numbering.
+    """
+    spark = fixed.sparkSession
     mid = F.monotonically_increasing_id()
     tagged = fixed.withColumn("_ls_mid", mid).select(
         "*",
