@@ -257,6 +257,31 @@ def scd2_counted(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec:
     return kept.unionByName(with_insert_defaults(keyed, as_of, spec)), n
 
 
+def scd2_current(current: DataFrame, snapshot: DataFrame, as_of: dt.datetime, base_key: int,
+                 spec: DimensionSpec = PEOPLE,
+                 counts: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """A Type-2 load that reads and returns only current rows.
+
+    Expired versions never change again, so a load needs only the current
+    rows: it returns ``(closed, current_after, n_new)`` where ``closed`` holds
+    the current rows this load expires (to append to the history) and
+    ``current_after`` the current rows after the load (the unchanged ones and
+    the new versions, keyed from ``base_key + 1``). Its cost follows the
+    number of members, not the length of the history.
+    """
+    current = current_rows(current, spec)
+    kinds = range_sorted(_member_changes(snapshot, current, spec), [spec.key])
+    if counts is not None:
+        counts.update({r["_kind"]: r["n"] for r in kinds.groupBy("_kind").agg(F.count(F.lit(1)).alias("n")).collect()})
+    closing = kinds.where(F.col("_kind").isin("update", "delete")).select(spec.key)
+    opening = kinds.where(F.col("_kind").isin("insert", "update")).select(*spec.business)
+    expired = expire(current, closing, as_of, spec)
+    closed = expired.where(~F.col(spec.current))
+    still = expired.where(F.col(spec.current))
+    keyed, n = number_ranged(opening, base_key, spec.surrogate)
+    return closed, still.unionByName(with_insert_defaults(keyed, as_of, spec)), n
+
+
 def scd1(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE) -> DataFrame:
     """The dimension after loading a validated snapshot as a Type-1 dimension.
 

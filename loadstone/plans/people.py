@@ -91,10 +91,14 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
     """Load every snapshot in ``snapshots``, oldest first, and return the final dimension.
 
     Snapshots with a null or conflicting key are skipped and reported in
-    ``store_root/rejected``; each successful load is written as
-    ``store_root/state=NNNNNN`` and the next load reads it back. When ``log``
-    is given it receives one entry per snapshot: name, load time, rejected,
-    and the number of inserted, updated and removed members.
+    ``store_root/rejected``. Expired versions never change, so the dimension
+    is kept as history plus current rows: each load appends the versions it
+    closes to ``store_root/history`` and writes the current rows after it as
+    ``store_root/current/state=NNNNNN``, which the next load reads back. A
+    load therefore reads and writes the current rows only; the rows of
+    ``dim`` that are not current are never rewritten. When ``log`` is given it
+    receives one entry per snapshot: name, load time, rejected, and the number
+    of inserted, updated and removed members.
     """
     violations = dims.key_violations(snapshots, spec, group=["snapshot_name"])
     violations.write.mode("errorifexists").parquet(f"{store_root}/rejected")
@@ -102,7 +106,9 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
         r["snapshot_name"]
         for r in spark.read.parquet(f"{store_root}/rejected").select("snapshot_name").distinct().collect()
     }
-    state, top, number = dim, dims.max_key(dim, spec), 0
+    is_current = F.col(spec.current) == F.lit(True)
+    settled = dim.where(~F.coalesce(is_current, F.lit(False))).select(*spec.columns)
+    current, top, number = dim.where(is_current).select(*spec.columns), dims.max_key(dim, spec), 0
     for name, as_of in snapshot_schedule(snapshots):
         if name in rejected:
             if log is not None:
@@ -110,12 +116,16 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
             continue
         number += 1
         counts: dict[str, int] = {}
-        path = f"{store_root}/state={number:06d}"
-        state, top = load_validated(spark, state, snapshot_rows(snapshots, name, spec), name, as_of, path, spec,
-                                    validated=True, base_key=top, counts=counts)
+        closed, after, n = dims.scd2_current(current, snapshot_rows(snapshots, name, spec), as_of, top, spec,
+                                             counts=counts)
+        store.append_batch(closed.select(*spec.columns), f"{store_root}/history", f"{number:06d}")
+        path = f"{store_root}/current/state={number:06d}"
+        after.select(*spec.columns).write.mode("errorifexists").parquet(path)
+        current, top = spark.read.schema(DIM_PEOPLE).parquet(path), top + n
         if log is not None:
             log.append((name, as_of, False, counts.get("insert", 0), counts.get("update", 0), counts.get("delete", 0)))
-    return state
+    history = store.read_batches(spark, f"{store_root}/history", DIM_PEOPLE)
+    return settled.unionByName(history).unionByName(current)
 
 
 def final_dimension(spark: SparkSession, root: str, job: str) -> DataFrame:
