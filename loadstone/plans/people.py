@@ -10,6 +10,7 @@ cuts the lineage between successive loads.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,31 +60,49 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 # --------------------------------------------------------------------------- loads
 
-def load_snapshot(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, name: str, as_of: dt.datetime,
-                  out_path: str, spec: DimensionSpec = PEOPLE) -> DataFrame:
-    """Load one snapshot into a Type-2 dimension and write the new state to ``out_path``.
+def split_dimension(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> tuple[DataFrame, DataFrame]:
+    """``(settled, current)``: rows that no load will change again, and the current rows."""
+    is_current = F.col(spec.current) == F.lit(True)
+    settled = dim.where(~F.coalesce(is_current, F.lit(False))).select(*spec.columns)
+    return settled, dim.where(is_current).select(*spec.columns)
 
-    The snapshot's key is validated before anything is written; a rejected
-    snapshot raises :class:`SnapshotRejected`. Loading the same snapshot again
-    onto the result changes nothing.
+
+def load_current(spark: SparkSession, current: DataFrame, snapshot: DataFrame, as_of: dt.datetime, top: int,
+                 store_root: str, label: str, spec: DimensionSpec = PEOPLE,
+                 counts: dict[str, int] | None = None) -> tuple[DataFrame, int]:
+    """One Type-2 load over the current rows, written under ``store_root``.
+
+    The versions it closes are appended to ``store_root/history`` as batch
+    ``label`` (once, so a rerun after a crash does not append them twice),
+    then the current rows after the load are written as
+    ``store_root/current/state=<label>.<attempt>`` (a crashed attempt is
+    left uncommitted and ignored). Returns those rows read back and the
+    new largest key.
     """
-    return load_validated(spark, dim, snapshot, name, as_of, out_path, spec)[0]
+    closed, after, n = dims.scd2_current(current, snapshot, as_of, top, spec, counts=counts)
+    store.append_batch(closed.select(*spec.columns), f"{store_root}/history", label)
+    path = f"{store_root}/current/state={label}.{uuid.uuid4().hex[:12]}"
+    after.select(*spec.columns).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(DIM_PEOPLE).parquet(path), top + n
 
 
-def load_validated(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, name: str, as_of: dt.datetime,
-                   out_path: str, spec: DimensionSpec = PEOPLE, validated: bool = False,
-                   base_key: int | None = None, counts: dict[str, int] | None = None) -> tuple[DataFrame, int]:
-    """Load one snapshot and write the new state; returns it and its largest key.
+def assemble(spark: SparkSession, settled: DataFrame, store_root: str, current: DataFrame) -> DataFrame:
+    """The whole dimension: settled rows, every closed version appended since, and the current rows."""
+    return settled.unionByName(store.read_batches(spark, f"{store_root}/history", DIM_PEOPLE)).unionByName(current)
 
-    ``validated`` skips the key check when the caller has already checked the
-    snapshot; ``base_key`` is the dimension's largest key when already known.
+
+def load_snapshot(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, name: str, as_of: dt.datetime,
+                  store_root: str, spec: DimensionSpec = PEOPLE) -> DataFrame:
+    """Load one snapshot into a Type-2 dimension, writing under ``store_root``; the whole new dimension.
+
+    The snapshot's key is validated before anything is written; a rejected
+    snapshot raises :class:`SnapshotRejected`. Loading the same snapshot again
+    onto the result changes nothing.
     """
-    if not validated:
-        dims.validate_snapshot(snapshot, name, spec)
-    base = dims.max_key(dim, spec) if base_key is None else base_key
-    result, n = dims.scd2_counted(dim, snapshot, as_of, spec, base_key=base, counts=counts)
-    result.select(*spec.columns).write.mode("errorifexists").parquet(out_path)
-    return spark.read.schema(DIM_PEOPLE).parquet(out_path), base + n
+    dims.validate_snapshot(snapshot, name, spec)
+    settled, current = split_dimension(dim, spec)
+    after, _ = load_current(spark, current, snapshot, as_of, dims.max_key(dim, spec), store_root, "000001", spec)
+    return assemble(spark, settled, store_root, after)
 
 
 def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame, store_root: str,
@@ -106,9 +125,8 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
         r["snapshot_name"]
         for r in spark.read.parquet(f"{store_root}/rejected").select("snapshot_name").distinct().collect()
     }
-    is_current = F.col(spec.current) == F.lit(True)
-    settled = dim.where(~F.coalesce(is_current, F.lit(False))).select(*spec.columns)
-    current, top, number = dim.where(is_current).select(*spec.columns), dims.max_key(dim, spec), 0
+    settled, current = split_dimension(dim, spec)
+    top, number = dims.max_key(dim, spec), 0
     for name, as_of in snapshot_schedule(snapshots):
         if name in rejected:
             if log is not None:
@@ -116,16 +134,11 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
             continue
         number += 1
         counts: dict[str, int] = {}
-        closed, after, n = dims.scd2_current(current, snapshot_rows(snapshots, name, spec), as_of, top, spec,
-                                             counts=counts)
-        store.append_batch(closed.select(*spec.columns), f"{store_root}/history", f"{number:06d}")
-        path = f"{store_root}/current/state={number:06d}"
-        after.select(*spec.columns).write.mode("errorifexists").parquet(path)
-        current, top = spark.read.schema(DIM_PEOPLE).parquet(path), top + n
+        current, top = load_current(spark, current, snapshot_rows(snapshots, name, spec), as_of, top, store_root,
+                                    f"{number:06d}", spec, counts=counts)
         if log is not None:
             log.append((name, as_of, False, counts.get("insert", 0), counts.get("update", 0), counts.get("delete", 0)))
-    history = store.read_batches(spark, f"{store_root}/history", DIM_PEOPLE)
-    return settled.unionByName(history).unionByName(current)
+    return assemble(spark, settled, store_root, current)
 
 
 def final_dimension(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -145,7 +158,7 @@ def dim_load_snapshot(spark: SparkSession, root: str, name: str = DEFAULT_SNAPSH
     store.ensure_table(spark, dim_path, DIM_PEOPLE)
     dim = spark.read.schema(DIM_PEOPLE).parquet(dim_path)
     snapshots = read_table(spark, root, "people_snapshots")
-    out = f"{work_dir(spark, 'dim_load_snapshot')}/state=000001"
+    out = work_dir(spark, "dim_load_snapshot")
     try:
         return load_snapshot(spark, dim, snapshot_rows(snapshots, name), name, snapshot_as_of(snapshots, name), out)
     except SnapshotRejected:

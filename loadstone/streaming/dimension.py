@@ -4,8 +4,9 @@ The stream carries one small arrival notice per delivered snapshot
 (``snapshot_name``, ``as_of``, ``path``), written once the snapshot's data is
 complete at ``path``; the data itself is read in full when its notice is
 processed, so a snapshot is never loaded half-arrived. Each micro-batch loads
-its snapshots in ``as_of`` order (ties by name) and writes the dimension state
-after each one as ``state=NNNNNN-<attempt>-<snapshot>``. Progress lives in the stream's
+its snapshots in ``as_of`` order (ties by name); each load appends the
+versions it closes to the history and writes the current rows after it as
+``current/state=NNNNNN-<snapshot>``. Progress lives in the stream's
 checkpoint; in addition a snapshot that already has a state (or was rejected)
 is skipped, so a replayed micro-batch or a restart never loads one twice.
 """
@@ -13,7 +14,6 @@ is skipped, so a replayed micro-batch or a restart never loads one twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.operators import dimensions as dims
 from loadstone.operators.dimensions import PEOPLE, DimensionSpec
-from loadstone.plans.people import load_validated
+from loadstone.plans.people import assemble, load_current, split_dimension
 from loadstone.sources import store
 from loadstone.sources.tables import DIM_PEOPLE
 
@@ -39,17 +39,20 @@ SNAPSHOT_ROWS = T.StructType([
 
 
 class DimensionStore:
-    """The dimension's states under ``root``, starting from ``initial`` (a table path)."""
+    """The dimension under ``root``: the rows of ``initial`` (a table path) that
+    are not current, closed versions appended under ``root/history``, and the
+    newest current state ``root/current/state=NNNNNN-<snapshot>.<attempt>``."""
 
     def __init__(self, spark: SparkSession, root: str, initial: str, spec: DimensionSpec = PEOPLE):
         self.spark, self.root, self.initial, self.spec = spark, root.rstrip("/"), initial, spec
 
     def _states(self) -> list[tuple[int, str, str]]:
-        """Committed states as (number, snapshot, folder); folders are ``state=NNNNNN-<attempt>-<snapshot>``."""
+        """Committed current states as (number, snapshot, folder name)."""
         out = []
-        for name in store.subfolders(self.spark, self.root):
-            if name.startswith("state=") and store.committed(self.spark, f"{self.root}/{name}"):
-                number, _attempt, snapshot = name.removeprefix("state=").split("-", 2)
+        base = f"{self.root}/current"
+        for name in store.subfolders(self.spark, base):
+            if name.startswith("state=") and store.committed(self.spark, f"{base}/{name}"):
+                number, snapshot = name.removeprefix("state=").rsplit(".", 1)[0].split("-", 1)
                 out.append((int(number), snapshot, name))
         return sorted(out)
 
@@ -61,11 +64,22 @@ class DimensionStore:
         }
         return loaded | rejected
 
-    def current(self) -> DataFrame:
+    def _initial(self) -> DataFrame:
+        return self.spark.read.schema(DIM_PEOPLE).parquet(self.initial)
+
+    def _current(self) -> DataFrame:
         states = self._states()
         if not states:
-            return self.spark.read.schema(DIM_PEOPLE).parquet(self.initial)
-        return self.spark.read.schema(DIM_PEOPLE).parquet(f"{self.root}/{states[-1][2]}")
+            return split_dimension(self._initial(), self.spec)[1]
+        return self.spark.read.schema(DIM_PEOPLE).parquet(f"{self.root}/current/{states[-1][2]}")
+
+    def _top(self) -> int:
+        closed = store.read_batches(self.spark, f"{self.root}/history", DIM_PEOPLE)
+        return dims.max_key(self._initial().unionByName(closed).unionByName(self._current()), self.spec)
+
+    def current(self) -> DataFrame:
+        """The whole dimension as it stands."""
+        return assemble(self.spark, split_dimension(self._initial(), self.spec)[0], self.root, self._current())
 
     def load(self, snapshot_name: str, as_of: dt.datetime, rows: DataFrame) -> None:
         """Load one complete snapshot onto the latest state, unless already handled."""
@@ -76,9 +90,8 @@ class DimensionStore:
             bad.write.mode("errorifexists").parquet(f"{self.root}/rejected={snapshot_name}")
             return
         states = self._states()
-        number = (states[-1][0] if states else 0) + 1
-        path = f"{self.root}/state={number:06d}-{uuid.uuid4().hex[:12]}-{snapshot_name}"
-        load_validated(self.spark, self.current(), rows, snapshot_name, as_of, path, self.spec, validated=True)
+        label = f"{(states[-1][0] if states else 0) + 1:06d}-{snapshot_name}"
+        load_current(self.spark, self._current(), rows, as_of, self._top(), self.root, label, self.spec)
 
 
 def _utc(value: dt.datetime) -> dt.datetime:
