@@ -75,13 +75,13 @@ def load_current(spark: SparkSession, current: DataFrame, snapshot: DataFrame, a
     The versions it closes are appended to ``store_root/history`` as batch
     ``label`` (once, so a rerun after a crash does not append them twice),
     then the current rows after the load are written as
-    ``store_root/current/state=<label>.<attempt>`` (a crashed attempt is
-    left uncommitted and ignored). Returns those rows read back and the
+    ``store_root/current/state=<label>.<largest key>.<attempt>`` (a crashed
+    attempt is left uncommitted and ignored). Returns those rows read back and the
     new largest key.
     """
     closed, after, n = dims.scd2_current(current, snapshot, as_of, top, spec, counts=counts)
     store.append_batch(closed.select(*spec.columns), f"{store_root}/history", label)
-    path = f"{store_root}/current/state={label}.{uuid.uuid4().hex[:12]}"
+    path = f"{store_root}/current/state={label}.{top + n:020d}.{uuid.uuid4().hex[:12]}"
     after.select(*spec.columns).write.mode("errorifexists").parquet(path)
     return spark.read.schema(DIM_PEOPLE).parquet(path), top + n
 

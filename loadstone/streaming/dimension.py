@@ -41,24 +41,25 @@ SNAPSHOT_ROWS = T.StructType([
 class DimensionStore:
     """The dimension under ``root``: the rows of ``initial`` (a table path) that
     are not current, closed versions appended under ``root/history``, and the
-    newest current state ``root/current/state=NNNNNN-<snapshot>.<attempt>``."""
+    newest current state ``root/current/state=NNNNNN-<snapshot>.<largest key>.<attempt>``."""
 
     def __init__(self, spark: SparkSession, root: str, initial: str, spec: DimensionSpec = PEOPLE):
         self.spark, self.root, self.initial, self.spec = spark, root.rstrip("/"), initial, spec
 
-    def _states(self) -> list[tuple[int, str, str]]:
-        """Committed current states as (number, snapshot, folder name)."""
+    def _states(self) -> list[tuple[int, str, str, int]]:
+        """Committed current states as (number, snapshot, folder name, largest key after the load)."""
         out = []
         base = f"{self.root}/current"
         for name in store.subfolders(self.spark, base):
             if name.startswith("state=") and store.committed(self.spark, f"{base}/{name}"):
-                number, snapshot = name.removeprefix("state=").rsplit(".", 1)[0].split("-", 1)
-                out.append((int(number), snapshot, name))
+                label, top, _attempt = name.removeprefix("state=").rsplit(".", 2)
+                number, snapshot = label.split("-", 1)
+                out.append((int(number), snapshot, name, int(top)))
         return sorted(out)
 
     def handled(self) -> set[str]:
         """Snapshots already loaded or rejected."""
-        loaded = {s for _, s, _ in self._states()}
+        loaded = {s for _, s, _, _ in self._states()}
         rejected = {
             n.removeprefix("rejected=") for n in store.subfolders(self.spark, self.root) if n.startswith("rejected=")
         }
@@ -74,8 +75,9 @@ class DimensionStore:
         return self.spark.read.schema(DIM_PEOPLE).parquet(f"{self.root}/current/{states[-1][2]}")
 
     def _top(self) -> int:
-        closed = store.read_batches(self.spark, f"{self.root}/history", DIM_PEOPLE)
-        return dims.max_key(self._initial().unionByName(closed).unionByName(self._current()), self.spec)
+        """The largest key so far: recorded with the newest state, else that of the initial table."""
+        states = self._states()
+        return states[-1][3] if states else dims.max_key(self._initial(), self.spec)
 
     def current(self) -> DataFrame:
         """The whole dimension as it stands."""
