@@ -105,6 +105,17 @@ def load_snapshot(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, name
     return assemble(spark, settled, store_root, after)
 
 
+def stage_snapshots(spark: SparkSession, snapshots: DataFrame, path: str, spec: DimensionSpec = PEOPLE) -> DataFrame:
+    """Write the delivered snapshots once, partitioned by name, and read them back.
+
+    Every later read of one snapshot (the key check, each load) then prunes to
+    that snapshot's folder instead of scanning all of them again.
+    """
+    cols = ["snapshot_name", "as_of", *spec.business]
+    snapshots.select(*cols).write.mode("errorifexists").partitionBy("snapshot_name").parquet(path)
+    return spark.read.schema(snapshots.select(*cols).schema).parquet(path).select(*cols)
+
+
 def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame, store_root: str,
                      spec: DimensionSpec = PEOPLE, log: list[tuple] | None = None) -> DataFrame:
     """Load every snapshot in ``snapshots``, oldest first, and return the final dimension.
@@ -119,6 +130,7 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
     receives one entry per snapshot: name, load time, rejected, and the number
     of inserted, updated and removed members.
     """
+    snapshots = stage_snapshots(spark, snapshots, f"{store_root}/snapshots", spec)
     violations = dims.key_violations(snapshots, spec, group=["snapshot_name"])
     violations.write.mode("errorifexists").parquet(f"{store_root}/rejected")
     rejected = {
