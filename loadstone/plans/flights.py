@@ -167,6 +167,7 @@ def ingest(spark: SparkSession, payloads: DataFrame, table: str, archive: str, q
     ensure_flights_table(spark, table)
     routed = pl.route(payloads).drop("body").checkpoint(eager=True)
     rows = pl.flight_rows(routed, keep=["fetch_id"]).checkpoint(eager=True)
+    # One value per UTC day the batch's snapshot times touch: bounded by its time span.
     days = sorted(r[0] for r in rows.select(_day()).distinct().collect())
     existing = read_flights(spark, table, days)
     decisions = decide(routed, rows, existing, order).checkpoint(eager=True)
@@ -357,6 +358,7 @@ def append_if_absent(spark: SparkSession, batch: DataFrame, table: str, report:
     bad = per_key.where(F.col("icao").isNull() | (F.col("_n") > 1))
     store.append_batch(bad.select(*KEY, F.col("_n").alias("n_rows")), report, batch_id)
     fresh = rows.join(bad.select(*KEY), [rows[k].eqNullSafe(bad[k]) for k in KEY], "left_anti")
+    # One value per UTC day the batch touches: bounded by its time span.
     days = sorted(r[0] for r in rows.select(_day()).distinct().collect())
     fresh = fresh.join(read_flights(spark, table, days).select(*KEY), KEY, "left_anti")
     append_flights(fresh, table, batch_id)

@@ -106,6 +106,7 @@ def start_dimension_stream(spark: SparkSession, arrivals_dir: str, dim_root: str
     dims_store = DimensionStore(spark, dim_root, initial_dim, spec)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        # Arrival notices: one small row per delivered snapshot in this micro-batch.
         notices = batch.select("snapshot_name", F.unix_micros("as_of").alias("us"), "path").distinct().collect()
         for notice in sorted(notices, key=lambda r: (r["us"], r["snapshot_name"])):
             as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=notice["us"])
