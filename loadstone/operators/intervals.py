@@ -96,31 +96,37 @@ def flag_orphans(queue: DataFrame, parents: list[tuple[str, DataFrame, str]]) ->
 
 
 def replay_runs(queue: DataFrame, ts: str, queued: str, grid: IntervalGrid,
-                parents: list[tuple[str, DataFrame, str]]) -> tuple[DataFrame, DataFrame]:
+                parents: list[tuple[str, DataFrame, str]]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay every run of ``grid`` in order, each at the end of its interval.
 
-    Returns ``(rows, runs)``. ``rows`` is the queue with ``_run`` (the run that
-    moved the row, or null), ``_first`` (its right-closed interval) and
-    ``_orphan``. ``runs`` has one row per interval: ``run``, bounds, ``failed``.
+    Returns ``(rows, runs, orphans)``. ``rows`` is the queue with ``_run`` (the
+    run that moved the row, or null) and ``_first`` (its right-closed
+    interval); ``runs`` has one row per interval: ``run``, bounds, ``failed``;
+    ``orphans`` are the queue rows with a missing parent, with ``_first``.
+    Only the orphan search joins the queue to its parent tables; the run
+    outcomes follow from the orphans alone, so the pass that tags every row is
+    a scan joined to the broadcast run table.
     """
     spark = queue.sparkSession
     checkpoint_root(spark)
     idx = grid.index(F.col(ts))
     q_us = F.unix_micros(F.col(queued))
-    tagged = flag_orphans(queue, parents).select(
-        "*",
-        idx.alias("_first"),
-        grid.on_end_edge(F.col(ts)).alias("_edge"),
-    )
     end_k = grid.end_us_of(F.col("_first"))
     end_next = grid.end_us_of(F.col("_first") + F.lit(1))
     has_next = F.col("_first") + F.lit(1) < F.lit(grid.count)
     first_chance = F.col("_first").isNotNull() & (q_us <= end_k)
+
+    orphans = (
+        flag_orphans(queue, parents)
+        .where(F.col("_orphan"))
+        .drop("_orphan")
+        .select("*", idx.alias("_first"), grid.on_end_edge(F.col(ts)).alias("_edge"))
+        .checkpoint(eager=True)
+    )
     second_x = F.col("_edge") & has_next & (q_us > end_k) & (q_us <= end_next)
     second_c = F.col("_edge") & has_next & (q_us <= end_k)
-
-    # Per run: X (an orphan only it can take) and C (an orphan edge row it inherits after a failure).
-    contrib = tagged.where(F.col("_orphan") & F.col("_first").isNotNull()).select(
+    # Per run: X (an orphan only it can take) and C (an orphan edge row that the run before could take).
+    contrib = orphans.where(F.col("_first").isNotNull()).select(
         F.explode(
             F.array_compact(
                 F.array(
@@ -134,16 +140,16 @@ def replay_runs(queue: DataFrame, ts: str, queued: str, grid: IntervalGrid,
 
     runs = interval_spine(spark, grid).join(contrib, "run", "left").select(
         "run", "interval_start", "interval_end",
-        F.coalesce(F.col("x") | F.col("c"), F.col("x"), F.col("c"), F.lit(False)).alias("failed"),
-    )
+        (F.coalesce(F.col("x"), F.lit(False)) | F.coalesce(F.col("c"), F.lit(False))).alias("failed"),
+    ).checkpoint(eager=True)
 
-    runs = runs.checkpoint(eager=True)
     failed = F.broadcast(runs.select(F.col("run").alias("_r"), F.col("failed").alias("_failed")))
     first_ok = failed.select(F.col("_r").alias("_first"), F.col("_failed").alias("_first_failed"))
     next_ok = failed.select((F.col("_r") - 1).alias("_first"), F.col("_failed").alias("_next_failed"))
+    tagged = queue.select("*", idx.alias("_first"), grid.on_end_edge(F.col(ts)).alias("_edge"))
     joined = tagged.join(first_ok, "_first", "left").join(next_ok, "_first", "left")
     moved_first = first_chance & ~F.col("_first_failed")
     moved_next = F.col("_edge") & has_next & (q_us <= end_next) & ~F.coalesce(F.col("_next_failed"), F.lit(True))
     run = F.when(moved_first, F.col("_first")).when(moved_next, F.col("_first") + 1)
     rows = joined.withColumn("_run", run).drop("_edge", "_first_failed", "_next_failed")
-    return rows, runs
+    return rows, runs, orphans.drop("_edge")

@@ -162,12 +162,11 @@ def catchup_backfill(spark: SparkSession, queue: DataFrame, parents: list[tuple[
     rows left behind), ``runs`` (one row per run with ``failed``) and
     ``failed_orphans`` (the orphan rows of failed runs). Returns rows and runs.
     """
-    rows, runs = iv.replay_runs(queue, "tap_dt", "queued_at", grid, parents)
+    rows, runs, orphans = iv.replay_runs(queue, "tap_dt", "queued_at", grid, parents)
     runs.write.parquet(f"{out}/runs")
     runs = spark.read.parquet(f"{out}/runs")
     tagged = rows.select(
         *QUEUE_COLUMNS,
-        "_orphan",
         "_first",
         F.col("_run").alias("run"),
         grid.start_of(F.col("_run")).alias("interval_start"),
@@ -191,9 +190,9 @@ def catchup_backfill(spark: SparkSession, queue: DataFrame, parents: list[tuple[
     failed_runs = runs.where("failed").select(
         F.col("run").alias("_first"), F.col("interval_start").alias("run_start"), F.col("interval_end").alias("run_end")
     )
-    tagged.where(F.col("_orphan")).join(F.broadcast(failed_runs), "_first").select(
-        "run_start", "run_end", *QUEUE_COLUMNS
-    ).write.parquet(f"{out}/failed_orphans")
+    orphans.join(F.broadcast(failed_runs), "_first").select("run_start", "run_end", *QUEUE_COLUMNS).write.parquet(
+        f"{out}/failed_orphans"
+    )
     return tagged, runs
 
 

@@ -124,8 +124,8 @@ def test_queue_runs_in_order(spark):
     passengers = spark.createDataFrame([(i,) for i in range(1, 8)], "pid long")
     stations = spark.createDataFrame([(1,)], "station_id long")
     grid = IntervalGrid(_at(0), _at(45), dt.timedelta(minutes=15))
-    rows, runs = iv.replay_runs(queue, "tap_dt", "queued_at", grid,
-                                [("passenger_id", passengers, "pid"), ("station_id", stations, "station_id")])
+    rows, runs, _ = iv.replay_runs(queue, "tap_dt", "queued_at", grid,
+                                   [("passenger_id", passengers, "pid"), ("station_id", stations, "station_id")])
     moved = sorted((r["passenger_id"], r["_run"]) for r in rows.collect())
     assert moved == [(1, 0), (2, 0), (2, 0), (3, 0), (4, 1), (5, 2), (6, None), (7, None)]
     assert not any(r["failed"] for r in runs.collect())
@@ -138,8 +138,8 @@ def test_orphan_edge_row_fails_both_runs(spark):
     passengers = spark.createDataFrame([(i,) for i in range(1, 8)], "pid long")
     stations = spark.createDataFrame([(1,)], "station_id long")
     grid = IntervalGrid(_at(0), _at(45), dt.timedelta(minutes=15))
-    out, runs = iv.replay_runs(queue, "tap_dt", "queued_at", grid,
-                               [("passenger_id", passengers, "pid"), ("station_id", stations, "station_id")])
+    out, runs, _ = iv.replay_runs(queue, "tap_dt", "queued_at", grid,
+                                  [("passenger_id", passengers, "pid"), ("station_id", stations, "station_id")])
     assert [r["failed"] for r in sorted(runs.collect(), key=lambda r: r["run"])] == [True, True, False]
     assert {r["passenger_id"]: r["_run"] for r in out.collect()}[5] == 2
 
