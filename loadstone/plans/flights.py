@@ -97,7 +97,8 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 @dataclass
 class IngestOutcome:
-    """Per payload: ``fetch_id``, ``status``, ``reason`` (why nothing was stored) and ``stored``."""
+    """Per payload: ``fetch_id``, ``status``, ``reason`` (why nothing was stored), ``stored``,
+    ``done`` (a rerun that adds nothing), ``fetched_at`` and ``n_records``."""
 
     decisions: DataFrame
     table: str
@@ -114,7 +115,9 @@ def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None,
     ok payload stores nothing on a null icao, a key repeated inside it, a key
     already stored, or a key stored by an earlier payload of this batch.
     """
-    labels = routed.select("fetch_id", "status", "http_status", F.struct(*order).alias("_order"))
+    labels = routed.select(
+        "fetch_id", "status", "http_status", "fetched_at", "n_records", F.struct(*order).alias("_order")
+    )
     ok = labels.where(F.col("status") == pl.OK)
     faults = pl.payload_faults(rows)
     done = routed.sparkSession.createDataFrame([], "fetch_id long")
@@ -148,6 +151,8 @@ def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None,
             reason.alias("reason"),
             F.coalesce(F.col("stored"), F.lit(False)).alias("stored"),
             F.coalesce(F.col("_done"), F.lit(False)).alias("done"),
+            "fetched_at",
+            "n_records",
         )
     )
 
@@ -297,6 +302,29 @@ def flight_archive_write(spark: SparkSession, root: str) -> DataFrame:
     return read_archive(spark, archive)
 
 
+def ingest_report(decisions: DataFrame) -> DataFrame:
+    """Per UTC day of fetch, status, reason and whether stored: payloads, records carried, rows stored.
+
+    A stored payload appends one row per record, so the rows stored follow
+    from the decisions alone, without reading the table back.
+    """
+    us_per_day = 86_400_000_000
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("fetched_at")) / F.lit(us_per_day)).cast("int"))
+    records = F.coalesce(F.col("n_records"), F.lit(0)).cast("long")
+    return decisions.groupBy(day.alias("fetch_date"), "status", "reason", "stored").agg(
+        F.count(F.lit(1)).alias("n_payloads"),
+        F.sum(records).alias("n_records"),
+        F.sum(F.when(F.col("stored"), records).otherwise(F.lit(0).cast("long"))).alias("n_rows_stored"),
+    )
+
+
+def flight_ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every landed payload; per day of fetch, what came in, what was stored and what was set aside."""
+    table, archive, quarantine = _dirs(spark, "flight_ingest_report")
+    outcome = ingest(spark, _payloads(spark, root), table, archive, quarantine)
+    return ingest_report(outcome.decisions)
+
+
 def table_archive_comparison(table: DataFrame, archive: DataFrame) -> DataFrame:
     """Per snapshot time: rows in the table, rows in the archive, and whether they hold the same rows."""
     n_table = table.groupBy("unix_time").agg(F.count(F.lit(1)).alias("n_table"))

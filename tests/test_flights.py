@@ -1,5 +1,6 @@
 """Flight payload queries against a plain-Python model of the rules."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -80,3 +81,24 @@ def test_archive_matches_table(spark, case):
     assert {r["unix_time"]: (r["n_table"], r["n_archive"], r["equal"]) for r in check} == {
         t: (n, n, True) for t, n in per_time.items()
     }
+
+
+def test_ingest_report_counts_every_payload(spark, case):
+    root, payloads = case
+    rows, reasons = ingest([(p[0], p[1], p[2], p[3]) for p in payloads])
+    expected = Counter()
+    totals = Counter()
+    for fid, fetched, status, body, _ in payloads:
+        label, _, recs = route(status, body)
+        n = len(recs) if label == "ok" else 0
+        stored = label == "ok" and fid not in reasons
+        day = fetched.astimezone(dt.timezone.utc).date() if fetched is not None else None
+        key = (day, label, reasons.get(fid), stored)
+        totals[key + ("payloads",)] += 1
+        totals[key + ("records",)] += n
+        totals[key + ("stored",)] += n if stored else 0
+    for key in {k[:4] for k in totals}:
+        expected[key + (totals[key + ("payloads",)], totals[key + ("records",)], totals[key + ("stored",)])] += 1
+    report = FL.flight_ingest_report(spark, root)
+    assert_same_bag(spark_bag(report), expected)
+    assert sum(r["n_rows_stored"] for r in report.collect()) == len(rows)
