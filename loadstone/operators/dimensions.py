@@ -317,15 +317,14 @@ def valid_at(dim: DataFrame, at: dt.datetime, spec: DimensionSpec = PEOPLE) -> D
     )
 
 
-def overlapping_versions(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
-    """Versions whose validity shares an instant with another version of the same member.
-
-    Found with a sweep over each member's non-empty spans sorted by start: a
-    span overlaps an earlier one when the largest earlier end is after its
-    start, and a later one when the next start is before its end. No pairs of
-    versions are formed. So that a member with very many versions does not
-    land in one task, the spans are range-partitioned on (key, start) and
-    checkpointed; the sweep runs within each (member, partition) piece, and
+def _sweep(dim: DataFrame, spec: DimensionSpec, keep: list[str]) -> DataFrame:
+    """``keep`` columns of each member's non-empty spans, with ``_start``, ``_end``
+    (far future when open), ``_before`` (largest end of the member's earlier
+    spans) and ``_after`` (start of its next span), in (start, key) order.
+
+    No pairs of versions are formed. So that a member with very many versions
+    does not land in one task, the spans are range-partitioned on (key, start)
+    and checkpointed; the sweep runs within each (member, partition) piece, and
     the running end and the next start are carried between a member's pieces
     through a summary with at most one row per partition for each member.
     """
@@ -333,9 +332,9 @@ def overlapping_versions(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFr
 
     checkpoint_root(dim.sparkSession)
     end = F.coalesce(F.col(spec.expired), F.lit(_FAR_FUTURE).cast("timestamp"))
-    spans = dim.select(
-        spec.surrogate, spec.key, F.col(spec.effective).alias("_start"), end.alias("_end")
-    ).where(F.col("_start") < F.col("_end"))
+    spans = dim.select(*keep, F.col(spec.effective).alias("_start"), end.alias("_end")).where(
+        F.col(spec.key).isNotNull() & (F.col("_start") < F.col("_end"))
+    )
     order = [spec.key, "_start", spec.surrogate]
     pieces = (
         spans.repartitionByRange(*order)
@@ -356,11 +355,67 @@ def overlapping_versions(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFr
         F.max("_piece_end").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_end"),
         F.lead("_piece_start").over(across).alias("_carry_start"),
     )
-    joined = swept.join(carries, [spec.key, "_part"])
-    before = F.greatest(F.col("_prev_end"), F.col("_carry_end"))
-    after = F.coalesce(F.col("_next_start"), F.col("_carry_start"))
-    hit = F.coalesce(before > F.col("_start"), F.lit(False)) | F.coalesce(after < F.col("_end"), F.lit(False))
-    return joined.where(hit).select(spec.surrogate, spec.key)
+    return swept.join(carries, [spec.key, "_part"]).select(
+        *keep,
+        "_start",
+        "_end",
+        F.greatest(F.col("_prev_end"), F.col("_carry_end")).alias("_before"),
+        F.coalesce(F.col("_next_start"), F.col("_carry_start")).alias("_after"),
+    )
+
+
+def overlapping_versions(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
+    """Versions whose validity shares an instant with another version of the same member.
+
+    Found with a sweep over each member's non-empty spans sorted by start: a
+    span overlaps an earlier one when the largest earlier end is after its
+    start, and a later one when the next start is before its end.
+    """
+    swept = _sweep(dim, spec, [spec.surrogate, spec.key])
+    hit = F.coalesce(F.col("_before") > F.col("_start"), F.lit(False)) | F.coalesce(
+        F.col("_after") < F.col("_end"), F.lit(False)
+    )
+    return swept.where(hit).select(spec.surrogate, spec.key)
+
+
+def repair_history(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
+    """The dimension with each member's history made consistent, plus ``repaired``.
+
+    Among a member's non-empty spans in (start, key) order, a version that is
+    still valid when the next one starts is closed at that start, so no two
+    versions overlap; a version is current exactly when it is left open, so a
+    member has at most one current version and open or expired rows carry the
+    right flag. Spans that were already empty keep their expiry and are not
+    current; rows without a member key or start are returned as they are. No
+    row is added or dropped; ``repaired`` marks the rows whose expiry or flag
+    changed.
+    """
+    swept = _sweep(dim, spec, spec.columns)
+    trim = F.col("_after").isNotNull() & (F.col("_after") < F.col("_end"))
+    placed = swept.select(
+        *[c for c in spec.columns if c not in (spec.expired, spec.current)],
+        F.when(trim, F.col("_after")).otherwise(F.col(spec.expired)).alias(spec.expired),
+        F.col(spec.current).alias("_was_current"),
+        F.col(spec.expired).alias("_was_expired"),
+    )
+    end = F.coalesce(F.col(spec.expired), F.lit(_FAR_FUTURE).cast("timestamp"))
+    empty = dim.where(
+        F.col(spec.key).isNotNull() & F.col(spec.effective).isNotNull() & ~(F.col(spec.effective) < end)
+    ).select(*[c for c in spec.columns if c != spec.current],
+             F.col(spec.current).alias("_was_current"), F.col(spec.expired).alias("_was_expired"))
+    unplaced = dim.where(F.col(spec.key).isNull() | F.col(spec.effective).isNull()).select(
+        *spec.columns, F.lit(False).alias("repaired")
+    )
+    fixed = placed.unionByName(empty).select(
+        *[c for c in spec.columns if c != spec.current],
+        F.col(spec.expired).isNull().alias(spec.current),
+        "_was_current",
+        "_was_expired",
+    )
+    changed = ~F.col(spec.expired).eqNullSafe(F.col("_was_expired")) | ~F.col(spec.current).eqNullSafe(
+        F.col("_was_current")
+    )
+    return fixed.select(*spec.columns, changed.alias("repaired")).unionByName(unplaced)
 
 
 def history_issues(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:

@@ -318,6 +318,12 @@ def dim_history_audit(spark: SparkSession, root: str) -> DataFrame:
     return dims.history_issues(read_table(spark, root, "dim_people"))
 
 
+def dim_history_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The stored dimension with overlapping versions closed at the next start and
+    current flags that match open versions; ``repaired`` marks the changed rows."""
+    return dims.repair_history(read_table(spark, root, "dim_people"))
+
+
 def tap_people_key_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each queued tap with the key of its passenger's current dimension version."""
     queue = read_table(spark, root, "passenger_queue").select("passenger_id", "station_id", "tap_dt")
@@ -478,6 +484,29 @@ UNION ALL
 SELECT people_key, pid, 'empty_span' FROM v WHERE expired_dt <= effective_dt
 """
 
+# The repair stated with a per-member window: each non-empty span ends no later
+# than the start of the member's next span; open versions are the current ones.
+HISTORY_REPAIR_SQL = """
+WITH v AS (SELECT *, coalesce(expired_dt, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS e FROM dim_people),
+placed AS (
+  SELECT *, lead(effective_dt) OVER (PARTITION BY pid ORDER BY effective_dt, people_key) AS nxt
+  FROM v WHERE pid IS NOT NULL AND effective_dt < e),
+fixed AS (
+  SELECT people_key, pid, name, address, effective_dt,
+         CASE WHEN nxt IS NOT NULL AND nxt < e THEN nxt ELSE expired_dt END AS new_exp,
+         expired_dt AS old_exp, currently_active AS old_current
+  FROM placed
+  UNION ALL
+  SELECT people_key, pid, name, address, effective_dt, expired_dt, expired_dt, currently_active
+  FROM v WHERE pid IS NOT NULL AND effective_dt IS NOT NULL AND NOT (effective_dt < e))
+SELECT people_key, pid, name, address, effective_dt, new_exp AS expired_dt, new_exp IS NULL AS currently_active,
+       (new_exp IS DISTINCT FROM old_exp) OR ((new_exp IS NULL) IS DISTINCT FROM old_current) AS repaired
+FROM fixed
+UNION ALL
+SELECT people_key, pid, name, address, effective_dt, expired_dt, currently_active, FALSE
+FROM v WHERE pid IS NULL OR effective_dt IS NULL
+"""
+
 CURRENT_KEY_LOOKUP_SQL = """
 SELECT (SELECT max(people_key) FROM dim_people d WHERE d.currently_active AND d.pid = q.passenger_id) AS people_key,
        passenger_id, station_id, tap_dt

@@ -259,3 +259,55 @@ def test_overlap_sweep_across_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_history_repair_leaves_no_broken_history(spark, data_dir):
+    from loadstone.plans import people as P
+
+    for name in ["sf0.01", "odd"]:
+        repaired = P.dim_history_repair(spark, os.path.join(data_dir, name)).drop("repaired")
+        issues = {r["issue"] for r in D.history_issues(repaired).collect()}
+        assert issues <= {"empty_span"}, issues
+
+
+def _repair_model(rows):
+    """Brute force: close each non-empty span at the member's next start; open means current."""
+    far = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+    out = {}
+    placed = sorted((r for r in rows if r[1] is not None and r[4] is not None and r[4] < (r[5] or far)),
+                    key=lambda r: (r[1], r[4], r[0]))
+    for i, r in enumerate(placed):
+        nxt = placed[i + 1][4] if i + 1 < len(placed) and placed[i + 1][1] == r[1] else None
+        exp = nxt if nxt is not None and nxt < (r[5] or far) else r[5]
+        out[r[0]] = (exp, exp is None)
+    for r in rows:
+        if r[0] not in out:
+            out[r[0]] = (r[5], r[6]) if r[1] is None or r[4] is None else (r[5], r[5] is None)
+    return {k: (v[0], v[1], (v[0], v[1]) != (r[5], r[6])) for r in rows for k, v in out.items() if k == r[0]}
+
+
+def test_history_repair_on_a_hot_member(spark):
+    # One member holds most versions, all open and overlapping, so its sweep spans several partitions.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(k, 1, f"n{k}", "a", t0 + dt.timedelta(hours=k // 2), None, True) for k in range(1, 3001)]
+    rows += [
+        (5001, 2, "b", "x", t0, t0 + dt.timedelta(days=10), False),
+        (5002, 2, "b", "y", t0 + dt.timedelta(days=2), t0 + dt.timedelta(days=3), True),
+        (5003, 2, "b", "z", t0 + dt.timedelta(days=5), t0 + dt.timedelta(days=5), True),
+        (5004, None, "c", "q", t0, None, None),
+        (5005, 3, "d", "r", t0, None, None),
+    ]
+    schema = ("people_key long, pid long, name string, address string, effective_dt timestamp, "
+              "expired_dt timestamp, currently_active boolean")
+    dim = spark.createDataFrame(rows, schema)
+    got = {r["people_key"]: (r["expired_dt"], r["currently_active"], r["repaired"])
+           for r in D.repair_history(dim).collect()}
+    want = _repair_model(rows)
+    norm = {k: (v[0].replace(tzinfo=None) if v[0] else None, v[1], v[2]) for k, v in want.items()}
+    got = {k: (v[0].astimezone(dt.timezone.utc).replace(tzinfo=None) if v[0] else None, v[1], v[2])
+           for k, v in got.items()}
+    assert len(got) == len(rows)
+    assert got == norm
+    assert got[5001][0] == dt.datetime(2024, 1, 3)
+    assert got[5003] == (dt.datetime(2024, 1, 6), False, True)
+    assert got[5004] == (None, None, False)

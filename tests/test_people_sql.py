@@ -24,6 +24,7 @@ CASES = [
     (P.dim_load_snapshot, P.LOAD_SNAPSHOT_SQL),
     (P.scd1_people_load, P.SCD1_LOAD_SQL),
     (P.dim_history_audit, P.HISTORY_AUDIT_SQL),
+    (P.dim_history_repair, P.HISTORY_REPAIR_SQL),
     (P.tap_people_key_lookup, P.CURRENT_KEY_LOOKUP_SQL),
 ]
 
