@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,6 +196,23 @@ def test_same_payload_twice_stores_once(spark):
     assert FL.read_archive(spark, archive).count() == 2
 
 
+def test_ingest_report_first_run_and_rerun(spark, tmp_path):
+    table, archive, quarantine = (str(tmp_path / n) for n in ("flights", "archive", "quarantine"))
+    payloads = _payloads(spark, [(200, GOOD), (200, GOOD), (503, "Service Unavailable")])
+    day = dt.date(2024, 1, 1)
+    first = FL.ingest_report(FL.ingest(spark, payloads, table, archive, quarantine).decisions)
+    assert Counter(tuple(r) for r in first.collect()) == Counter([
+        (day, "error", "http_error", False, 1, 0, 0),
+        (day, "ok", None, True, 1, 2, 2),
+        (day, "ok", "stored_key", False, 1, 2, 0),
+    ])
+    again = FL.ingest_report(FL.ingest(spark, payloads, table, archive, quarantine).decisions)
+    assert Counter(tuple(r) for r in again.collect()) == Counter([
+        (day, "error", "http_error", False, 1, 0, 0),
+        (day, "ok", None, False, 2, 4, 0),
+    ])
+
+
 def test_queue_move_rerun_adds_nothing(spark, tmp_path):
     queue = spark.createDataFrame(QUEUE, "passenger_id long, station_id long, tap_dt timestamp, queued_at timestamp")
     parents = [("passenger_id", spark.createDataFrame([(i,) for i in range(1, 8)], "pid long"), "pid"),
