@@ -2,14 +2,14 @@
 
 A segment tree over the ranks of neighbouring symbols finds each merge: its
 root is the leftmost pair of the lowest rank, and a merge changes three leaves
-and the nodes above them. Long unbroken strings thus take n log n steps.
+and the nodes above them. Long unbroken strings thus take n log n steps. New
+pieces are merged together, a row of numpy arrays for each.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,84 +19,104 @@ from pyspark.sql import functions as F
 from loadstone.llm import tokenizer_file
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 300_000  # pieces whose ids a process keeps at a time, about 60 MB
-NO_PAIR = 1 << 62
-
-
-def merge_pairs(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply the leftmost lowest-ranked merge until no neighbouring pair can be merged."""
-    n = len(symbols)
-    if n < 2:
-        return symbols
-    symbols, none = [*symbols, -1], (NO_PAIR, -1)
-    leaves = 1 << (n - 1).bit_length()
-    tree = [NO_PAIR] * (2 * leaves)
-    for i in range(n - 1):
-        rank, _ = merges.get((symbols[i], symbols[i + 1]), none)
-        if rank < NO_PAIR:
-            tree[leaves + i] = rank * n + i
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    after, before = list(range(1, n + 2)), list(range(-1, n))
-
-    def put(place: int, value: int) -> None:
-        node = leaves + place
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            low = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == low:
-                break
-            tree[node] = low
-
-    def rank_at(i: int, j: int) -> int:
-        rank, _ = merges.get((symbols[i], symbols[j]), none)
-        return rank * n + i if rank < NO_PAIR else NO_PAIR
-
-    while tree[1] < NO_PAIR:
-        i = tree[1] % n
-        j = after[i]
-        symbols[i] = merges[symbols[i], symbols[j]][1]
-        k = after[i] = after[j]
-        before[k] = i
-        symbols[j] = -1
-        put(j, NO_PAIR)
-        put(i, rank_at(i, k))
-        if i:
-            put(before[i], rank_at(before[i], i))
-    return [s for s in symbols if s >= 0]
+REMEMBERED = 600_000  # words whose ids a process keeps at a time, about 100 MB
+TOGETHER = 1 << 16  # symbols merged at a time
+NO_PAIR = np.iinfo(np.int64).max
+
+
+class PairTable:
+    """Ranks of symbol pairs and the symbols that they become, for whole arrays of pairs."""
+
+    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]):
+        pairs = sorted((a << 32 | b, rank) for (a, b), (rank, _) in merges.items())
+        self.pairs, self.ranks = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+        self.merged = np.array([merged for _, merged in sorted(merges.values())], np.int64)
+
+    def keys(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, leaves: int) -> np.ndarray:
+        """Sort keys of pairs: by rank, then by place; ``NO_PAIR`` where no merge exists."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        known = (left >= 0) & (right >= 0) & (self.pairs[at] == wanted)
+        return np.where(known, self.ranks[at] * leaves + place, NO_PAIR)
+
+
+def merge_rows(symbols: np.ndarray, table: PairTable) -> np.ndarray:
+    """Merge each row of symbols until no neighbours can be merged; -1 fills rows and marks merged places."""
+    count, size = symbols.shape
+    leaves = 1 << max(1, (size - 1).bit_length())
+    # One more column: a place before the first and after the last symbol, which holds none.
+    symbols = np.concatenate([symbols, np.full((count, leaves - size + 1), -1)], axis=1)
+    tree = np.full((count, 2 * leaves), NO_PAIR)
+    tree[:, leaves:] = table.keys(symbols[:, :-1], symbols[:, 1:], np.arange(leaves), leaves)
+    width = leaves
+    while width > 1:
+        tree[:, width // 2 : width] = np.minimum(tree[:, width : 2 * width : 2], tree[:, width + 1 : 2 * width : 2])
+        width //= 2
+    after = np.tile(np.minimum(np.arange(1, leaves + 2), leaves), (count, 1))
+    before = np.tile(np.append(leaves, np.arange(leaves)), (count, 1))
+    row = np.flatnonzero(tree[:, 1] < NO_PAIR)
+    while len(row):
+        rank, i = np.divmod(tree[row, 1], leaves)
+        j = after[row, i]
+        h, k = before[row, i], after[row, j]
+        symbols[row, i], symbols[row, j] = table.merged[rank], -1
+        after[row, i] = k
+        before[row, k] = i
+        tree[row, leaves + j] = NO_PAIR
+        tree[row, leaves + i] = table.keys(symbols[row, i], symbols[row, k], i, leaves)
+        ahead = h < leaves
+        tree[row[ahead], leaves + h[ahead]] = table.keys(symbols[row, h], symbols[row, i], h, leaves)[ahead]
+        changed, node = np.concatenate([row, row, row[ahead]]), leaves + np.concatenate([i, j, h[ahead]])
+        while node[0] > 1:
+            node = node >> 1
+            tree[changed, node] = np.minimum(tree[changed, 2 * node], tree[changed, 2 * node + 1])
+        row = row[tree[row, 1] < NO_PAIR]
+    return symbols
 
 
 class Encoder:
-    """Turns texts into ids; remembers the ids of pieces it has seen."""
+    """Turns texts into ids; remembers the ids of words it has seen."""
 
     def __init__(self, content: str):
         self.vocabulary = tokenizer_file.parse(content)
+        self.table = PairTable(self.vocabulary.merges)
+        self.inner = np.array(self.vocabulary.inner)
         self.pieces = tokenizer_file.pattern(PIECES)
         # Pieces never reach across the end of a word, so words with the space before them are looked up whole.
         space, other = f"[{tokenizer_file.SPACE}]", f"[^{tokenizer_file.SPACE}]"
         self.words = re.compile(f" ?{other}+|{space}+(?!{other})|{space}+")
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def word(self, word: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for piece in self.pieces.findall(word):
-            ids += merge_pairs([self.vocabulary.inner[b] for b in piece.encode()], self.vocabulary.merges)
-        return tuple(ids)
-
-    def encode(self, text: str) -> np.ndarray:
-        found: list[tuple[int, ...]] = []
-        for i, part in enumerate(self.vocabulary.parts(text)):
-            if i % 2:
-                found.append((self.vocabulary.specials[part],))
-                continue
-            words = self.words.findall(part)
-            for word in set(words).difference(self.known):
-                self.known[word] = self.word(word)
-            found += map(self.known.__getitem__, words)
-        if len(self.known) > REMEMBERED:
+        self.known: dict[str, bytes] = {}
+
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of different pieces, as 32-bit numbers."""
+        found, coded = {}, sorted((p.encode() for p in pieces), key=len)
+        while coded:
+            # Pieces of like length fill a table with few empty places.
+            some = coded[-max(1, TOGETHER // len(coded[-1])) :]
+            del coded[-len(some) :]
+            sizes = np.array([len(p) for p in some])
+            symbols = np.full((len(some), sizes[-1]), -1)
+            symbols[np.arange(sizes[-1]) < sizes[:, None]] = self.inner[np.frombuffer(b"".join(some), np.uint8)]
+            merged = merge_rows(symbols, self.table)
+            left = merged >= 0
+            ids, ends = merged[left].astype(np.int32).tobytes(), (4 * np.cumsum(left.sum(axis=1))).tolist()
+            found.update((p.decode(), ids[a:b]) for p, a, b in zip(some, [0, *ends], ends))
+        return found
+
+    def learn(self, words: set[str]) -> None:
+        split = {word: self.pieces.findall(word) for word in words}
+        ids = self.encode_pieces(list(set().union(*split.values())))
+        self.known.update((word, b"".join(map(ids.__getitem__, pieces))) for word, pieces in split.items())
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        split = [[self.words.findall(p) if i % 2 == 0 else p for i, p in enumerate(self.vocabulary.parts(t or ""))] for t in texts]
+        words = set().union(*(p for parts in split for p in parts[0::2]))
+        if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-        return np.fromiter(chain.from_iterable(found), np.int32)
+        self.learn(words.difference(self.known))
+        special = {name: np.int32(i).tobytes() for name, i in self.vocabulary.specials.items()}
+        ids = (b"".join(special[p] if i % 2 else b"".join(map(self.known.__getitem__, p)) for i, p in enumerate(parts)) for parts in split)
+        return [np.frombuffer(i, np.int32) for i in ids]
 
 
 _encoders: dict[str, Encoder] = {}
@@ -119,8 +139,9 @@ def encode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(content.value)
-        ids = [encoder.encode(t.as_py() or "") for t in texts]
+        encoder, ids = _encoder(content.value), []
+        for start in range(0, len(texts), 500):
+            ids += encoder.encode(texts.slice(start, 500).to_pylist())
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
