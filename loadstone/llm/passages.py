@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.llm import key_filter
 from loadstone.llm.textblock import TextBlock, mix, slices, space_separated, window_hashes
 
 WINDOW = 20
 SHORTEST = 10  # levels begin with a length of at least this many words
-FILTER_BITS = 27  # the filter of repeated windows takes 16 MB, whatever the size of the corpus
 PACKED = 1 << 20  # windows that a task sorts and sends at a time
 LAST = np.iinfo(np.int64).max  # documents without an id come after all others
 
@@ -45,8 +45,7 @@ def candidates(block: TextBlock, words: np.ndarray, window: int, filters: list[t
         return np.zeros(0, bool)
     alive = owner[window - 1 :] == owner[:count]
     for length, bits in filters:
-        place = mix(sliding(window_hashes(words, length), window - length + 1, np.minimum)) >> np.uint64(64 - FILTER_BITS)
-        alive &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        alive &= key_filter.contains(bits, mix(sliding(window_hashes(words, length), window - length + 1, np.minimum)))
     return alive
 
 
@@ -64,22 +63,12 @@ def representatives(words: np.ndarray, alive: np.ndarray, window: int, length: i
 def repeated_filter(docs: DataFrame, window: int, length: int, filters: list[tuple[int, np.ndarray]]) -> np.ndarray:
     """Bit map of the representatives of ``length`` words that occur twice or more in the corpus.
 
-    Tasks send each hash twice at most. The map has a fixed size; where hashes
-    share a bit, windows stay candidates for nothing, and the next level drops them.
+    Where others share a bit, windows stay candidates for nothing, and the next level drops them.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segment = -(-(1 << FILTER_BITS) // parts // 8) * 8
+    parts = key_filter.partitions(spark)
     shared = spark.sparkContext.broadcast(filters)
 
-    def send(found: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.sort(np.concatenate(found))
-        keys = keys[np.append([True, True], keys[2:] != keys[:-2])[: len(keys)]]
-        part = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64) // segment
-        first = np.flatnonzero(np.diff(part, prepend=-1))
-        packed = [k.tobytes() for k in np.split(keys, first[1:])]
-        return pa.RecordBatch.from_pydict({"part": pa.array(part[first], pa.int32()), "keys": pa.array(packed, pa.binary())})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in batches:
@@ -89,23 +78,12 @@ def repeated_filter(docs: DataFrame, window: int, length: int, filters: list[tup
                 found.append(representatives(words, candidates(block, words, window, shared.value), window, length))
                 size += len(found[-1])
                 if size > PACKED:
-                    yield send(found)
+                    yield key_filter.packed(np.concatenate(found), parts)
                     found, size = [], 0
         if size:
-            yield send(found)
-
-    def mark(group: pd.DataFrame) -> pd.DataFrame:
-        keys, part = np.sort(np.frombuffer(b"".join(group["keys"]), np.uint64)), int(group["part"].iloc[0])
-        bits = np.zeros(segment, bool)
-        again = keys[1:][keys[1:] == keys[:-1]]
-        bits[(again >> np.uint64(64 - FILTER_BITS)).astype(np.int64) - part * segment] = True
-        return pd.DataFrame({"part": [part], "bits": [np.packbits(bits, bitorder="little").tobytes() if len(again) else b""]})
+            yield key_filter.packed(np.concatenate(found), parts)
 
-    marked = docs.select("text").mapInArrow(count, "part int, keys binary").groupBy("part").applyInPandas(mark, "part int, bits binary")
-    bits = np.zeros(parts * segment // 8, np.uint8)
-    for row in marked.where(F.length("bits") > 0).toLocalIterator():
-        bits[row.part * segment // 8 :][: segment // 8] = np.frombuffer(row.bits, np.uint8)
-    return bits
+    return key_filter.build(docs.select("text").mapInArrow(count, key_filter.ROWS), 2)
 
 
 def not_first(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -146,7 +124,7 @@ def later_windows(docs: DataFrame, window: int, filters: list[tuple[int, np.ndar
     of each, so that a passage found everywhere reaches no task as often as it occurs.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = key_filter.partitions(spark)
     shared = spark.sparkContext.broadcast(filters)
 
     def send(found: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +193,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id",
         filters.append((length, repeated_filter(known, window, length, filters)))
         if not filters[-1][1].any():
             break
-    places = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = 4 * key_filter.partitions(spark)
     later = later_windows(known, window, filters)
     home = F.pmod(F.pmod("id", F.lit(2147483647)) * 48271 % 2147483647, F.lit(places)).cast("int")
     both = known.withColumn("part", home).unionByName(later, allowMissingColumns=True)

@@ -95,7 +95,8 @@ def text_counts(text: Column) -> Column:
         columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * len(COUNTS)
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))
 
-    return counted(text)
+    # Declared so that Spark counts once, and not again below a join for the sake of a filter.
+    return counted.asNondeterministic()(text)
 
 
 def _ratio(rule: str, counts: str) -> Column:
@@ -179,8 +180,9 @@ def judge(docs: DataFrame, labels: DataFrame, text: str = "text", stratum: str =
     of these names is replaced.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("_good"))
-    sample = docs.select("doc_id", F.col(stratum).alias("_stratum"), F.col(text).alias("_text")).join(known, "doc_id")
-    sample = sample.select("_stratum", "_good", text_counts(F.col("_text")).alias("counts")).where(~base_failed("counts"))
+    # Texts are counted where they are read; only the counts move to the labels.
+    counted = docs.select("doc_id", F.col(stratum).alias("_stratum"), text_counts(F.col(text)).alias("counts"))
+    sample = counted.join(known, "doc_id").where(~base_failed("counts"))
     cutoffs = choose_cutoffs(sample, "counts", "_stratum", "_good")
     return (
         docs.withColumn("counts", text_counts(F.col(text)))
