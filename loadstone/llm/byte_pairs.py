@@ -9,7 +9,6 @@ pieces are merged together, a row of numpy arrays for each.
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from loadstone.llm import tokenizer_file
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 600_000  # words whose ids a process keeps at a time, about 100 MB
+REMEMBERED = 600_000  # pieces whose ids a process keeps at a time, about 100 MB
 TOGETHER = 1 << 16  # symbols merged at a time
 NO_PAIR = np.iinfo(np.int64).max
 
@@ -75,16 +74,13 @@ def merge_rows(symbols: np.ndarray, table: PairTable) -> np.ndarray:
 
 
 class Encoder:
-    """Turns texts into ids; remembers the ids of words it has seen."""
+    """Turns texts into ids; remembers the ids of pieces it has seen."""
 
     def __init__(self, content: str):
         self.vocabulary = tokenizer_file.parse(content)
         self.table = PairTable(self.vocabulary.merges)
         self.inner = np.array(self.vocabulary.inner)
         self.pieces = tokenizer_file.pattern(PIECES)
-        # Pieces never reach across the end of a word, so words with the space before them are looked up whole.
-        space, other = f"[{tokenizer_file.SPACE}]", f"[^{tokenizer_file.SPACE}]"
-        self.words = re.compile(f" ?{other}+|{space}+(?!{other})|{space}+")
         self.known: dict[str, bytes] = {}
 
     def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
@@ -103,17 +99,12 @@ class Encoder:
             found.update((p.decode(), ids[a:b]) for p, a, b in zip(some, [0, *ends], ends))
         return found
 
-    def learn(self, words: set[str]) -> None:
-        split = {word: self.pieces.findall(word) for word in words}
-        ids = self.encode_pieces(list(set().union(*split.values())))
-        self.known.update((word, b"".join(map(ids.__getitem__, pieces))) for word, pieces in split.items())
-
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [[self.words.findall(p) if i % 2 == 0 else p for i, p in enumerate(self.vocabulary.parts(t or ""))] for t in texts]
-        words = set().union(*(p for parts in split for p in parts[0::2]))
-        if len(self.known) + len(words) > REMEMBERED:
+        split = [[self.pieces.findall(p) if i % 2 == 0 else p for i, p in enumerate(self.vocabulary.parts(t or ""))] for t in texts]
+        pieces = set().union(*(p for parts in split for p in parts[0::2]))
+        if len(self.known) + len(pieces) > REMEMBERED:
             self.known.clear()
-        self.learn(words.difference(self.known))
+        self.known.update(self.encode_pieces(list(pieces.difference(self.known))))
         special = {name: np.int32(i).tobytes() for name, i in self.vocabulary.specials.items()}
         ids = (b"".join(special[p] if i % 2 else b"".join(map(self.known.__getitem__, p)) for i, p in enumerate(parts)) for parts in split)
         return [np.frombuffer(i, np.int32) for i in ids]
@@ -139,11 +130,12 @@ def encode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encoder, ids = _encoder(content.value), []
-        for start in range(0, len(texts), 500):
-            ids += encoder.encode(texts.slice(start, 500).to_pylist())
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        encoder, parts = _encoder(content.value), [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(texts), 250):
+            ids = encoder.encode(texts.slice(start, 250).to_pylist())
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
+        return pa.concat_arrays(parts)
 
     return encoded(text)
 

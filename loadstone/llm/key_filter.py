@@ -50,9 +50,9 @@ def build(rows: DataFrame, least: int) -> np.ndarray:
         keys, part = np.sort(np.frombuffer(b"".join(group["keys"]), np.uint64)), int(group["part"].iloc[0])
         if least > 1:
             keys = keys[1:][keys[1:] == keys[:-1]]
-        bits = np.zeros(segment, bool)
-        bits[_place(keys) - part * segment] = True
-        return pd.DataFrame({"part": [part], "bits": [np.packbits(bits, bitorder="little").tobytes() if len(keys) else b""]})
+        place, bits = _place(keys) - part * segment, np.zeros(segment // 8, np.uint8)
+        np.bitwise_or.at(bits, place >> 3, np.uint8(1) << (place & 7).astype(np.uint8))
+        return pd.DataFrame({"part": [part], "bits": [bits.tobytes() if len(keys) else b""]})
 
     bits = np.zeros(parts * segment // 8, np.uint8)
     marked = rows.groupBy("part").applyInPandas(mark, "part int, bits binary").where(F.length("bits") > 0)

@@ -29,7 +29,7 @@ SIGNATURE = 2048  # bits
 LEAF = 32
 BLOCK = 8192  # sets in one tree, about
 FREQUENT = 500  # a shingle in more than one of so many documents comes last
-COUNTED = 1 << 20  # shingles that a task counts together
+COUNTED = 1 << 18  # shingles that a task counts together
 FIRST = 3  # shingles that the first trees are built over
 
 SETS = "doc long, size long, node long, tokens array<long>, signature binary, shingles binary"

@@ -25,7 +25,7 @@ from loadstone.llm.textblock import TextBlock, mix, slices, space_separated, win
 
 WINDOW = 20
 SHORTEST = 10  # levels begin with a length of at least this many words
-PACKED = 1 << 20  # windows that a task sorts and sends at a time
+PACKED = 1 << 18  # windows that a task sorts and sends at a time
 LAST = np.iinfo(np.int64).max  # documents without an id come after all others
 
 
