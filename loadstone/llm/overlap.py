@@ -270,10 +270,10 @@ def with_components(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     known = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     sets = stored(document_sets(known), "overlap-sets")
-    nodes = sets.where("tokens is not null").select("node", "size", "tokens", "signature").dropDuplicates(["node"])
+    nodes = stored(sets.where("tokens is not null").drop("doc").dropDuplicates(["node"]), "overlap-nodes")
     groups = candidate_groups(nodes)
     roots = groups.select(F.col("root").alias("node")).distinct().withColumn("root", F.col("node"))
-    members = groups.unionByName(roots).join(sets.drop("doc", "tokens").dropDuplicates(["node"]), "node")
+    members = groups.unionByName(roots).join(nodes.drop("tokens"), "node")
     checked = tiled(members.withColumnRenamed("root", "group"), "group", "node", BLOCK).withColumn("root", F.col("node"))
     linked = components(stored(tree_links(checked, True), "overlap-links"))
     placed = sets.where("size > 0").select("doc", "node").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -114,11 +114,13 @@ class TextBlock:
         return np.repeat(np.arange(len(self)), np.diff(first))
 
 
-def double(hashes: np.ndarray, gap: int, seed: int = 0) -> np.ndarray:
-    """Hashes of windows of twice the length, each from its two halves ``gap`` places apart."""
-    if len(hashes) <= gap:
-        return hashes[:0]
-    return mix(hashes[:-gap] * _BASE + (hashes[gap:] ^ (hashes[gap:] >> np.uint64(32))), seed)
+def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each sequence of word hashes; sequences follow one another and none is empty."""
+    if not len(starts):
+        return words[:0]
+    up, down, _, _ = _workspace(max(BLOCK_BYTES * 2, 1 << len(words).bit_length()))
+    sums = np.add.reduceat(words * up[: len(words)], np.stack([starts, ends], axis=1).ravel()[:-1])[::2]
+    return mix(sums * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def window_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
