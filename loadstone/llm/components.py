@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadstone.session import work_dir
@@ -19,31 +19,47 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """One round: link every node's larger neighbours to its smallest, then its smaller ones."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-    least = large.groupBy("a").agg(F.min("b").alias("m"))
-    small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    return small.unionByName(least.select("a", F.col("m").alias("b"))).where("a <> b").select(*ends).distinct()
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the nodes of a partition's edges straight to the smallest node they reach within it."""
+    parent: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = parent[above]
+            node = above
+        return node
+
+    given = set()
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            given.add((a, b))
+            a, b = top(a), top(b)
+            parent[max(a, b)] = min(a, b)
+    stars = [(node, top(node)) for node in list(parent)]
+    stars = [star for star in stars if star[0] != star[1]]
+    a, b = zip(*stars) if stars else ((), ())
+    new = [star not in given for star in stars]
+    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(new, pa.bool_())], ["a", "b", "new"])
 
 
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node (``root``) that each node of the edges ``a``, ``b`` is connected with.
 
     Nodes are numbers. Nodes that are their own root are left out, as are
-    nodes without edges. Rounds grow with the logarithm of the longest path.
+    nodes without edges. In every round tasks merge what they hold of each
+    node, and links to a node that has a smaller one above it move up there;
+    the rounds end when nothing changes.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        edges = stored(edges, "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        stars = edges.repartition("a").mapInArrow(_local_stars, "a long, b long, new boolean")
+        above = stars.select(F.col("a").alias("b"), F.col("b").alias("top"))
+        moved = stars.join(above, "b", "left")
+        seen = Observation()
+        changes = F.count_if(F.col("new") | F.col("top").isNotNull()).alias("changes")
+        edges = stored(moved.observe(seen, changes).select("a", F.coalesce("top", "b").alias("b")), "components")
+        if not seen.get["changes"]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before, edges = state, _stars(edges)
 
 
 def tiled(df: DataFrame, group: str, node: str, most: int) -> DataFrame:

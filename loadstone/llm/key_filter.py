@@ -54,11 +54,11 @@ def build(rows: DataFrame, least: int) -> np.ndarray:
         np.bitwise_or.at(bits, place >> 3, np.uint8(1) << (place & 7).astype(np.uint8))
         return pd.DataFrame({"part": [part], "bits": [bits.tobytes() if len(keys) else b""]})
 
-    bits = np.zeros(parts * segment // 8, np.uint8)
+    bits = bytearray(parts * segment // 8)
     marked = rows.groupBy("part").applyInPandas(mark, "part int, bits binary").where(F.length("bits") > 0)
     for row in marked.toLocalIterator():
-        bits[row.part * segment // 8 :][: segment // 8] = np.frombuffer(row.bits, np.uint8)
-    return bits
+        bits[row.part * segment // 8 : (row.part + 1) * segment // 8] = row.bits
+    return np.frombuffer(bytes(bits), np.uint8)
 
 
 def contains(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:

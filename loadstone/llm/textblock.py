@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE_BYTES = b" \t\n\x0b\x0c\r"
-BLOCK_BYTES = 1 << 18  # working arrays then stay in the processor's cache
+BLOCK_BYTES = 1 << 17  # working arrays then stay in the processor's cache
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
