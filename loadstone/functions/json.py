@@ -48,9 +48,22 @@ FLIGHT_COLUMNS = FLIGHTS_SCHEMA.fieldNames()
 FLIGHT_KEY = ["unix_time", "icao"]
 
 
-def object_keys(body: Column) -> Column:
-    """Top-level keys of a complete JSON object; null for anything else, cut-off text included."""
-    return F.json_object_keys(body)
+def fields(body: Column) -> Column:
+    """Top-level fields of a body that is one complete JSON object, as a map; null for anything else.
+
+    Cut-off text, text after the closing brace and single-quoted JSON are not
+    complete objects. In brackets, a body with more text is no longer one value.
+    """
+    values = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(
+        F.try_variant_get(values, "$[1]", "variant").isNull(),
+        F.try_variant_get(values, "$[0]", "map<string,variant>"),
+    )
+
+
+def is_array(value: Column) -> Column:
+    """Whether a parsed JSON value is an array; a string that holds one is not."""
+    return F.try_variant_get(value, "$", "array<variant>").isNotNull()
 
 
 def envelope(body: Column) -> Column:

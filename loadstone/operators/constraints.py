@@ -56,8 +56,3 @@ def primary_key_violations(rows: DataFrame, keys: list[str], null_col: str, grou
         F.col("n_records") >= 2, F.lit("repeated")
     )
     return counted.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*keys, "reason", "n_records")
-
-
-def rows_not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not yet in ``stored`` (an anti join)."""
-    return batch.join(stored.select(*keys), keys, "left_anti")

@@ -63,10 +63,9 @@ PEOPLE = DimensionSpec()
 class SnapshotRejected(ValueError):
     """A snapshot has a null business key or conflicting rows for one key."""
 
-    def __init__(self, name: str, violations: list[tuple]):
-        self.name = name
-        self.violations = violations
-        super().__init__(f"snapshot {name!r} rejected: {len(violations)} offending keys, e.g. {violations[:5]}")
+    def __init__(self, name: str, keys: int, report: str):
+        self.name, self.keys, self.report = name, keys, report
+        super().__init__(f"snapshot {name!r} rejected: {keys} offending keys, listed in {report}")
 
 
 def _all_equal_null_safe(left: list[Column], right: list[Column]) -> Column:
@@ -118,13 +117,6 @@ def snapshot_members(snapshot: DataFrame, spec: DimensionSpec = PEOPLE) -> DataF
     return members.select(spec.key, *[F.col(f"_lo.{c}").alias(c) for c in spec.tracked], clean.alias("_clean"))
 
 
-def validate_snapshot(snapshot: DataFrame, name: str, spec: DimensionSpec = PEOPLE) -> None:
-    """Raise :class:`SnapshotRejected` when the snapshot's key is not clean."""
-    if not snapshot_is_clean(snapshot, spec):
-        bad = key_violations(snapshot, spec).limit(1000).collect()
-        raise SnapshotRejected(name, [tuple(r) for r in bad])
-
-
 def snapshot_is_clean(snapshot: DataFrame, spec: DimensionSpec = PEOPLE) -> bool:
     return not snapshot_members(snapshot, spec).where(~F.col("_clean")).take(1)
 
@@ -132,7 +124,7 @@ def snapshot_is_clean(snapshot: DataFrame, spec: DimensionSpec = PEOPLE) -> bool
 def _member_changes(snapshot: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Per business key: ``_kind`` in insert/update/delete (null = unchanged), plus the snapshot values.
 
-    The snapshot must be clean (see :func:`validate_snapshot`).
+    The snapshot must be clean (see :func:`snapshot_is_clean`).
     """
     snap = snapshot_members(snapshot, spec).drop("_clean").withColumn("_in_snapshot", F.lit(True))
     stats = current_rows(dim, spec).groupBy(spec.key).agg(
@@ -228,35 +220,6 @@ def new_versions(rows: DataFrame, dim: DataFrame, as_of: dt.datetime, spec: Dime
     return with_insert_defaults(keyed, as_of, spec), n
 
 
-def scd2(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE) -> DataFrame:
-    """The dimension after loading a validated snapshot as a Type-2 dimension."""
-    return scd2_counted(dim, snapshot, as_of, spec)[0]
-
-
-def scd2_counted(dim: DataFrame, snapshot: DataFrame, as_of: dt.datetime, spec: DimensionSpec = PEOPLE,
-                 base_key: int | None = None, counts: dict[str, int] | None = None) -> tuple[DataFrame, int]:
-    """As :func:`scd2`, also returning the number of new versions (keys assigned).
-
-    When ``counts`` is given it receives the number of members per change kind
-    (``insert``, ``update``, ``delete``).
-
-    The per-key change set (changed keys only) is range-partitioned on the key
-    and checkpointed, so the snapshot and the current rows are scanned,
-    aggregated and joined once per load even though both the expiry and the
-    new versions use the result, and the new versions are numbered straight
-    from its sorted partitions.
-    """
-    kinds = range_sorted(_member_changes(snapshot, dim, spec), [spec.key])
-    if counts is not None:
-        counts.update({r["_kind"]: r["n"] for r in kinds.groupBy("_kind").agg(F.count(F.lit(1)).alias("n")).collect()})
-    closing = kinds.where(F.col("_kind").isin("update", "delete")).select(spec.key)
-    opening = kinds.where(F.col("_kind").isin("insert", "update")).select(*spec.business)
-    kept = expire(dim, closing, as_of, spec)
-    base = max_key(dim, spec) if base_key is None else base_key
-    keyed, n = number_ranged(opening, base, spec.surrogate)
-    return kept.unionByName(with_insert_defaults(keyed, as_of, spec)), n
-
-
 def scd2_current(current: DataFrame, snapshot: DataFrame, as_of: dt.datetime, base_key: int,
                  spec: DimensionSpec = PEOPLE,
                  counts: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame, int]:
@@ -268,6 +231,11 @@ def scd2_current(current: DataFrame, snapshot: DataFrame, as_of: dt.datetime, ba
     ``current_after`` the current rows after the load (the unchanged ones and
     the new versions, keyed from ``base_key + 1``). Its cost follows the
     number of members, not the length of the history.
+
+    When ``counts`` is given it receives the number of members per change kind
+    (``insert``, ``update``, ``delete``). The changes are range-partitioned on
+    the key and checkpointed once, for the expiry and for numbering the new
+    versions.
     """
     current = current_rows(current, spec)
     kinds = range_sorted(_member_changes(snapshot, current, spec), [spec.key])

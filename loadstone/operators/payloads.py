@@ -42,12 +42,14 @@ def route(payloads: DataFrame, body: str = "body", status: str = "http_status")
     empty payloads), ``n_records`` (for ok payloads), ``n_states`` (length of
     ``states`` when it is any array) and ``_records`` (the parsed records).
     """
-    parsed = payloads.select("*", J.object_keys(F.col(body)).alias("_keys"), J.envelope(F.col(body)).alias("_env"))
-    parsed = parsed.select("*", J.records(F.col("_env.states")).alias("_records"))
-    is_object = F.col("_keys").isNotNull()
+    parsed = payloads.select("*", J.fields(F.col(body)).alias("_fields"), J.envelope(F.col(body)).alias("_env"))
+    states = F.element_at("_fields", F.lit("states"))
+    parsed = parsed.select("*", F.when(J.is_array(states), F.col("_env.states")).alias("_states"))
+    parsed = parsed.select("*", J.records(F.col("_states")).alias("_records"))
+    is_object = F.col("_fields").isNotNull()
     has_time = F.col("_env.time").isNotNull()
-    has_states = _flag(F.array_contains(F.col("_keys"), "states"))
-    states_null = F.col("_env.states").isNull()
+    has_states = _flag(F.map_contains_key("_fields", "states"))
+    states_null = _flag(F.is_variant_null(states))
     arrays = F.col("_records").isNotNull() & ~_flag(F.exists(F.col("_records"), lambda r: r.isNull()))
     width_ok = (F.size(F.col("_records")) == 0) | (
         F.array_max(F.transform(F.col("_records"), lambda r: F.size(r))) == F.lit(J.RECORD_WIDTH)
@@ -66,7 +68,7 @@ def route(payloads: DataFrame, body: str = "body", status: str = "http_status")
         F.when(is_object, has_states).alias("has_states"),
         label.alias("status"),
         F.col("_env.time").alias("_time"),
-        F.json_array_length(F.col("_env.states")).alias("n_states"),
+        F.json_array_length(F.col("_states")).alias("n_states"),
         "_records",
     )
     derived = [

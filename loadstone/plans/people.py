@@ -10,7 +10,7 @@ cuts the lineage between successive loads.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,13 @@ from loadstone.operators import dimensions as dims
 from loadstone.operators.dimensions import PEOPLE, DimensionSpec, SnapshotRejected
 from loadstone.operators.keys import dense_rank_keys
 from loadstone.operators.relational import not_in, one_sided_rows, set_difference
+from loadstone.plans.dimension_store import DimensionStore
 from loadstone.session import work_dir
 from loadstone.sources import store
 from loadstone.sources.tables import DIM_PEOPLE, read_table, table_path
 
 DEFAULT_SNAPSHOT = "people_v1"
+CYCLE = ("people_v1", "people_v2", "people_v3")
 DEFAULT_INSTANT = dt.datetime(2025, 11, 3, 12, 0, tzinfo=dt.timezone.utc)
 _DIM_COLUMNS = DIM_PEOPLE.fieldNames()
 
@@ -60,51 +62,6 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 # --------------------------------------------------------------------------- loads
 
-def split_dimension(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> tuple[DataFrame, DataFrame]:
-    """``(settled, current)``: rows that no load will change again, and the current rows."""
-    is_current = F.col(spec.current) == F.lit(True)
-    settled = dim.where(~F.coalesce(is_current, F.lit(False))).select(*spec.columns)
-    return settled, dim.where(is_current).select(*spec.columns)
-
-
-def load_current(spark: SparkSession, current: DataFrame, snapshot: DataFrame, as_of: dt.datetime, top: int,
-                 store_root: str, label: str, spec: DimensionSpec = PEOPLE,
-                 counts: dict[str, int] | None = None) -> tuple[DataFrame, int]:
-    """One Type-2 load over the current rows, written under ``store_root``.
-
-    The versions it closes are appended to ``store_root/history`` as batch
-    ``label`` (once, so a rerun after a crash does not append them twice),
-    then the current rows after the load are written as
-    ``store_root/current/state=<label>.<largest key>.<attempt>`` (a crashed
-    attempt is left uncommitted and ignored). Returns those rows read back and the
-    new largest key.
-    """
-    closed, after, n = dims.scd2_current(current, snapshot, as_of, top, spec, counts=counts)
-    store.append_batch(closed.select(*spec.columns), f"{store_root}/history", label)
-    path = f"{store_root}/current/state={label}.{top + n:020d}.{uuid.uuid4().hex[:12]}"
-    after.select(*spec.columns).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(DIM_PEOPLE).parquet(path), top + n
-
-
-def assemble(spark: SparkSession, settled: DataFrame, store_root: str, current: DataFrame) -> DataFrame:
-    """The whole dimension: settled rows, every closed version appended since, and the current rows."""
-    return settled.unionByName(store.read_batches(spark, f"{store_root}/history", DIM_PEOPLE)).unionByName(current)
-
-
-def load_snapshot(spark: SparkSession, dim: DataFrame, snapshot: DataFrame, name: str, as_of: dt.datetime,
-                  store_root: str, spec: DimensionSpec = PEOPLE) -> DataFrame:
-    """Load one snapshot into a Type-2 dimension, writing under ``store_root``; the whole new dimension.
-
-    The snapshot's key is validated before anything is written; a rejected
-    snapshot raises :class:`SnapshotRejected`. Loading the same snapshot again
-    onto the result changes nothing.
-    """
-    dims.validate_snapshot(snapshot, name, spec)
-    settled, current = split_dimension(dim, spec)
-    after, _ = load_current(spark, current, snapshot, as_of, dims.max_key(dim, spec), store_root, "000001", spec)
-    return assemble(spark, settled, store_root, after)
-
-
 def stage_snapshots(spark: SparkSession, snapshots: DataFrame, path: str, spec: DimensionSpec = PEOPLE) -> DataFrame:
     """Write the delivered snapshots once, partitioned by name, and read them back.
 
@@ -121,14 +78,9 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
     """Load every snapshot in ``snapshots``, oldest first, and return the final dimension.
 
     Snapshots with a null or conflicting key are skipped and reported in
-    ``store_root/rejected``. Expired versions never change, so the dimension
-    is kept as history plus current rows: each load appends the versions it
-    closes to ``store_root/history`` and writes the current rows after it as
-    ``store_root/current/state=NNNNNN``, which the next load reads back. A
-    load therefore reads and writes the current rows only; the rows of
-    ``dim`` that are not current are never rewritten. When ``log`` is given it
-    receives one entry per snapshot: name, load time, rejected, and the number
-    of inserted, updated and removed members.
+    ``store_root/rejected``. When ``log`` is given it receives one entry per
+    snapshot: name, load time, rejected, and the number of inserted, updated
+    and removed members.
     """
     snapshots = stage_snapshots(spark, snapshots, f"{store_root}/snapshots", spec)
     violations = dims.key_violations(snapshots, spec, group=["snapshot_name"])
@@ -137,20 +89,14 @@ def replay_snapshots(spark: SparkSession, dim: DataFrame, snapshots: DataFrame,
         r["snapshot_name"]
         for r in spark.read.parquet(f"{store_root}/rejected").select("snapshot_name").distinct().collect()
     }
-    settled, current = split_dimension(dim, spec)
-    top, number = dims.max_key(dim, spec), 0
+    stored = DimensionStore(spark, store_root, dim, spec)
     for name, as_of in snapshot_schedule(snapshots):
-        if name in rejected:
-            if log is not None:
-                log.append((name, as_of, True, 0, 0, 0))
-            continue
-        number += 1
         counts: dict[str, int] = {}
-        current, top = load_current(spark, current, snapshot_rows(snapshots, name, spec), as_of, top, store_root,
-                                    f"{number:06d}", spec, counts=counts)
+        if name not in rejected:
+            stored.load(name, as_of, snapshot_rows(snapshots, name, spec), counts=counts, checked=True)
         if log is not None:
-            log.append((name, as_of, False, counts.get("insert", 0), counts.get("update", 0), counts.get("delete", 0)))
-    return assemble(spark, settled, store_root, current)
+            log.append((name, as_of, name in rejected, *(counts.get(kind, 0) for kind in ("insert", "update", "delete"))))
+    return stored.current()
 
 
 def final_dimension(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -170,11 +116,25 @@ def dim_load_snapshot(spark: SparkSession, root: str, name: str = DEFAULT_SNAPSH
     store.ensure_table(spark, dim_path, DIM_PEOPLE)
     dim = spark.read.schema(DIM_PEOPLE).parquet(dim_path)
     snapshots = read_table(spark, root, "people_snapshots")
-    out = work_dir(spark, "dim_load_snapshot")
-    try:
-        return load_snapshot(spark, dim, snapshot_rows(snapshots, name), name, snapshot_as_of(snapshots, name), out)
-    except SnapshotRejected:
-        return dim
+    stored = DimensionStore(spark, work_dir(spark, "dim_load_snapshot"), dim)
+    with suppress(SnapshotRejected):  # the store keeps the report
+        stored.load(name, snapshot_as_of(snapshots, name), snapshot_rows(snapshots, name))
+    return stored.current()
+
+
+def dim_load_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Load three snapshots and then the first one again into one stored dimension; its final rows.
+
+    Each run builds on what the last one stored. The first snapshot comes back
+    two days after the third. A rejected snapshot changes nothing.
+    """
+    dim, snapshots = _inputs(spark, root)
+    stored = DimensionStore(spark, work_dir(spark, "dim_load_cycle"), dim)
+    times = {name: snapshot_as_of(snapshots, name) for name in CYCLE}
+    for name, as_of in [*times.items(), (CYCLE[0], times[CYCLE[-1]] + dt.timedelta(hours=48))]:
+        with suppress(SnapshotRejected):
+            stored.load(name, as_of, snapshot_rows(snapshots, name))
+    return stored.current()
 
 
 def dim_load_all_snapshots(spark: SparkSession, root: str) -> DataFrame:

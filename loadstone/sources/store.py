@@ -58,10 +58,6 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     return True
 
 
-def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def _attempt() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -96,9 +92,10 @@ def append_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[st
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType, where=None,
-                 partitions: T.StructType | None = None) -> DataFrame:
+                 partitions: T.StructType | None = None, only: set[str] | None = None) -> DataFrame:
     """Read every committed batch of an append-only table, one committed attempt per batch.
 
+    ``only`` limits it to batches of these ids.
     ``partitions`` declares the batches' partition columns; ``where`` is
     applied before the columns are narrowed to ``schema``, so it may use them
     and prune folders.
@@ -106,7 +103,7 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType, where=No
     root = table.rstrip("/")
     paths = []
     for name in subfolders(spark, root):
-        if name.startswith("batch="):
+        if name.startswith("batch=") and (only is None or name.removeprefix("batch=") in only):
             attempts = committed_attempts(spark, f"{root}/{name}")
             if attempts:
                 paths.append(attempts[0])
@@ -117,27 +114,3 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType, where=No
     if where is not None:
         df = df.where(where)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def next_state_path(spark: SparkSession, root: str) -> tuple[int, str]:
-    """Number and folder of the next state of a table kept as ``root/state=NNNNNN-<attempt>``."""
-    n = latest_state_number(spark, root) + 1
-    return n, f"{root.rstrip('/')}/state={n:06d}-{_attempt()}"
-
-
-def _committed_states(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    out = []
-    for name in subfolders(spark, root):
-        if name.startswith("state=") and committed(spark, f"{root.rstrip('/')}/{name}"):
-            out.append((int(name.removeprefix("state=").split("-", 1)[0]), name))
-    return sorted(out)
-
-
-def latest_state_number(spark: SparkSession, root: str) -> int:
-    states = _committed_states(spark, root)
-    return states[-1][0] if states else 0
-
-
-def latest_state_path(spark: SparkSession, root: str) -> str | None:
-    states = _committed_states(spark, root)
-    return f"{root.rstrip('/')}/{states[-1][1]}" if states else None

@@ -4,26 +4,25 @@ The stream carries one small arrival notice per delivered snapshot
 (``snapshot_name``, ``as_of``, ``path``), written once the snapshot's data is
 complete at ``path``; the data itself is read in full when its notice is
 processed, so a snapshot is never loaded half-arrived. Each micro-batch loads
-its snapshots in ``as_of`` order (ties by name); each load appends the
-versions it closes to the history and writes the current rows after it as
-``current/state=NNNNNN-<snapshot>``. Progress lives in the stream's
-checkpoint; in addition a snapshot that already has a state (or was rejected)
-is skipped, so a replayed micro-batch or a restart never loads one twice.
+its snapshots in ``as_of`` order (ties by name) into a
+:class:`~loadstone.plans.dimension_store.DimensionStore`. Progress lives in
+the stream's checkpoint; in addition a snapshot that was already loaded or
+rejected is skipped, so a replayed micro-batch or a restart never loads one
+twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loadstone.operators import dimensions as dims
-from loadstone.operators.dimensions import PEOPLE, DimensionSpec
-from loadstone.plans.people import assemble, load_current, split_dimension
-from loadstone.sources import store
+from loadstone.operators.dimensions import PEOPLE, DimensionSpec, SnapshotRejected
+from loadstone.plans.dimension_store import DimensionStore
 from loadstone.sources.tables import DIM_PEOPLE
 
 ARRIVALS = T.StructType([
@@ -38,72 +37,10 @@ SNAPSHOT_ROWS = T.StructType([
 ])
 
 
-class DimensionStore:
-    """The dimension under ``root``: the rows of ``initial`` (a table path) that
-    are not current, closed versions appended under ``root/history``, and the
-    newest current state ``root/current/state=NNNNNN-<snapshot>.<largest key>.<attempt>``."""
-
-    def __init__(self, spark: SparkSession, root: str, initial: str, spec: DimensionSpec = PEOPLE):
-        self.spark, self.root, self.initial, self.spec = spark, root.rstrip("/"), initial, spec
-
-    def _states(self) -> list[tuple[int, str, str, int]]:
-        """Committed current states as (number, snapshot, folder name, largest key after the load)."""
-        out = []
-        base = f"{self.root}/current"
-        for name in store.subfolders(self.spark, base):
-            if name.startswith("state=") and store.committed(self.spark, f"{base}/{name}"):
-                label, top, _attempt = name.removeprefix("state=").rsplit(".", 2)
-                number, snapshot = label.split("-", 1)
-                out.append((int(number), snapshot, name, int(top)))
-        return sorted(out)
-
-    def handled(self) -> set[str]:
-        """Snapshots already loaded or rejected."""
-        loaded = {s for _, s, _, _ in self._states()}
-        rejected = {
-            n.removeprefix("rejected=") for n in store.subfolders(self.spark, self.root) if n.startswith("rejected=")
-        }
-        return loaded | rejected
-
-    def _initial(self) -> DataFrame:
-        return self.spark.read.schema(DIM_PEOPLE).parquet(self.initial)
-
-    def _current(self) -> DataFrame:
-        states = self._states()
-        if not states:
-            return split_dimension(self._initial(), self.spec)[1]
-        return self.spark.read.schema(DIM_PEOPLE).parquet(f"{self.root}/current/{states[-1][2]}")
-
-    def _top(self) -> int:
-        """The largest key so far: recorded with the newest state, else that of the initial table."""
-        states = self._states()
-        return states[-1][3] if states else dims.max_key(self._initial(), self.spec)
-
-    def current(self) -> DataFrame:
-        """The whole dimension as it stands."""
-        return assemble(self.spark, split_dimension(self._initial(), self.spec)[0], self.root, self._current())
-
-    def load(self, snapshot_name: str, as_of: dt.datetime, rows: DataFrame) -> None:
-        """Load one complete snapshot onto the latest state, unless already handled."""
-        if snapshot_name in self.handled():
-            return
-        if not dims.snapshot_is_clean(rows, self.spec):
-            bad = dims.key_violations(rows, self.spec)
-            bad.write.mode("errorifexists").parquet(f"{self.root}/rejected={snapshot_name}")
-            return
-        states = self._states()
-        label = f"{(states[-1][0] if states else 0) + 1:06d}-{snapshot_name}"
-        load_current(self.spark, self._current(), rows, as_of, self._top(), self.root, label, self.spec)
-
-
-def _utc(value: dt.datetime) -> dt.datetime:
-    return value.astimezone(dt.timezone.utc) if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
-
-
 def start_dimension_stream(spark: SparkSession, arrivals_dir: str, dim_root: str, initial_dim: str,
                            checkpoint: str, spec: DimensionSpec = PEOPLE) -> StreamingQuery:
     """Start loading every snapshot announced in ``arrivals_dir`` (all that are available now)."""
-    dims_store = DimensionStore(spark, dim_root, initial_dim, spec)
+    stored = DimensionStore(spark, dim_root, spark.read.schema(DIM_PEOPLE).parquet(initial_dim), spec)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # Arrival notices: one small row per delivered snapshot in this micro-batch.
@@ -111,7 +48,9 @@ def start_dimension_stream(spark: SparkSession, arrivals_dir: str, dim_root: str
         for notice in sorted(notices, key=lambda r: (r["us"], r["snapshot_name"])):
             as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=notice["us"])
             rows = spark.read.schema(SNAPSHOT_ROWS).parquet(notice["path"]).select(*spec.business)
-            dims_store.load(notice["snapshot_name"], as_of, rows)
+            if notice["snapshot_name"] not in stored.handled():
+                with suppress(SnapshotRejected):  # the store keeps the report
+                    stored.load(notice["snapshot_name"], as_of, rows)
 
     arrivals = spark.readStream.schema(ARRIVALS).json(arrivals_dir)
     return (
@@ -123,4 +62,4 @@ def start_dimension_stream(spark: SparkSession, arrivals_dir: str, dim_root: str
 
 
 def dimension_state(spark: SparkSession, dim_root: str, initial_dim: str) -> DataFrame:
-    return DimensionStore(spark, dim_root, initial_dim).current()
+    return DimensionStore(spark, dim_root, spark.read.schema(DIM_PEOPLE).parquet(initial_dim)).current()

@@ -15,6 +15,7 @@ from loadstone.operators import intervals as iv
 from loadstone.operators import payloads as pl
 from loadstone.plans import flights as FL
 from loadstone.plans import queue as Q
+from loadstone.plans.dimension_store import DimensionStore
 from loadstone.sources import store
 from loadstone.sources.daily import DailyVersions
 from loadstone.sources.tables import DIM_PEOPLE, PASSENGER_QUEUE, TAPS
@@ -33,10 +34,9 @@ def _snap(spark, rows):
 
 
 def _load(spark, dim, rows, at):
-    snap = _snap(spark, rows)
-    D.validate_snapshot(snap, "case")
-    out = D.scd2(dim, snap, at).select(*COLS)
-    return spark.createDataFrame(out.collect(), DIM_PEOPLE)
+    stored = DimensionStore(spark, tempfile.mkdtemp(), dim)
+    stored.load("case", at, _snap(spark, rows))
+    return stored.current()
 
 
 # Invented people: Ana, Bo, Cy and Di moving between streets.
@@ -46,11 +46,16 @@ S3 = [(1, "Ana", "Oak"), (2, "Bo", "Elm"), (3, "Cy", "Fir"), (4, "Di", "Ash")]
 
 
 @pytest.fixture(scope="module")
-def history(spark):
-    dim = spark.createDataFrame([], DIM_PEOPLE)
+def people_store(spark, tmp_path_factory):
+    stored = DimensionStore(spark, str(tmp_path_factory.mktemp("people")), spark.createDataFrame([], DIM_PEOPLE))
     for rows, at in ((S1, T1), (S2, T2), (S3, T3), (S1, T4)):
-        dim = _load(spark, dim, rows, at)
-    return dim
+        stored.load("case", at, _snap(spark, rows))
+    return stored
+
+
+@pytest.fixture(scope="module")
+def history(people_store):
+    return people_store.current()
 
 
 def test_four_load_history(history):
@@ -87,9 +92,30 @@ def test_empty_snapshot_expires_every_member(spark, history):
 
 
 @pytest.mark.parametrize("rows", [[(None, "X", "Y")], [(5, "Ed", "Oak"), (5, "Ed", "Elm")]])
-def test_bad_keys_reject_the_snapshot(spark, rows):
+def test_bad_keys_reject_the_snapshot(spark, history, rows, tmp_path):
+    stored = DimensionStore(spark, str(tmp_path), history)
     with pytest.raises(D.SnapshotRejected):
-        D.validate_snapshot(_snap(spark, rows), "bad")
+        stored.load("bad", T5, _snap(spark, rows))
+    assert sorted(map(tuple, stored.current().collect())) == sorted(map(tuple, history.collect()))
+
+
+def test_every_bad_key_is_reported(spark, history, tmp_path):
+    rows = spark.range(1500).selectExpr("id AS pid", "explode(array('a', 'b')) AS name", "'x' AS address")
+    with pytest.raises(D.SnapshotRejected) as error:
+        DimensionStore(spark, str(tmp_path), history).load("bad", T5, rows)
+    assert error.value.keys == 1500 == spark.read.parquet(error.value.report).select("pid").distinct().count()
+
+
+def test_a_stop_between_the_two_writes_leaves_no_trace(spark, people_store, tmp_path):
+    stored = DimensionStore(spark, str(tmp_path), people_store.current())
+    before = sorted(map(tuple, stored.current().collect()))
+    closed = stored.current().where("currently_active").selectExpr(
+        "people_key", "pid", "name", "address", "effective_dt", "current_timestamp() AS expired_dt", "false AS currently_active")
+    store.append_batch(closed, f"{stored.root}/history", "stopped")
+    assert sorted(map(tuple, stored.current().collect())) == before
+    stored.load("next", T5, _snap(spark, S2))
+    rows = stored.current().collect()
+    assert len(rows) == len({r["people_key"] for r in rows}) == len(before) + 2
 
 
 def test_several_current_rows_count_as_a_change(spark):
@@ -329,3 +355,26 @@ def test_history_repair_on_a_hot_member(spark):
     assert got[5001][0] == dt.datetime(2024, 1, 3)
     assert got[5003] == (dt.datetime(2024, 1, 6), False, True)
     assert got[5004] == (None, None, False)
+
+
+@pytest.mark.parametrize("body, status, parsed, length", [
+    # Invented bodies around the edge of what counts as a complete object with an array of states.
+    ('{"time": 1, "states": "[]"}', "malformed", True, None),
+    ('{"time": 1, "states": "[[1]]"}', "malformed", True, None),
+    ('{"time": 1, "states": []} x', "malformed", False, None),
+    ('{"time": 1, "states": []}, {}', "malformed", False, None),
+    ("{'time': 1, 'states': []}", "malformed", False, None),
+    ('{"time": 1, "states": []', "malformed", False, None),
+    ('{"time": 1}', "malformed", True, None),
+    ('{"time": 1, "states": {}}', "malformed", True, None),
+    ('[]', "malformed", False, None),
+    ('', "malformed", False, None),
+    (' {"time": 1, "states": []} ', "empty", True, 0),
+    ('{"time": 1, "states": null}', "empty", True, None),
+    ('{"time": 1, "states": [[%s]]}' % ",".join(["null"] * 17), "ok", True, 1),
+])
+def test_routing_takes_only_complete_objects(spark, body, status, parsed, length):
+    landed = spark.createDataFrame([(1, 200, body)], "fetch_id long, http_status int, body string")
+    routed = pl.route(landed)
+    assert [r["status"] for r in routed.collect()] == [status]
+    assert [(r["parsed"], r["n_records"]) for r in pl.envelope_view(routed).collect()] == [(parsed, length)]

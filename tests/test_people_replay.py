@@ -96,3 +96,13 @@ def test_load_report(spark, data_dir, root_name):
                          len(closed - new_pids)))
         dim = nxt
     assert sorted(tuple(r) for r in P.dim_load_report(spark, root).collect()) == expected
+
+
+def test_loads_one_by_one_build_on_each_other(spark, sf0001):
+    rows = P.dim_load_cycle(spark, sf0001).collect()
+    keys = [r["people_key"] for r in rows]
+    assert len(keys) == len(set(keys))
+    # The first snapshot came last, so its members and values are the current ones.
+    snapshot = P.snapshot_rows(P.read_table(spark, sf0001, "people_snapshots"), "people_v1").distinct()
+    current = [(r["pid"], r["name"], r["address"]) for r in rows if r["currently_active"]]
+    assert Counter(current) == Counter(map(tuple, snapshot.collect()))

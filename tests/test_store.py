@@ -26,16 +26,6 @@ def test_batch_lands_once_and_crashed_attempts_are_ignored(spark, tmp_path):
     assert sorted(r["id"] for r in got.collect()) == [1, 1, 2]
 
 
-def test_states_count_only_when_committed(spark, tmp_path):
-    root = str(tmp_path / "q")
-    assert store.latest_state_path(spark, root) is None
-    _, path = store.next_state_path(spark, root)
-    spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(path)
-    assert store.latest_state_path(spark, root) == path
-    n, nxt = store.next_state_path(spark, root)
-    assert n == 2 and nxt != path
-
-
 def test_day_versions_override_only_their_days(spark, tmp_path):
     t = dt.datetime
     # Invented queue rows on two days, plus one without a time.
