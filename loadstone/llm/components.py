@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadstone.llm.key_filter import partitions
 from loadstone.session import work_dir
 
 
@@ -51,8 +52,10 @@ def components(edges: DataFrame) -> DataFrame:
     the rounds end when nothing changes.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    parts = partitions(edges.sparkSession)
     while True:
-        stars = edges.repartition("a").mapInArrow(_local_stars, "a long, b long, new boolean")
+        # A fixed number of partitions: both sides of the join must see the same stars.
+        stars = edges.repartition(parts, "a").mapInArrow(_local_stars, "a long, b long, new boolean")
         above = stars.select(F.col("a").alias("b"), F.col("b").alias("top"))
         moved = stars.join(above, "b", "left")
         seen = Observation()

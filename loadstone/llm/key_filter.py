@@ -8,12 +8,16 @@ nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.llm.textblock import mix
+
 BITS = 27  # 16 MB
 ROWS = "part int, keys binary"
 
@@ -61,6 +65,17 @@ def build(rows: DataFrame, least: int) -> np.ndarray:
     return np.frombuffer(bytes(bits), np.uint8)
 
 
+def of_column(df: DataFrame, column: str) -> np.ndarray:
+    """The map of all values of a whole-number column."""
+    parts = partitions(df.sparkSession)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield packed(mix(np.unique(batch.column(0).to_numpy()).view(np.uint64)), parts)
+
+    return build(df.select(column).mapInArrow(send, ROWS), 1)
+
+
 def contains(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys the map holds."""
     place = _place(keys)

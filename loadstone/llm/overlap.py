@@ -32,7 +32,7 @@ FREQUENT = 500  # a shingle in more than one of so many documents comes last
 COUNTED = 1 << 18  # shingles that a task counts together
 FIRST = 3  # shingles that the first trees are built over
 
-SETS = "doc long, size long, node long, tokens array<long>, signature binary, shingles binary"
+SETS = "doc long, size long, node long, tokens array<long>, signature binary"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -108,10 +108,30 @@ def signature(shingles: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def identities(sets: list[np.ndarray]) -> np.ndarray:
+    """One 64-bit number for each set, the same for equal sets."""
+    return mix(np.array([mix(s, 4).sum() + np.uint64(len(s)) for s in sets], np.uint64), 5).view(np.int64)
+
+
+def whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of the sets that ``nodes`` lists, read from the texts again."""
+    asked = docs.sparkSession.sparkContext.broadcast(key_filter.of_column(nodes, "node"))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _texts(batches):
+            node = identities(sets)
+            at = np.flatnonzero(key_filter.contains(asked.value, mix(node.view(np.uint64))))
+            at = at[np.unique(node[at], return_index=True)[1]]
+            arrays = [pa.array(node[at]), pa.array([sets[i].tobytes() for i in at], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["node", "shingles"])
+
+    return docs.select("text").mapInArrow(spell, "node long, shingles binary").dropDuplicates(["node"])
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
     """``SETS`` for each document: its set's size and 64-bit identity, and what joining needs.
 
-    The last three columns are null where no leading shingle is shared.
+    The last two columns are null where no leading shingle is shared.
     """
     frequent = frequent_shingles(docs)
     shared = shared_shingles(docs, frequent)
@@ -122,15 +142,14 @@ def document_sets(docs: DataFrame) -> DataFrame:
             tokens = [leading(s, maps.value[0]) for s in sets]
             tokens = [t[key_filter.contains(maps.value[1], mix(t))].view(np.int64) for t in tokens]
             joined = [len(t) > 0 for t in tokens]
-            node = np.array([mix(np.array([mix(s, 4).sum() + np.uint64(len(s))]), 5)[0] for s in sets], np.uint64)
+            node = identities(sets)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc"),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(node.view(np.int64)),
+                    pa.array(node),
                     pa.array([t if j else None for t, j in zip(tokens, joined)], pa.list_(pa.int64())),
                     pa.array([signature(s) if j else None for s, j in zip(sets, joined)], pa.binary()),
-                    pa.array([s.tobytes() if j else None for s, j in zip(sets, joined)], pa.binary()),
                 ],
                 names=[c.split()[0] for c in SETS.split(", ")],
             )
@@ -273,7 +292,8 @@ def with_components(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     nodes = stored(sets.where("tokens is not null").drop("doc").dropDuplicates(["node"]), "overlap-nodes")
     groups = candidate_groups(nodes)
     roots = groups.select(F.col("root").alias("node")).distinct().withColumn("root", F.col("node"))
-    members = groups.unionByName(roots).join(nodes.drop("tokens"), "node")
+    members = stored(groups.unionByName(roots).join(nodes.drop("tokens"), "node"), "overlap-members")
+    members = members.join(whole_sets(known, members), "node")
     checked = tiled(members.withColumnRenamed("root", "group"), "group", "node", BLOCK).withColumn("root", F.col("node"))
     linked = components(stored(tree_links(checked, True), "overlap-links"))
     placed = sets.where("size > 0").select("doc", "node").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))

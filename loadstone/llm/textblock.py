@@ -118,6 +118,7 @@ def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     """Hash of each sequence of word hashes; sequences follow one another and none is empty."""
     if not len(starts):
         return words[:0]
+    words = words[: ends[-1]]
     up, down, _, _ = _workspace(max(BLOCK_BYTES * 2, 1 << len(words).bit_length()))
     sums = np.add.reduceat(words * up[: len(words)], np.stack([starts, ends], axis=1).ravel()[:-1])[::2]
     return mix(sums * down[starts] + (ends - starts).astype(np.uint64))
