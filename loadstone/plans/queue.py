@@ -3,16 +3,17 @@ taps fact table, one 15-minute interval at a time, and report on the moves.
 
 A move is all or nothing: if one candidate row references a passenger or a
 station that does not exist, the run moves nothing and reports its orphans.
-The two writes of a move (taps, then the drained queue) share no transaction,
-so the taps land in a batch named after the queue state and the bounds: a
-rerun after a failure between the writes finds the batch committed, writes no
-taps, and completes the drain. Rows are never deduplicated by value: the queue
-and the taps table are bags.
+The two writes of a move share no transaction. The first claims the run's rows
+from the queue, the second appends exactly the claimed rows to taps, in a batch
+named after the claim. A rerun after a stop between them appends what is
+missing, and rows queued in the meantime wait or move like any others. Rows
+are never deduplicated by value: the queue and the taps table are bags.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from loadstone.operators.constraints import orphan_rows
 from loadstone.operators.relational import conform
 from loadstone.session import work_dir
 from loadstone.sources import store
-from loadstone.sources.daily import DailyVersions, days_between
+from loadstone.sources.claims import ClaimedQueue, stamp
 from loadstone.sources.tables import PASSENGER_QUEUE, TAPS, read_table
 
 ZONE = "America/Los_Angeles"
@@ -45,10 +46,6 @@ def registries(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, str
     ]
 
 
-def _stamp(value: dt.datetime) -> str:
-    return value.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-
-
 @dataclass
 class MoveOutcome:
     """What one interval move did: whether it failed, whether it wrote taps, and its orphan report."""
@@ -67,40 +64,37 @@ def candidate_orphans(candidates: DataFrame, parents: list[tuple[str, DataFrame,
     return orphan_rows(candidates, [(c, p, pc, c.removesuffix("_id")) for c, p, pc in parents])
 
 
-def write_moved_taps(queue: DailyVersions, start: dt.datetime, end: dt.datetime, taps: str) -> bool:
-    """First write of a move: append the interval's rows to taps, once per queue state and bounds."""
-    days = days_between(start, end)
-    store.ensure_table(queue.spark, taps, TAPS)
-    batch = f"{queue.tag(days)}_{_stamp(start)}_{_stamp(end)}"
-    rows = move_candidates(queue.rows_of_days(days), start, end)
-    return store.append_batch(conform(rows.select("passenger_id", "station_id", "tap_dt"), TAPS), taps, batch)
+def append_claimed(queue: ClaimedQueue, claims: list[str], taps: str) -> bool:
+    """Second write of a move: append claimed rows to taps, each claim once; True if any was missing."""
+    written = False
+    for claim in claims:
+        rows = queue.claimed([claim]).select("passenger_id", "station_id", "tap_dt")
+        written |= store.append_batch(conform(rows, TAPS), taps, claim)
+    return written
 
 
-def move_interval(queue: DailyVersions, parents: list[tuple[str, DataFrame, str]], start: dt.datetime | None,
+def move_interval(queue: ClaimedQueue, parents: list[tuple[str, DataFrame, str]], start: dt.datetime | None,
                   end: dt.datetime | None, taps: str, reports: str) -> MoveOutcome:
-    """One scheduled run: move the rows with ``start <= tap_dt <= end`` from the queue to taps.
-
-    Only the days the interval touches are read and rewritten. Foreign keys
-    are checked before any write: on an orphan the run fails, writes its
-    orphans to ``reports`` and moves nothing. Otherwise the rows are appended
-    to ``taps`` under a batch named after the state of those days and the
-    bounds (skipped if it already committed), and then those days get a new
-    version without the moved rows. A missing bound moves nothing.
+    """One scheduled run: move the waiting rows with ``start <= tap_dt <= end`` from the queue to taps.
+
+    Claims of the range that an earlier run left without taps are completed
+    first. Foreign keys are checked before anything is claimed: on an orphan
+    the run fails, writes its orphans to ``reports`` and moves nothing. A
+    missing bound moves nothing.
     """
     spark = queue.spark
     store.ensure_table(spark, taps, TAPS)
     if start is None or end is None:
         return MoveOutcome(False, False, None)
-    days = days_between(start, end)
-    day_rows = queue.rows_of_days(days)
-    orphans = candidate_orphans(move_candidates(day_rows, start, end), parents)
+    written = append_claimed(queue, queue.claims(start, end), taps)
+    rows = queue.waiting(start, end)
+    orphans = candidate_orphans(rows, parents)
     if orphans.take(1):
-        path = f"{reports}/orphans_{queue.tag(days)}_{_stamp(start)}_{_stamp(end)}"
-        if not store.committed(spark, path):
-            orphans.write.parquet(path)
-        return MoveOutcome(True, False, path)
-    written = write_moved_taps(queue, start, end, taps)
-    queue.rewrite_days(iv.without_interval(day_rows, "tap_dt", start, end), days)
+        path = f"{reports}/orphans_{stamp(start)}_{stamp(end)}_{uuid.uuid4().hex[:12]}"
+        orphans.write.parquet(path)
+        return MoveOutcome(True, written, path)
+    if rows.take(1):
+        written |= append_claimed(queue, [queue.claim(rows, start, end)], taps)
     return MoveOutcome(False, written, None)
 
 
@@ -109,8 +103,8 @@ def _move_dirs(spark: SparkSession, job: str) -> tuple[str, str, str]:
     return f"{base}/taps", f"{base}/queue", f"{base}/reports"
 
 
-def _queue_store(spark: SparkSession, root: str, queue_root: str) -> DailyVersions:
-    return DailyVersions(spark, queue_root, PASSENGER_QUEUE, "tap_dt", base=read_table(spark, root, "passenger_queue"))
+def _queue_store(spark: SparkSession, root: str, queue_root: str) -> ClaimedQueue:
+    return ClaimedQueue(spark, queue_root, PASSENGER_QUEUE, "tap_dt", lambda: read_table(spark, root, "passenger_queue"))
 
 
 # --------------------------------------------------------------------------- queries
@@ -127,19 +121,18 @@ def queue_move_interval(spark: SparkSession, root: str, start: dt.datetime = RUN
 
 def queue_move_restart(spark: SparkSession, root: str, start: dt.datetime = RUN_START,
                        end: dt.datetime = RUN_END) -> DataFrame:
-    """Rerun a move that stopped after writing taps and before draining the queue.
+    """Rerun a move that stopped between its two writes.
 
-    The first attempt writes the taps batch and stops. The rerun starts from
-    the same queue state, finds the batch committed, writes no taps, and
-    drains the queue. The result is checked: the taps hold each candidate
-    once and the queue keeps every other row.
+    The first attempt claims its rows and stops. The rerun appends them to
+    taps. The result is checked: the taps hold each candidate once and the
+    queue keeps every other row.
     """
     taps, queue_root, reports = _move_dirs(spark, "queue_move_restart")
     queue = _queue_store(spark, root, queue_root)
     parents = registries(spark, root)
     original = read_table(spark, root, "passenger_queue")
     if not candidate_orphans(move_candidates(original, start, end), parents).take(1):
-        write_moved_taps(queue, start, end, taps)
+        queue.claim(queue.waiting(start, end), start, end)
     outcome = move_interval(queue, parents, start, end, taps, reports)
     moved = iv.in_interval(F.col("tap_dt"), start, end) & F.lit(not outcome.failed)
     rows = original.select(*QUEUE_COLUMNS, moved.alias("moved"))

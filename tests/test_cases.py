@@ -17,7 +17,7 @@ from loadstone.plans import flights as FL
 from loadstone.plans import queue as Q
 from loadstone.plans.dimension_store import DimensionStore
 from loadstone.sources import store
-from loadstone.sources.daily import DailyVersions
+from loadstone.sources.claims import ClaimedQueue
 from loadstone.sources.tables import DIM_PEOPLE, PASSENGER_QUEUE, TAPS
 
 UTC = dt.timezone.utc
@@ -244,17 +244,25 @@ def test_queue_move_rerun_adds_nothing(spark, tmp_path):
     parents = [("passenger_id", spark.createDataFrame([(i,) for i in range(1, 8)], "pid long"), "pid"),
                ("station_id", spark.createDataFrame([(1,)], "station_id long"), "station_id")]
     taps, qroot, reports = (str(tmp_path / n) for n in ("taps", "queue", "reports"))
-    daily = DailyVersions(spark, qroot, PASSENGER_QUEUE, "tap_dt", base=queue)
-    Q.write_moved_taps(daily, _at(0), _at(15), taps)
-    Q.move_interval(daily, parents, _at(0), _at(15), taps, reports)
+    files = str(tmp_path / "rows")
+    queue.write.parquet(files)
+    waiting_queue = ClaimedQueue(spark, qroot, PASSENGER_QUEUE, "tap_dt", lambda: spark.read.parquet(files))
+    waiting_queue.claim(waiting_queue.waiting(_at(0), _at(15)), _at(0), _at(15))  # a first run stops here
+    Q.move_interval(waiting_queue, parents, _at(0), _at(15), taps, reports)
     # 00:00, two at 00:07, the 00:15 edge row and the late 00:05 row (a single move ignores queued_at).
     assert store.read_batches(spark, taps, TAPS).count() == 5
-    assert daily.current().count() == len(QUEUE) - 5
-    Q.move_interval(daily, parents, _at(0), _at(15), taps, reports)
+    assert waiting_queue.current().count() == len(QUEUE) - 5
+    Q.move_interval(waiting_queue, parents, _at(0), _at(15), taps, reports)
     assert store.read_batches(spark, taps, TAPS).count() == 5
-    Q.move_interval(daily, parents, _at(15), _at(30), taps, reports)
+    Q.move_interval(waiting_queue, parents, _at(15), _at(30), taps, reports)
     assert store.read_batches(spark, taps, TAPS).count() == 6
-    assert sorted(r["passenger_id"] for r in daily.current().collect()) == [5, 7]
+    assert sorted(r["passenger_id"] for r in waiting_queue.current().collect()) == [5, 7]
+    # Rows that arrive after the runs, one of them equal to a moved row, move with the next run of their interval.
+    late = queue.where("passenger_id = 1").limit(1)
+    late.write.mode("append").parquet(files)
+    assert waiting_queue.current().count() == 3
+    Q.move_interval(waiting_queue, parents, _at(0), _at(15), taps, reports)
+    assert store.read_batches(spark, taps, TAPS).count() == 7 and waiting_queue.current().count() == 2
 
 
 def test_fact_lookup_with_overlapping_versions(spark):

@@ -1,11 +1,8 @@
-"""Folder conventions: batches land once, crashed attempts are ignored, day versions override only their days."""
+"""Folder conventions: batches land once, crashed attempts are ignored."""
 
-import datetime as dt
 import os
 
 from loadstone.sources import store
-from loadstone.sources.daily import DailyVersions, days_between
-from loadstone.sources.tables import PASSENGER_QUEUE
 
 SCHEMA = "id long, label string"
 
@@ -24,22 +21,3 @@ def test_batch_lands_once_and_crashed_attempts_are_ignored(spark, tmp_path):
     assert store.append_batch(spark.createDataFrame([(2, "b")], SCHEMA), table, "b2")
     got = store.read_batches(spark, table, spark.createDataFrame([], SCHEMA).schema)
     assert sorted(r["id"] for r in got.collect()) == [1, 1, 2]
-
-
-def test_day_versions_override_only_their_days(spark, tmp_path):
-    t = dt.datetime
-    # Invented queue rows on two days, plus one without a time.
-    base = spark.createDataFrame(
-        [(1, 1, t(2024, 1, 1, 10), t(2023, 12, 31)), (2, 1, t(2024, 1, 2, 10), t(2023, 12, 31)),
-         (3, 1, None, t(2023, 12, 31))],
-        PASSENGER_QUEUE,
-    )
-    daily = DailyVersions(spark, str(tmp_path / "queue"), PASSENGER_QUEUE, "tap_dt", base=base)
-    assert days_between(t(2024, 1, 1, 23, tzinfo=dt.timezone.utc), t(2024, 1, 2, 1, tzinfo=dt.timezone.utc)) == [
-        "2024-01-01", "2024-01-02"]
-    assert [r["passenger_id"] for r in daily.rows_of_days(["2024-01-01"]).collect()] == [1]
-    before = daily.tag(["2024-01-01"])
-    daily.rewrite_days(daily.rows_of_days(["2024-01-01"]).where("passenger_id <> 1"), ["2024-01-01"])
-    assert daily.tag(["2024-01-01"]) != before
-    assert sorted(r["passenger_id"] for r in daily.current().collect()) == [2, 3]
-    assert daily.rows_of_days(["2024-01-01"]).count() == 0
