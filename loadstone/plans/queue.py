@@ -173,12 +173,12 @@ def catchup_backfill(spark: SparkSession, queue: DataFrame, parents: list[tuple[
         "tap_dt",
         "interval_start",
         "interval_end",
-        F.to_date(F.col("interval_start").cast("timestamp_ntz")).alias("interval_date"),
-    )
-    store.append_batch(
-        moved.sortWithinPartitions("interval_date", "interval_start"), f"{out}/taps", "catchup",
-        partition_by=["interval_date"],
+        T.utc_day(F.col("interval_start")).alias("interval_date"),
     )
+    order = ["interval_date", "interval_start", "pid"]
+    # Each date's rows lie in few tasks, so that a date's folder gets few files.
+    arranged = moved.repartitionByRange(*order).sortWithinPartitions(*order)
+    store.append_batch(arranged, f"{out}/taps", "catchup", partition_by=["interval_date"])
     tagged.where(F.col("run").isNull()).select(*QUEUE_COLUMNS).write.parquet(f"{out}/queue/state=000001")
     failed_runs = runs.where("failed").select(
         F.col("run").alias("_first"), F.col("interval_start").alias("run_start"), F.col("interval_end").alias("run_end")
@@ -198,9 +198,8 @@ def queue_catchup_backfill(spark: SparkSession, root: str, grid: IntervalGrid =
 
 def queue_backlog_by_interval(spark: SparkSession, root: str, grid: IntervalGrid = SPAN) -> DataFrame:
     """Per interval of the catch-up replay: rows moved, whether the run failed, rows that came late."""
-    out = work_dir(spark, "queue_backlog_by_interval")
-    rows, runs = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), registries(spark, root), grid, out)
-    moved = rows.where(F.col("run").isNotNull()).groupBy("run").agg(F.count(F.lit(1)).alias("n_moved"))
+    rows, runs, _ = iv.replay_runs(read_table(spark, root, "passenger_queue"), "tap_dt", "queued_at", grid, registries(spark, root))
+    moved = rows.where(F.col("_run").isNotNull()).groupBy(F.col("_run").alias("run")).agg(F.count(F.lit(1)).alias("n_moved"))
     late_flag = F.unix_micros(F.col("queued_at")) > grid.end_us_of(F.col("_first"))
     late = rows.where(F.col("_first").isNotNull() & late_flag).groupBy(F.col("_first").alias("run")).agg(
         F.count(F.lit(1)).alias("n_late")
@@ -216,10 +215,10 @@ def queue_backlog_by_interval(spark: SparkSession, root: str, grid: IntervalGrid
 
 def taps_by_station_interval(spark: SparkSession, root: str, grid: IntervalGrid = SPAN) -> DataFrame:
     """Taps moved by the on-time catch-up, per station and 15-minute run: the load on each station."""
-    out = work_dir(spark, "taps_by_station_interval")
-    rows, _ = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), registries(spark, root), grid, out)
-    return rows.where(F.col("run").isNotNull()).groupBy("station_id", "interval_start", "interval_end").agg(
-        F.count(F.lit(1)).alias("n_taps")
+    rows, _, _ = iv.replay_runs(read_table(spark, root, "passenger_queue"), "tap_dt", "queued_at", grid, registries(spark, root))
+    moved = rows.where(F.col("_run").isNotNull()).groupBy("station_id", "_run").agg(F.count(F.lit(1)).alias("n_taps"))
+    return moved.select(
+        "station_id", grid.start_of(F.col("_run")).alias("interval_start"), grid.end_of(F.col("_run")).alias("interval_end"), "n_taps"
     )
 
 
@@ -284,7 +283,7 @@ def taps_append(spark: SparkSession, root: str) -> DataFrame:
     for start, end in zip(hours, hours[1:]):
         store.ensure_table(spark, taps, TAPS)
         rows = conform(iv.select_interval(queue, "tap_dt", start, end).select("passenger_id", "station_id", "tap_dt"), TAPS)
-        store.append_batch(rows, taps, f"{_stamp(start)}_{_stamp(end)}")
+        store.append_batch(rows, taps, f"{stamp(start)}_{stamp(end)}")
     return store.read_batches(spark, taps, TAPS)
 
 

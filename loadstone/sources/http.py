@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadstone.sources import store
+from loadstone.sources.tables import FLIGHT_PAYLOADS
+
 FETCHED = T.StructType([
     T.StructField("area_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -66,3 +69,18 @@ def fetch(urls: DataFrame, timeout: float = 30.0, fail_on_error: bool = True, pa
     if partitions:
         spread = spread.repartition(partitions)
     return spread.mapInPandas(run, FETCHED)
+
+
+def land(urls: DataFrame, table: str, poll: str, **options) -> DataFrame:
+    """Fetch every URL once for ``poll`` and store the bodies; the stored payloads.
+
+    ``poll`` names the run, such as its scheduled time. A second call for the
+    same poll reads what is stored and fetches nothing. ``fetch_id`` follows
+    from the poll and the area, so it is the same in every attempt. ``options``
+    are those of :func:`fetch`.
+    """
+    spark = urls.sparkSession
+    if not store.committed_attempts(spark, f"{table.rstrip('/')}/batch={poll}"):
+        fetched = fetch(urls, **options).withColumn("fetch_id", F.xxhash64(F.lit(poll), "area_id"))
+        store.append_batch(fetched.select(FLIGHT_PAYLOADS.fieldNames()), table, poll)
+    return store.read_batches(spark, table, FLIGHT_PAYLOADS, only={poll})

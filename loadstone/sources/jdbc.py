@@ -10,6 +10,8 @@ is already recorded is not moved again.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +24,10 @@ def read_partitioned(spark: SparkSession, url: str, table: str, column: str, num
         spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b", properties=properties)
         .first()
     )
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         df = spark.read.jdbc(url, table, properties=properties)
     else:
-        df = spark.read.jdbc(url, table, column=column, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+        df = spark.read.jdbc(url, table, column=column, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
                              numPartitions=num_partitions, properties=properties)
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -35,11 +37,13 @@ def read_partitioned(spark: SparkSession, url: str, table: str, column: str, num
 def copy_once(df: DataFrame, url: str, table: str, batch_id: str, properties: dict[str, str]) -> bool:
     """Append ``df`` to ``table`` exactly once per ``batch_id``; False if the batch was already copied.
 
-    ``table`` must exist with the frame's columns; a ``<table>_batches`` table
-    with one ``batch_id`` column records finished batches.
+    ``table`` and ``<table>_batches``, which records finished batches, are
+    created if they do not exist.
     """
     spark = df.sparkSession
-    staging = f"{table}_staging_{''.join(c for c in batch_id if c.isalnum())}"
+    df.limit(0).write.jdbc(url, table, mode="append", properties=properties)
+    spark.createDataFrame([], "batch_id string").write.jdbc(url, f"{table}_batches", mode="append", properties=properties)
+    staging = f"{table}_staging_{hashlib.sha256(batch_id.encode()).hexdigest()[:16]}"
     df.write.jdbc(url, staging, mode="overwrite", properties=properties)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()

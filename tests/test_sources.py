@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from loadstone.operators.relational import conform
+from loadstone.plans import flights
 from loadstone.sources import http
 from loadstone.sources.snapshots import read_snapshot, read_snapshots, snapshot_location
 from loadstone.sources.tables import TAPS
@@ -27,6 +28,21 @@ def test_fetch_lands_every_body(spark):
     assert json.loads(got[3]["body"])["time"] == 1700000003
 
 
+def test_a_poll_is_fetched_once_and_ingested(spark, tmp_path):
+    # An invented response for one aircraft.
+    record = ["abc123", "CALL", "Here", 1, 2, 3.0, 4.0, 5.0, False, 6.0, 7.0, 8.0, None, 9.0, "0011", False, 0]
+    body = tmp_path / "area.json"
+    body.write_text(json.dumps({"time": 1700000000, "states": [record]}))
+    urls = spark.createDataFrame([(1, f"file://{body}")], "area_id long, url string")
+    first = http.land(urls, str(tmp_path / "landed"), "poll-1").collect()
+    body.write_text("gone")
+    landed = http.land(urls, str(tmp_path / "landed"), "poll-1")
+    assert landed.collect() == first
+    table, archive, quarantine = (str(tmp_path / n) for n in ("flights", "archive", "quarantine"))
+    flights.ingest(spark, landed, table, archive, quarantine)
+    assert [r["icao"] for r in flights.read_flights(spark, table).collect()] == ["abc123"]
+
+
 def test_fetch_fails_on_a_missing_document(spark):
     urls = spark.createDataFrame([(1, "file:///nonexistent/area.json")], "area_id long, url string")
     with pytest.raises(Exception):
