@@ -26,7 +26,8 @@ from loadstone.llm.textblock import TextBlock, mix, slices, space_separated, win
 WORDS = 5
 LEAST, WHOLE = 80, 100  # linked if WHOLE * intersection >= LEAST * union
 SIGNATURE = 2048  # bits
-LEAF = 32
+LEAF = 16
+WIDEST = 32 << 20
 BLOCK = 8192  # sets in one tree, about
 FREQUENT = 500  # a shingle in more than one of so many documents comes last
 COUNTED = 1 << 18  # shingles that a task counts together
@@ -102,12 +103,24 @@ def shared_shingles(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return key_filter.build(docs.select("text").mapInArrow(count, key_filter.ROWS), 2)
 
 
-def signature(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(SIGNATURE, bool)
-    bits[(mix(shingles, 3) % np.uint64(SIGNATURE)).astype(np.int64)] = True
+def signature(shingles: np.ndarray, width: int = SIGNATURE) -> bytes:
+    bits = np.zeros(width, bool)
+    bits[(mix(shingles, 3) % np.uint64(width)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
+def wide_signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """Signatures of about 16 bits for each shingle, within ``WIDEST`` bytes for all sets.
+
+    They tell sets just under the limit from linked ones, so that few pairs are compared in full.
+    """
+    width = 1 << (16 * max(map(len, sets))).bit_length()
+    while width > SIGNATURE and width // 8 * len(sets) > WIDEST:
+        width //= 2
+    width = min(max(width, SIGNATURE), 1 << 16)
+    return np.stack([np.frombuffer(signature(s, width), np.uint64) for s in sets])
+
+
 def identities(sets: list[np.ndarray]) -> np.ndarray:
     """One 64-bit number for each set, the same for equal sets."""
     return mix(np.array([mix(s, 4).sum() + np.uint64(len(s)) for s in sets], np.uint64), 5).view(np.int64)
@@ -218,7 +231,7 @@ def links(sizes: np.ndarray, signatures: np.ndarray, roots: np.ndarray, sets: li
                 continue
             if sets is not None:
                 one, other = sets[order[x]], sets[order[y]]
-                both = len(np.intersect1d(one, other, assume_unique=True))
+                both = np.count_nonzero(one[np.minimum(np.searchsorted(one, other), len(one) - 1)] == other)
                 if WHOLE * both < LEAST * (len(one) + len(other) - both):
                     continue
             found.append((int(order[x]), int(order[y])))
@@ -239,8 +252,11 @@ def tree_links(members: DataFrame, exact: bool) -> DataFrame:
             if len(rows) < 2:
                 continue
             node, root, size = (rows.column(c).to_numpy() for c in ("node", "root", "size"))
-            bits = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint64).reshape(len(rows), -1)
-            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")] if exact else None
+            if exact:
+                sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
+                bits = wide_signatures(sets)
+            else:
+                sets, bits = None, np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint64).reshape(len(rows), -1)
             for i, j in links(size, bits, root, sets):
                 a.append(node[i])
                 b.append(node[j])
