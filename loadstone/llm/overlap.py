@@ -52,9 +52,9 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 def leading(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """So many of a set's first shingles that linked sets have one in common."""
     count = len(shingles) - -(-LEAST * len(shingles) // WHOLE) + 1 if len(shingles) else 0
-    order = mix(shingles, 1) >> np.uint64(1)
-    order[key_filter.contains(frequent, mix(shingles, 2))] |= np.uint64(1 << 63)
-    return np.sort(order)[:count]
+    late = key_filter.contains(frequent, shingles)
+    first = shingles[~late][:count]
+    return first if len(first) == count else np.concatenate([first, shingles[late][: count - len(first)]])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -69,7 +69,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
     def often(sets: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(sets), return_counts=True)
-        return key_filter.packed(mix(found[counts > max(3, len(sets) / FREQUENT)], 2), parts)
+        return key_filter.packed(found[counts > max(3, len(sets) / FREQUENT)], parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, size = [], 0
@@ -123,7 +123,7 @@ def wide_signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def identities(sets: list[np.ndarray]) -> np.ndarray:
     """One 64-bit number for each set, the same for equal sets."""
-    return mix(np.array([mix(s, 4).sum() + np.uint64(len(s)) for s in sets], np.uint64), 5).view(np.int64)
+    return mix(np.array([s.sum() + np.uint64(len(s)) for s in sets], np.uint64), 5).view(np.int64)
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -309,8 +309,8 @@ def with_components(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = candidate_groups(nodes)
     roots = groups.select(F.col("root").alias("node")).distinct().withColumn("root", F.col("node"))
     members = stored(groups.unionByName(roots).join(nodes.drop("tokens"), "node"), "overlap-members")
-    members = members.join(whole_sets(known, members), "node")
     checked = tiled(members.withColumnRenamed("root", "group"), "group", "node", BLOCK).withColumn("root", F.col("node"))
+    checked = checked.join(whole_sets(known, members), "node")
     linked = components(stored(tree_links(checked, True), "overlap-links"))
     placed = sets.where("size > 0").select("doc", "node").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
