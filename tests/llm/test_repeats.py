@@ -1,8 +1,10 @@
 """Passages, lines and near copies against brute force on a few rows."""
 
+import random
 import re
 from collections import Counter
 
+import pytest
 from loadstone.llm import components, lines, overlap, passages
 
 LAST = 2**63 - 1
@@ -59,6 +61,20 @@ def test_one_occurrence_of_a_line_stays(spark, docs):
     assert rows[22].text is None and rows[23].text == ""
 
 
+@pytest.mark.parametrize("most", [lines.BLOCK, 1])
+def test_lines_with_one_changed_letter_are_found(spark, monkeypatch, most):
+    monkeypatch.setattr(lines, "BLOCK", most)
+    # Invented lines of 5 to 40 words, each once more with one letter changed.
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefghijklmnoprstuvw", k=draw.randint(3, 8)))
+    first = [" ".join(word() for _ in range(5 + i % 36)) for i in range(720)]
+    places = [draw.choice([i for i, c in enumerate(line) if c != " "]) for line in first]
+    again = [f"{line[:i]}x{line[i + 1:]}" for line, i in zip(first, places)]
+    made = spark.createDataFrame([(1, "\n".join(first)), (2, "\n".join(again))], "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed for r in lines.without_repeated_lines(made).collect()}
+    assert removed[1] == 0 and removed[2] >= 0.97 * len(first)
+
+
 def test_edit_distance():
     assert lines.edit_distance("kitten", "sitting") == 3
     assert lines.edit_distance("", "abc") == 3 and lines.edit_distance("abc", "abc") == 0
