@@ -22,8 +22,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that occur earlier; those of which nothing is left go."""
+    """Documents without lines that occur earlier; those of which no word is left go."""
     cleaned = lines.without_repeated_lines(docs).where(F.length(F.trim("text")) > 0)
+    cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

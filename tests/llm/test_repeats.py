@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 import pytest
 from loadstone.llm import components, lines, overlap, passages
 
@@ -57,7 +58,7 @@ def test_one_occurrence_of_a_line_stays(spark, docs):
     )
     rows = {r.doc_id: r for r in lines.without_repeated_lines(made.selectExpr("*", "5 AS node", "6 AS n_removed")).collect()}
     assert rows[20].n_removed == 0 and rows[20].text.startswith(body)
-    assert rows[21].text == "short line" and rows[21].n_removed == 2 and rows[21].n_lines == 3
+    assert rows[21].text == "" and rows[21].n_removed == 3 and rows[21].n_lines == 3
     assert rows[22].text is None and rows[23].text == ""
 
 
@@ -75,6 +76,17 @@ def test_lines_with_one_changed_letter_are_found(spark, monkeypatch, most):
     assert removed[1] == 0 and removed[2] >= 0.97 * len(first)
 
 
+def test_short_lines_are_repeats_only_if_equal(spark):
+    made = spark.createDataFrame([(1, "Haanth.\n\nRed house\n---"), (2, "haanth\n\nRed horse\n---"), (3, "Red house")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.without_repeated_lines(made).collect()} == {1: "Haanth.\n\nRed house\n---", 2: "\nRed horse\n---", 3: ""}
+
+
+def test_copies_leave_no_stub_in_the_corpus(spark):
+    text = "Haanth.\n\nOne longer line that both of the documents hold\n---"
+    made = spark.createDataFrame([(1, text, 0), (2, text, 0), (3, "...", 0), (4, " ", 0)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, made, "").collect()} == {1: text, 3: "..."}
+
+
 def test_edit_distance():
     assert lines.edit_distance("kitten", "sitting") == 3
     assert lines.edit_distance("", "abc") == 3 and lines.edit_distance("abc", "abc") == 0
