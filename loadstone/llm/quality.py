@@ -2,8 +2,8 @@
 
 Each rule is a ratio that is high in poor text. How far a cutoff may be
 tightened is decided on labelled documents: within every stratum, an exact
-binomial test must show that at most a given share of good documents would be
-rejected. Where labels are too few to show that, the rule rejects nothing.
+binomial test must show that all rules together would reject at most a given
+share of good documents. Where labels are too few to show that, the rule rejects nothing.
 """
 
 from __future__ import annotations
@@ -124,32 +124,35 @@ def few_rejected(rejected: int, good: int, share: float, error: float) -> bool:
 def choose_cutoffs(labelled: DataFrame, counts: str, stratum: str, good: str) -> dict[str, dict[str, float]]:
     """For each stratum and rule the cutoff above which documents are rejected.
 
-    ``good`` is a boolean column. Cutoffs of a rule are tested in order, each
-    at the same error, until the first fails; that keeps the error of the
-    whole sequence. The error is divided among strata and rules, as is the
-    allowed share among the rules. Of the cutoffs that pass, the laxest that
-    rejects the most poor documents is taken; rules that reject none are left
-    out. The driver sees one row for each stratum.
+    ``good`` is a boolean column. All rules tighten together, one cutoff at a
+    time; what they reject together is tested at each step until the first
+    test fails, which keeps the error of the whole sequence. The error is
+    divided among strata. Laxer cutoffs than those that pass reject no more,
+    so each rule takes the laxest at which poor documents outnumber good ones
+    most among those it rejects; rules without such a cutoff are left out. The
+    driver sees one row for each stratum.
     """
-    isgood = F.col(good)
+    isgood, steps = F.col(good), max(len(cutoffs) for _, cutoffs in RULES.values())
     sums = [F.sum(isgood.cast("long")).alias("good")]
+    for c in range(steps):
+        above = F.greatest(*[_ratio(rule, counts) > cutoffs[min(c, len(cutoffs) - 1)] for rule, (_, cutoffs) in RULES.items()])
+        sums.append(F.sum((above & isgood).cast("long")).alias(f"g{c}"))
     for r, (rule, (_, cutoffs)) in enumerate(RULES.items()):
-        for c, cutoff in enumerate(cutoffs):
-            above = _ratio(rule, counts) > cutoff
-            sums += [F.sum((above & isgood).cast("long")).alias(f"g{r}_{c}"), F.sum((above & ~isgood).cast("long")).alias(f"p{r}_{c}")]
+        gain = F.when(isgood, -1).otherwise(1)
+        sums += [F.sum(F.when(_ratio(rule, counts) > cutoff, gain).otherwise(0)).alias(f"r{r}_{c}") for c, cutoff in enumerate(cutoffs)]
     rows = labelled.where(isgood.isNotNull()).groupBy(stratum).agg(*sums).limit(MAX_STRATA + 1).collect()
     if len(rows) > MAX_STRATA:
         raise ValueError(f"more than {MAX_STRATA} strata")
     chosen: dict[str, dict[str, float]] = {}
     for row in rows:
-        cut = chosen.setdefault(row[0], {})
+        cut, passed = chosen.setdefault(row[0], {}), 0
+        while passed < steps and few_rejected(row[f"g{passed}"], row["good"], FALSE_REJECTION, ERROR / len(rows)):
+            passed += 1
         for r, (rule, (_, cutoffs)) in enumerate(RULES.items()):
             most = 0
-            for c, cutoff in enumerate(cutoffs):
-                if not few_rejected(row[f"g{r}_{c}"], row["good"], FALSE_REJECTION / len(RULES), ERROR / len(RULES) / len(rows)):
-                    break
-                if row[f"p{r}_{c}"] > most:
-                    most, cut[rule] = row[f"p{r}_{c}"], cutoff
+            for c, cutoff in enumerate(cutoffs[:passed]):
+                if row[f"r{r}_{c}"] > most:
+                    most, cut[rule] = row[f"r{r}_{c}"], cutoff
     return chosen
 
 
