@@ -1,6 +1,6 @@
 """Web archives in WARC format: written from page tables, and read back.
 
-Archives are text files that Spark writes, one gzip stream each. A page whose
+Archives are text files that Spark writes, compressed with gzip. A page whose
 payload another page already has is stored as a revisit, without the payload.
 When reading, every place that looks like the start of a record claims where
 its successor begins. Only places that such claims reach from the start of
@@ -9,9 +9,10 @@ the file are records; a page that quotes an archive cannot pass for one.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
 SMALLEST_SHARED = 100  # bytes; smaller payloads are stored each time
 RECORDS_PER_FILE = 5_000  # an archive file is read whole by one task
+BATCH_BYTES = 1 << 24  # of records that are handed on together
 RECORD = "page_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -130,15 +132,22 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[t]) for n, t in (c.split() for c in RECORD.split(", "))])
+        table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
         for batch in batches:
             for packed in batch.column(0):
-                raw = packed.as_buffer().to_pybytes()
-                content = zlib.decompress(raw, wbits=47) if raw else b""
+                # A file may hold one gzip member for all records, or one for each.
+                content = gzip.GzipFile(fileobj=io.BytesIO(packed.as_buffer())).read()
                 starts, ends = successors(content)
                 true = reachable(starts, ends)
-                rows = [parse_record(content[a : b - 4]) for a, b in zip(starts[true], ends[true])]
-                for some in range(0, len(rows), 1000):
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[some : some + 1000]), schema)], schema=schema)
+                rows, size = [], 0
+                for a, b in zip(starts[true].tolist(), ends[true].tolist()):
+                    rows.append(parse_record(content[a : b - 4]))
+                    size += b - a
+                    if len(rows) == 1000 or size > BATCH_BYTES:
+                        yield table(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield table(rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     return files.select("content").mapInArrow(records, RECORD)
