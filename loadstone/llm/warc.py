@@ -25,7 +25,8 @@ from loadstone.session import work_dir
 MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
 SMALLEST_SHARED = 100  # bytes; smaller payloads are stored each time
-RECORDS_PER_FILE = 5_000  # an archive file is read whole by one task
+RECORDS_PER_FILE = 5_000
+FILE_BYTES = 250_000_000  # of payloads in an archive file, which one task reads whole; a larger payload has a file of its own
 BATCH_BYTES = 1 << 24  # of records that are handed on together
 RECORD = "page_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
@@ -77,9 +78,15 @@ def write_archives(pages: DataFrame, path: str, page: str = "page_id", url: str
         _field("Content-Type", F.lit("application/http;msgtype=response")),
         F.lit("Content-Length: "), F.octet_length(answer).cast("string"), F.lit(BREAK), answer,
     )
-    # Each row is followed by the empty line pair that ends a record.
-    lines = joined.select(record.alias("value")).write.option("lineSep", BREAK)
-    lines.option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    # Pages of like size share files, so that a count of records bounds a file's bytes.
+    fits = [n for n in (RECORDS_PER_FILE, 500, 50, 5, 1) if n <= RECORDS_PER_FILE]
+    share = F.coalesce(*[F.when(F.col("payload_bytes") * n <= FILE_BYTES, n) for n in fits], F.lit(1))
+    found = {row[0] for row in told.select(share).distinct().collect()} or {RECORDS_PER_FILE}
+    for n in sorted(found):
+        # Each row is followed by the empty line pair that ends a record.
+        some = joined.where(share == n) if len(found) > 1 else joined
+        lines = some.select(record.alias("value")).write.option("lineSep", BREAK).mode("error" if n == min(found) else "append")
+        lines.option("compression", "gzip").option("maxRecordsPerFile", n).text(path)
 
 
 def successors(content: bytes) -> tuple[np.ndarray, np.ndarray]:
