@@ -13,6 +13,8 @@ which then holds the whole run, emits the parent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from loadstone.llm.components import stored
 from loadstone.operators.keys import dense_rank_keys
 
 FAN_OUT = 8
-#: A step up from a node: the digests of its run before and after it.
-STEP = "struct<before: string, after: string>"
+#: A step up from a node: the digests of its run before and after it, as bytes.
+STEPS = "array<struct<before: binary, after: binary>>"
 
 
 def digest(*parts: Column) -> Column:
@@ -35,45 +37,53 @@ def field(value: Column) -> Column:
     return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
+def _text(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
 def _beside(nodes: DataFrame) -> DataFrame:
-    """Add ``step`` to nodes (``tree``, ``slot``, ``size`` of the level, ``digest``): their siblings' digests."""
+    """Add ``steps`` to nodes (``tree``, ``slot``, ``size`` of the level, ``digest``, ``row``): their siblings' digests."""
     start = F.col("slot") - F.col("slot") % FAN_OUT
     shifts = F.sequence(F.lit(1), F.lit(FAN_OUT - 1))
     siblings = F.transform(shifts, lambda shift: start + (F.col("slot") + shift) % FAN_OUT)
-    sent = nodes.select("tree", F.col("slot").alias("sender"), "digest", F.explode(F.filter(siblings, lambda s: s < F.col("size"))).alias("slot"))
-    joined = nodes.join(sent.select("tree", "slot", F.struct("sender", F.col("digest").alias("value")).alias("sibling")), ["tree", "slot"], "left")
-    grouped = joined.groupBy("tree", "slot").agg(F.first("size").alias("size"), F.first("digest").alias("digest"), F.sort_array(F.collect_list("sibling")).alias("siblings"))
-    part = lambda keep: F.array_join(F.transform(F.filter("siblings", keep), lambda s: s["value"]), "")
-    step = F.struct(part(lambda s: s["sender"] < F.col("slot")).alias("before"), part(lambda s: s["sender"] > F.col("slot")).alias("after"))
-    return grouped.select("tree", "slot", "size", "digest", step.alias("step"))
+    sibling = F.struct((F.col("slot") % FAN_OUT).cast("byte").alias("turn"), "digest").alias("sibling")
+    sent = nodes.select("tree", sibling, F.explode(F.filter(siblings, lambda s: s < F.col("size"))).alias("slot"))
+    own = [F.first(c).alias(c) for c in ("size", "digest", "row")]
+    grouped = nodes.join(sent, ["tree", "slot"], "left").groupBy("tree", "slot").agg(*own, F.sort_array(F.collect_list("sibling")).alias("siblings"))
+    joined = lambda keep: F.aggregate(F.filter("siblings", keep), F.lit(b""), lambda all_, s: F.concat(all_, s["digest"]))
+    turn = F.col("slot") % FAN_OUT
+    step = F.struct(joined(lambda s: s["turn"] < turn).alias("before"), joined(lambda s: s["turn"] > turn).alias("after"))
+    return grouped.select("tree", "slot", "size", "digest", "row", F.array(step).cast(STEPS).alias("steps"))
 
 
 def climb(leaves: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
-    """Build all trees of ``leaves`` (``tree``, ``slot`` from 0, ``size`` of the tree, ``digest``).
+    """Build all trees of ``leaves`` (``tree``, ``slot`` from 0, ``size`` of the tree, ``digest``, ``row``).
 
-    Returns ``tree``, ``slot``, ``steps`` (from the leaf upwards) for every
+    Returns ``tree``, ``row``, ``steps`` (from the leaf upwards) for every
     leaf, and ``tree``, ``digest`` for every root. A lone leaf is its tree's
     root. Each level is written once; the driver sees only the largest size.
     """
     size = leaves.agg(F.max("size")).first()[0] or 0
-    levels, roots, nodes = [], leaves.where("size = 1").select("tree", "digest"), leaves
+    lone = leaves.where("size = 1")
+    levels, roots, nodes = [], [lone.select("tree", "digest")], leaves
     while size > 1:
         levels.append(stored(_beside(nodes.where("size > 1")), f"{job}-level"))
         size = -(-size // FAN_OUT)
+        run = F.concat("digest", F.element_at("steps", 1)["after"])
         nodes = levels[-1].where(F.col("slot") % FAN_OUT == 0).select(
-            "tree", (F.col("slot") / FAN_OUT).cast("long").alias("slot"), F.ceil(F.col("size") / FAN_OUT).alias("size"),
-            digest(F.col("digest"), F.col("step.after")).alias("digest"),
+            "tree", F.floor(F.col("slot") / FAN_OUT).alias("slot"), F.ceil(F.col("size") / FAN_OUT).alias("size"),
+            F.unhex(digest(_text(run))).alias("digest"), F.lit(None).alias("row"),
         )
-        roots = roots.unionByName(nodes.where("size = 1").select("tree", "digest"))
-    nothing = F.lit(None).cast(f"array<{STEP}>")
-    paths = leaves.where("size = 1").select("tree", "slot", F.array().cast(f"array<{STEP}>").alias("steps"))
-    above = None
-    for level in reversed(levels):
-        own = level.select("tree", "slot", F.array("step").alias("step"), F.floor(F.col("slot") / FAN_OUT).alias("parent"))
-        own = own.join(above, ["tree", "parent"], "left") if above is not None else own.withColumn("steps", nothing)
-        found = own.select("tree", "slot", F.concat("step", F.coalesce("steps", F.array().cast(f"array<{STEP}>"))).alias("steps"))
-        above = found.withColumnRenamed("slot", "parent")
-    return (paths if not levels else paths.unionByName(found)), roots
+        roots.append(nodes.where("size = 1").select("tree", "digest"))
+    found = lone.select("tree", "row", F.array().cast(STEPS).alias("steps"))
+    if levels:
+        below = levels.pop()
+        while levels:
+            above = below.select("tree", F.col("slot").alias("parent"), F.col("steps").alias("further"))
+            below = levels.pop().withColumn("parent", F.floor(F.col("slot") / FAN_OUT)).join(above, ["tree", "parent"], "left")
+            below = below.withColumn("steps", F.concat("steps", F.coalesce("further", F.array().cast(STEPS))))
+        found = found.unionByName(below.select("tree", "row", "steps"))
+    return found, reduce(DataFrame.unionByName, roots)
 
 
 def _placed(rows: DataFrame, order: list[Column]) -> DataFrame:
@@ -88,25 +98,28 @@ def prove(leaves: DataFrame, job: str = "manifest") -> DataFrame:
 
     Leaves of a stratum stand in order of ``id``, nulls first; equal ids in
     order of their digests. Strata stand in byte order of their names, null
-    first. Repeated rows are leaves of their own.
+    first. Repeated rows are leaves of their own. Digests are lowercase hex;
+    only those in ``steps`` are bytes.
     """
     # Null takes part in no equijoin, so trees are named by a text that can't be null.
     tree = F.coalesce(F.concat(F.lit("+"), F.col("stratum").cast("string")), F.lit(""))
     rows = leaves.select(F.struct("*").alias("row"), tree.alias("tree"))
     placed = stored(_placed(rows, [F.col("row.id").asc_nulls_first(), F.col("row.leaf")]), f"{job}-leaves")
-    paths, subroots = climb(placed.select("tree", "slot", "size", F.col("row.leaf").alias("digest")), job)
-    subroots = subroots.select(F.col("tree").alias("name"), F.col("digest").alias("subroot"))
-    strata = stored(_placed(subroots.withColumn("tree", F.lit("")), [F.col("name")]), f"{job}-strata")
-    last, root = climb(strata.select("tree", "slot", "size", F.col("subroot").alias("digest")), job)
-    last = last.join(strata, ["tree", "slot"]).join(root.select("tree", F.col("digest").alias("root")), "tree")
-    last = last.select(F.col("name").alias("tree"), "subroot", "root", F.col("steps").alias("last_steps"))
-    found = placed.join(paths, ["tree", "slot"]).join(last, "tree")
+    proved, subroots = climb(placed.withColumn("digest", F.unhex("row.leaf")), job)
+    strata = subroots.select(F.lit("").alias("tree"), F.struct(F.col("tree").alias("name"), "digest").alias("row"))
+    strata = stored(_placed(strata, [F.col("row.name")]), f"{job}-strata")
+    last, root = climb(strata.withColumn("digest", F.col("row.digest")), job)
+    last = last.join(root, "tree").select(
+        F.col("row.name").alias("tree"), _text(F.col("row.digest")).alias("subroot"), _text(F.col("digest")).alias("root"),
+        F.col("steps").alias("last_steps"),
+    )
+    found = proved.join(last, "tree")
     return found.select("row.*", "subroot", "root", F.concat("steps", "last_steps").alias("steps"))
 
 
 def fold(leaf: Column, steps: Column) -> Column:
     """The root that a leaf and the digests beside its path lead to."""
-    return F.aggregate(steps, leaf, lambda below, step: digest(step["before"], below, step["after"]))
+    return F.aggregate(steps, leaf, lambda below, step: digest(_text(step["before"]), below, _text(step["after"])))
 
 
 def document_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +133,7 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
         F.when(changed, leaf(F.translate("text", upper, lower))).alias("tampered"),
     )
     proved = prove(leaves)
-    siblings = F.transform("steps", lambda step: F.concat(step["before"], step["after"]))
+    siblings = F.transform("steps", lambda step: _text(F.concat(step["before"], step["after"])))
     return proved.select(
         F.col("id").alias("doc_id"), "leaf", "subroot", "root", digest(F.array_join(siblings, "")).alias("proof_sha256"),
         fold(F.coalesce("tampered", "leaf"), F.col("steps")).alias("folded_root"),

@@ -58,7 +58,7 @@ def test_manifest_of_documents(spark, tmp_path):
 
 
 def test_repeated_rows_and_clashing_names(spark):
-    rows = [(None, None, "a", 1), (None, 1, "b", 2), (None, 1, "b", 2), ("x", 1, "c", 3)]
+    rows = [(None, None, sha("a"), 1), (None, 1, sha("b"), 2), (None, 1, sha("b"), 2), ("x", 1, sha("c"), 3)]
     leaves = spark.createDataFrame(rows, "stratum string, id long, leaf string, size int")
     proved = manifest.prove(leaves)
     assert proved.columns == ["stratum", "id", "leaf", "size", "subroot", "root", "steps"]
