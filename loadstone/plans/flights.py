@@ -26,7 +26,7 @@ from loadstone.functions.time import instant
 from loadstone.operators import payloads as pl
 from loadstone.operators.constraints import primary_key_violations
 from loadstone.session import work_dir
-from loadstone.sources import store
+from loadstone.sources import http, store
 from loadstone.sources.tables import read_table
 
 KEY = J.FLIGHT_KEY
@@ -47,6 +47,7 @@ def new_run_id() -> str:
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 LANDING_ORDER = ("landed_at", "fetch_id")
+VISIT_GAP = 2_400  # seconds; one missed poll of a quarter-hourly series does not end a visit
 
 
 # --------------------------------------------------------------------------- tables
@@ -288,6 +289,60 @@ def flight_payload_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_flights(spark, table)
 
 
+def poll_outcomes(landed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """How each poll went: ``fetch_id``, ``area_id``, ``body``, ``outcome`` and ``n_stored``.
+
+    ``failed`` without an answer, ``malformed``, ``empty``, ``rejected`` for a
+    record without an icao or with a repeated or stored key, else ``stored``.
+    """
+    outcome = (
+        F.when(F.col("status") == pl.ERROR, F.lit("failed"))
+        .when(F.col("status").isin(pl.MALFORMED, pl.EMPTY), F.col("status"))
+        .when(F.col("stored"), F.lit("stored"))
+        .otherwise(F.lit("rejected"))
+    )
+    n_stored = F.when(F.col("stored"), F.col("n_records")).otherwise(F.lit(0)).cast("long")
+    known = decisions.select("fetch_id", outcome.alias("outcome"), n_stored.alias("n_stored"))
+    return landed.select("fetch_id", "area_id", "body").join(known, "fetch_id")
+
+
+def poll_and_ingest(spark: SparkSession, polls: DataFrame, base: str, poll: str) -> DataFrame:
+    """Fetch the polls' URLs, land the bodies, ingest them in order of their times, and report on each poll.
+
+    ``polls`` are those of :func:`loadstone.sources.http.land_polls`; tables
+    lie under ``base``. No failure of a single poll ends the run.
+    """
+    landed = http.land_polls(polls, f"{base}/landed", poll)
+    outcome = ingest(spark, landed, f"{base}/flights", f"{base}/archive", f"{base}/quarantine", batch_id=poll)
+    return poll_outcomes(landed, outcome.decisions)
+
+
+def visits(flights: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """Stays of aircraft in the sky snapshots, which end after more than ``gap`` seconds unseen.
+
+    One row for each visit: ``icao``, ``first_seen``, ``last_seen``,
+    ``n_snapshots``, the latest ``callsign`` that isn't blank, and
+    ``max_geo_altitude``.
+    """
+    seen = F.timestamp_seconds("unix_time")
+    # A row that comes exactly when the session would end still joins it.
+    session = F.session_window(seen, f"{gap} seconds").alias("visit")
+    named = F.coalesce(F.col("callsign") != "", F.lit(False))
+    grouped = flights.groupBy("icao", session).agg(
+        F.min("unix_time").alias("first_seen"),
+        F.max("unix_time").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.max(F.when(named, F.struct("unix_time", "callsign")))["callsign"].alias("callsign"),
+        F.max("geo_altitude").alias("max_geo_altitude"),
+    )
+    return grouped.drop("visit")
+
+
+def aircraft_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every landed payload; when each aircraft came, how long it stayed and how high it flew."""
+    return visits(flight_payload_ingest(spark, root))
+
+
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Payloads that stored nothing for a fault, with the first reason that applies."""
     table, archive, quarantine = _dirs(spark, "payload_quarantine")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loadstone.operators import dimensions as dims
 from loadstone.operators.dimensions import PEOPLE, DimensionSpec, SnapshotRejected
 from loadstone.operators.keys import dense_rank_keys
+from loadstone.operators.late_snapshots import splice_snapshot
 from loadstone.operators.relational import not_in, one_sided_rows, set_difference
 from loadstone.plans.dimension_store import DimensionStore
 from loadstone.session import work_dir
@@ -25,6 +26,7 @@ from loadstone.sources import store
 from loadstone.sources.tables import DIM_PEOPLE, read_table, table_path
 
 DEFAULT_SNAPSHOT = "people_v1"
+LATE_SNAPSHOT = "people_v3"
 CYCLE = ("people_v1", "people_v2", "people_v3")
 DEFAULT_INSTANT = dt.datetime(2025, 11, 3, 12, 0, tzinfo=dt.timezone.utc)
 _DIM_COLUMNS = DIM_PEOPLE.fieldNames()
@@ -142,6 +144,36 @@ def dim_load_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return final_dimension(spark, root, "dim_load_all_snapshots")
 
 
+def correct_history(spark: SparkSession, dim: DataFrame, snapshots: DataFrame, name: str, rejected: set[str], path: str) -> DataFrame:
+    """Load snapshot ``name`` into a dimension that already took all others, and store the result at ``path``.
+
+    ``rejected`` names the snapshots that were skipped. A late snapshot with a
+    null or conflicting key changes nothing.
+    """
+    rows = snapshot_rows(snapshots, name)
+    if dims.snapshot_is_clean(rows):
+        times = {other: at for other, at in snapshot_schedule(snapshots) if other not in rejected}
+        later = [at for at in times.values() if at > times[name]]
+        dim = splice_snapshot(dim, rows, times[name], min(later, default=None))
+    dim.select(*_DIM_COLUMNS).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(DIM_PEOPLE).parquet(path)
+
+
+def late_load(spark: SparkSession, root: str, name: str, job: str) -> tuple[DataFrame, DataFrame, set[str], str]:
+    """Load all snapshots but ``name``; the dimension, all snapshots, the rejected ones, and the job's folder."""
+    dim, snapshots = _inputs(spark, root)
+    out = work_dir(spark, job)
+    before = replay_snapshots(spark, dim, snapshots.where(F.col("snapshot_name") != name), f"{out}/before")
+    rejected = {r[0] for r in spark.read.parquet(f"{out}/before/rejected").select("snapshot_name").distinct().collect()}
+    return before, snapshots, rejected, out
+
+
+def dim_late_snapshot(spark: SparkSession, root: str, name: str = LATE_SNAPSHOT) -> DataFrame:
+    """Load every other snapshot, then ``name``, which arrives last, into its own place in the history."""
+    before, snapshots, rejected, out = late_load(spark, root, name, "dim_late_snapshot")
+    return correct_history(spark, before, snapshots, name, rejected, f"{out}/corrected")
+
+
 def _changes(spark: SparkSession, root: str, name: str) -> DataFrame:
     dim, snapshots = _inputs(spark, root)
     rows = snapshot_rows(snapshots, name)

@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions import time as T
@@ -222,6 +222,35 @@ def taps_by_station_interval(spark: SparkSession, root: str, grid: IntervalGrid
     )
 
 
+def valid_taps(queue: DataFrame, parents: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Distinct ``passenger_id``, ``station_id`` and ``tap_dt`` of queue rows that have a time and known parents."""
+    taps = queue.select("passenger_id", "station_id", "tap_dt").where("tap_dt is not null")
+    for column, registry, key in parents:
+        taps = taps.join(registry.select(F.col(key).alias(column)), column, "left_semi")
+    return taps.distinct()
+
+
+def flows(taps: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Movements between stations per local day: every tap linked to the passenger's next one of that day.
+
+    Taps at the same instant count in order of their stations. Movements are
+    first counted for each passenger, so one pass gives both counts.
+    """
+    dated = taps.withColumn("local_date", T.local_date(F.col("tap_dt"), zone))
+    following = Window.partitionBy("passenger_id", "local_date").orderBy("tap_dt", "station_id")
+    moved = dated.withColumn("to_station_id", F.lead("station_id").over(following)).where("to_station_id is not null")
+    stations = ["local_date", F.col("station_id").alias("from_station_id"), "to_station_id"]
+    each = moved.groupBy(*stations, "passenger_id").agg(F.count(F.lit(1)).alias("n"))
+    return each.groupBy("local_date", "from_station_id", "to_station_id").agg(
+        F.sum("n").alias("n_movements"), F.count(F.lit(1)).alias("n_passengers")
+    )
+
+
+def station_flows(spark: SparkSession, root: str) -> DataFrame:
+    """How passengers move between stations each day."""
+    return flows(valid_taps(read_table(spark, root, "passenger_queue"), registries(spark, root)))
+
+
 def queue_interval_filter(spark: SparkSession, root: str, start: dt.datetime | None = RANGE_START,
                           end: dt.datetime | None = RANGE_END) -> DataFrame:
     """Queued taps with ``start <= tap_dt <= end``."""

@@ -3,8 +3,10 @@
 import json
 import os
 import tempfile
+import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadstone.operators.relational import conform
 from loadstone.plans import flights
@@ -49,6 +51,36 @@ def test_fetch_fails_on_a_missing_document(spark):
         http.fetch(urls).collect()
 
 
+def test_a_failed_poll_stops_no_other(spark, tmp_path):
+    # Invented responses: one good, one without records, one that isn't UTF-8, and requests that can't be answered.
+    record = ["abc123", "CALL\u00a0", "Here", 1, 2, 3.0, 4.0, 5.0, False, 6.0, 7.0, 8.0, None, 9.0, "0011", False, 0]
+    good = json.dumps({"time": 1700000000, "states": [record]}, ensure_ascii=False) + "\r\n \t"
+    bodies = {1: good.encode(), 2: b'{"time": 1, "states": []}', 3: b"\xff\xfe{", 4: good.encode(), 5: b"not JSON", 6: b""}
+    for number, body in bodies.items():
+        (tmp_path / f"{number}.json").write_bytes(body)
+    urls = {n: f"file://{tmp_path}/{n}.json" for n in bodies} | {7: "file:///nonexistent", 8: None, 9: "no url at all", 10: "http://host.invalid/x"}
+    polls = spark.createDataFrame([(n, 5, url) for n, url in urls.items()], "fetch_id long, area_id long, url string")
+    polls = polls.withColumn("fetched_at", F.timestamp_seconds("fetch_id"))
+    report = {r.fetch_id: r for r in flights.poll_and_ingest(spark, polls, str(tmp_path / "out"), "run").collect()}
+    assert {n: r.outcome for n, r in report.items()} == {
+        1: "stored", 2: "empty", 3: "failed", 4: "rejected", 5: "malformed", 6: "malformed", 7: "failed", 8: "failed", 9: "failed", 10: "failed",
+    }
+    assert {n: r.body for n, r in report.items()} == {n: None if r.outcome == "failed" else bodies[n].decode() for n, r in report.items()}
+    assert {n: r.n_stored for n, r in report.items() if r.n_stored} == {1: 1}
+    assert flights.read_flights(spark, str(tmp_path / "out/flights")).count() == flights.read_archive(spark, str(tmp_path / "out/archive")).count() == 1
+
+
+def test_each_url_is_read_once(spark, tmp_path):
+    pipe = tmp_path / "once"
+    os.mkfifo(pipe)  # gives its content to one reader only
+    writer = threading.Thread(target=pipe.write_text, args=("{}",), daemon=True)
+    writer.start()
+    polls = spark.createDataFrame([(1, 1, f"file://{pipe}")], "fetch_id long, area_id long, url string").withColumn("fetched_at", F.now())
+    landed = http.land_polls(polls, str(tmp_path / "landed"), "run")
+    assert [landed.count(), landed.where("body = '{}' and http_status = 200").count()] == [1, 1]
+    assert http.land_polls(polls, str(tmp_path / "landed"), "run").count() == 1
+
+
 def test_snapshot_objects_round_trip(spark):
     bucket = tempfile.mkdtemp(prefix="bucket-")
     # Invented people rows with a repeat and nulls.
