@@ -26,7 +26,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.operators.keys import dense_rank_keys_counted, number_ranged, range_sorted
@@ -296,8 +296,6 @@ def _sweep(dim: DataFrame, spec: DimensionSpec, keep: list[str]) -> DataFrame:
     the running end and the next start are carried between a member's pieces
     through a summary with at most one row per partition for each member.
     """
-    from pyspark.sql import Window
-
     checkpoint_root(dim.sparkSession)
     end = F.coalesce(F.col(spec.expired), F.lit(_FAR_FUTURE).cast("timestamp"))
     spans = dim.select(*keep, F.col(spec.effective).alias("_start"), end.alias("_end")).where(
@@ -434,46 +432,46 @@ def has_overlapping_versions(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> bo
     return bool(overlapping_versions(dim, spec).take(1))
 
 
+def disjoint_spans(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
+    """The version that counts at each time: ``key``, surrogate, ``_from`` and ``_to`` (null if open), no two overlapping.
+
+    Where several versions of a member are valid, the latest start wins, then
+    the largest key. Only members with overlapping versions are cut at every
+    start and end of theirs; all others keep their spans.
+    """
+    versions = dim.select(F.col(spec.key), F.col(spec.surrogate), F.col(spec.effective).alias("_from"), F.col(spec.expired).alias("_to"))
+    versions = versions.where(F.col(spec.key).isNotNull() & (F.col("_to").isNull() | (F.col("_from") < F.col("_to"))))
+    unclear = overlapping_versions(dim, spec).select(spec.key).distinct().checkpoint(eager=True)
+    if not unclear.take(1):
+        return versions
+    cut = versions.join(unclear, spec.key, "left_semi")
+    edges = cut.select(spec.key, F.explode(F.array("_from", "_to")).alias("_edge")).where("_edge is not null").distinct()
+    pieces = edges.select(spec.key, "_edge", F.lead("_edge").over(Window.partitionBy(spec.key).orderBy("_edge")).alias("_next"))
+    inside = (pieces["_edge"] >= cut["_from"]) & (cut["_to"].isNull() | (pieces["_edge"] < cut["_to"]))
+    won = pieces.join(cut, (pieces[spec.key] == cut[spec.key]) & inside).groupBy(pieces[spec.key], "_edge").agg(
+        F.max(F.struct("_from", spec.surrogate))[spec.surrogate].alias(spec.surrogate), F.first("_next").alias("_to")
+    )
+    clear = versions.join(unclear, spec.key, "left_anti")
+    return clear.unionByName(won.withColumnRenamed("_edge", "_from"))
+
+
 def versioned_key_lookup(facts: DataFrame, fact_key: str, fact_time: str, dim: DataFrame,
                          spec: DimensionSpec = PEOPLE) -> DataFrame:
     """Add the surrogate key of the member version valid at each fact's time.
 
     A version matches when ``effective <= time < expired`` (open if null);
-    among several, the latest start wins, then the largest key. Facts without
-    a match keep a null key. When no two versions of a member overlap (checked
-    on the dimension alone) a fact matches at most one version and a left join
-    on the business key is the whole lookup. Otherwise facts get a row id
-    straight after the scan and the winner is chosen by aggregating on the row
-    id, which spreads evenly even when one member has most facts.
+    among several, the latest start wins, then the largest key. That is
+    settled on the dimension first (see :func:`disjoint_spans`), so a fact
+    meets one version at most and a single left join is the whole lookup,
+    which adaptive execution can split where one member has most facts. Facts
+    without a match keep a null key.
     """
-    if not has_overlapping_versions(dim, spec):
-        versions = dim.select(
-            F.col(spec.key).alias("_v_key"),
-            F.col(spec.surrogate),
-            F.col(spec.effective).alias("_v_start"),
-            F.col(spec.expired).alias("_v_end"),
-        )
-        cond = (
-            (facts[fact_key] == versions["_v_key"])
-            & (versions["_v_start"] <= facts[fact_time])
-            & (versions["_v_end"].isNull() | (facts[fact_time] < versions["_v_end"]))
-        )
-        return facts.join(versions, cond, "left").select(spec.surrogate, *facts.columns)
-    versions = dim.select(
-        F.col(spec.key).alias("_v_key"),
-        F.col(spec.surrogate).alias("_v_surrogate"),
-        F.col(spec.effective).alias("_v_start"),
-        F.col(spec.expired).alias("_v_end"),
+    spans = disjoint_spans(dim, spec).select(
+        F.col(spec.key).alias("_v_key"), F.col(spec.surrogate), F.col("_from").alias("_v_start"), F.col("_to").alias("_v_end")
     )
-    ided = facts.withColumn("_fact_id", F.monotonically_increasing_id())
-    cond = (
-        (ided[fact_key] == versions["_v_key"])
-        & (versions["_v_start"] <= ided[fact_time])
-        & (versions["_v_end"].isNull() | (ided[fact_time] < versions["_v_end"]))
+    valid = (
+        (facts[fact_key] == spans["_v_key"])
+        & (spans["_v_start"] <= facts[fact_time])
+        & (spans["_v_end"].isNull() | (facts[fact_time] < spans["_v_end"]))
     )
-    joined = ided.join(versions, cond, "left")
-    fact_cols = [c for c in facts.columns]
-    return joined.groupBy("_fact_id").agg(
-        F.max_by("_v_surrogate", F.struct("_v_start", "_v_surrogate")).alias(spec.surrogate),
-        *[F.any_value(c).alias(c) for c in fact_cols],
-    ).drop("_fact_id")
+    return facts.join(spans, valid, "left").select(spec.surrogate, *facts.columns)

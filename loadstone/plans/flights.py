@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,8 @@ KEY = J.FLIGHT_KEY
 COLUMNS = J.FLIGHT_COLUMNS
 FLIGHTS = J.FLIGHTS_SCHEMA
 ARCHIVE = T.StructType(FLIGHTS.fields + [T.StructField("run", T.StringType())])
+#: Rows as stored: with the payload that brought them, null for rows appended otherwise.
+STORED = T.StructType(FLIGHTS.fields + [T.StructField("fetch_id", T.LongType())])
 DAY_PARTITION = T.StructType([T.StructField("unix_day", T.LongType())])
 QUARANTINE = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -62,34 +63,46 @@ def _day(col: str = "unix_time") -> F.Column:
     return F.floor(F.col(col) / F.lit(86_400)).cast("long")
 
 
-def read_flights(spark: SparkSession, table: str, days: list[int] | None = None) -> DataFrame:
+def read_flights(spark: SparkSession, table: str, days: list[int] | None = None,
+                 schema: T.StructType = FLIGHTS) -> DataFrame:
     """The flights table; with ``days``, only those UTC days of snapshot time (partition pruning)."""
     where = F.col("unix_day").isin(days) if days is not None else None
-    return store.read_batches(spark, table, FLIGHTS, where=where, partitions=DAY_PARTITION)
+    return store.read_batches(spark, table, schema, where=where, partitions=DAY_PARTITION)
 
 
 def append_flights(rows: DataFrame, table: str, batch_id: str) -> bool:
-    """Append rows to the flights table, partitioned by UTC day of snapshot time."""
-    return store.append_batch(rows.select(*COLUMNS).withColumn("unix_day", _day()), table, batch_id,
+    """Append rows to the flights table, partitioned by UTC day of snapshot time; a ``fetch_id`` is kept."""
+    kept = [c for c in STORED.fieldNames() if c in rows.columns]
+    return store.append_batch(rows.select(*kept).withColumn("unix_day", _day()), table, batch_id,
                               partition_by=["unix_day"])
 
 
 def write_archive(rows: DataFrame, archive: str, run_id: str) -> None:
     """Archive ``rows`` under ``unix_time=<t>/run=<run_id>``; appends, never deletes.
 
+    The run counts once it is listed in the table beside the archive, which
+    happens last; what a stopped run left behind is ignored.
+
     Rows are range-partitioned on (unix_time, icao) first, so each task writes
     a few time folders instead of every task writing to every folder, and a
     snapshot time with very many rows is still split over several tasks.
     """
     ranged = rows.select(*COLUMNS).repartitionByRange("unix_time", "icao").sortWithinPartitions("unix_time")
     ranged.withColumn("run", F.lit(run_id)).write.mode("append").partitionBy("unix_time", "run").parquet(archive)
+    finished = rows.sparkSession.createDataFrame([(run_id,)], "run string")
+    finished.coalesce(1).write.mode("append").parquet(_finished_runs(archive))
+
+
+def _finished_runs(archive: str) -> str:
+    return f"{archive.rstrip('/')}-runs"
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The archive as it stands: for each snapshot time, the rows of its newest run."""
-    if not store.exists(spark, archive):
+    """The archive as it stands: for each snapshot time, the rows of its newest finished run."""
+    if not store.exists(spark, _finished_runs(archive)) or not store.exists(spark, archive):
         return spark.createDataFrame([], FLIGHTS)
-    rows = spark.read.schema(ARCHIVE).parquet(archive)
+    finished = spark.read.schema("run string").parquet(_finished_runs(archive))
+    rows = spark.read.schema(ARCHIVE).parquet(archive).join(finished, "run", "left_semi")
     newest = rows.groupBy("unix_time").agg(F.max("run").alias("run"))
     return rows.join(newest, ["unix_time", "run"], "left_semi").select(*COLUMNS)
 
@@ -111,10 +124,11 @@ def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None,
            order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
     """Which payloads store their rows, and why the others store nothing.
 
-    ``rows`` are the cleaned records with ``fetch_id``. A payload whose rows
-    all equal rows already stored is ``done`` (a rerun of it adds nothing). An
-    ok payload stores nothing on a null icao, a key repeated inside it, a key
-    already stored, or a key stored by an earlier payload of this batch.
+    ``rows`` are the cleaned records with ``fetch_id``, ``existing`` the stored
+    ones with the ``fetch_id`` that brought them. A payload that stored its
+    rows before is ``done`` (a rerun of it adds nothing). An ok payload stores
+    nothing on a null icao, a key repeated inside it, or a key stored by
+    another payload, whether in an earlier batch or earlier in this one.
     """
     labels = routed.select(
         "fetch_id", "status", "http_status", "fetched_at", "n_records", F.struct(*order).alias("_order")
@@ -124,9 +138,7 @@ def decide(routed: DataFrame, rows: DataFrame, existing: DataFrame | None,
     done = routed.sparkSession.createDataFrame([], "fetch_id long")
     hit_existing = done
     if existing is not None and existing.take(1):
-        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(existing[c]) for c in COLUMNS])
-        unmatched = rows.join(existing, same, "left_anti").select("fetch_id").distinct()
-        done = ok.select("fetch_id").join(unmatched, "fetch_id", "left_anti")
+        done = ok.select("fetch_id").join(existing.select("fetch_id"), "fetch_id", "left_semi")
         hit_existing = rows.join(existing.select(*KEY).distinct(), KEY, "left_semi").select("fetch_id").distinct()
     candidates = ok.join(faults, "fetch_id", "left_anti").join(done, "fetch_id", "left_anti").join(
         hit_existing, "fetch_id", "left_anti"
@@ -175,7 +187,7 @@ def ingest(spark: SparkSession, payloads: DataFrame, table: str, archive: str, q
     rows = pl.flight_rows(routed, keep=["fetch_id"]).checkpoint(eager=True)
     # One value per UTC day the batch's snapshot times touch: bounded by its time span.
     days = sorted(r[0] for r in rows.select(_day()).distinct().collect())
-    existing = read_flights(spark, table, days)
+    existing = read_flights(spark, table, days, STORED)
     decisions = decide(routed, rows, existing, order).checkpoint(eager=True)
     new_rows = rows.join(decisions.where("stored"), "fetch_id", "left_semi")
     append_flights(new_rows, table, f"run-{batch_id}")

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 from collections import Counter
 
@@ -235,10 +236,35 @@ def test_ingest_report_first_run_and_rerun(spark, tmp_path):
     again = FL.ingest_report(FL.ingest(spark, payloads, table, archive, quarantine).decisions)
     assert Counter(tuple(r) for r in again.collect()) == Counter([
         (day, "error", "http_error", False, 1, 0, 0),
-        (day, "ok", None, False, 2, 4, 0),
+        (day, "ok", None, False, 1, 2, 0),
+        (day, "ok", "stored_key", False, 1, 2, 0),
     ])
 
 
+def test_batches_do_not_change_what_is_set_aside(spark, tmp_path):
+    payloads = _payloads(spark, [(200, GOOD), (200, GOOD), (503, ""), (200, "[]"), (200, GOOD), (200, SHORT)])
+    results = []
+    for size in (6, 3, 2, 1):
+        table, archive, quarantine = (str(tmp_path / f"{size}-{n}") for n in ("flights", "archive", "quarantine"))
+        for start in range(0, 6, size):
+            FL.ingest(spark, payloads.where(F.col("fetch_id").between(start, start + size - 1)), table, archive, quarantine)
+        rejected = store.read_batches(spark, quarantine, FL.QUARANTINE).collect()
+        results.append((sorted(map(tuple, rejected)), Counter(FL.read_flights(spark, table).collect()), Counter(FL.read_archive(spark, archive).collect())))
+    assert all(r == results[0] for r in results[1:])
+    assert [r for r in results[0][0] if r[0] in (1, 4)] == [(1, "stored_key"), (4, "stored_key")]
+
+
+def test_an_unfinished_archive_run_is_ignored(spark, tmp_path):
+    rows = pl.flight_rows(pl.route(_payloads(spark, [(200, GOOD)])))
+    archive = str(tmp_path / "archive")
+    FL.write_archive(rows, archive, "1")
+    # What a run leaves that stopped after some of its files: newer rows, but no entry as finished.
+    rows.limit(1).withColumn("run", F.lit("2")).write.mode("append").partitionBy("unix_time", "run").parquet(archive)
+    assert FL.read_archive(spark, archive).count() == 2
+    FL.write_archive(rows.limit(1), archive, "3")
+    assert FL.read_archive(spark, archive).count() == 1
+
+
 def test_queue_move_rerun_adds_nothing(spark, tmp_path):
     queue = spark.createDataFrame(QUEUE, "passenger_id long, station_id long, tap_dt timestamp, queued_at timestamp")
     parents = [("passenger_id", spark.createDataFrame([(i,) for i in range(1, 8)], "pid long"), "pid"),
@@ -292,6 +318,22 @@ def test_fact_lookup_with_overlapping_versions(spark):
                    (7, dt.datetime(2024, 1, 6), 2), (8, dt.datetime(2023, 12, 1), 0)]
 
 
+def test_fact_lookup_equals_a_search_of_all_versions(spark):
+    draw = random.Random(5)  # invented histories, many of them overlapping
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    versions = []
+    for key in range(300):
+        start = draw.randrange(20)
+        versions.append((key, key % 40, "n", None, day(start), draw.choice([None, day(start + draw.randrange(8))]), None))
+    facts = [(draw.choice([None, *range(42)]), draw.choice([None, *map(day, range(30))])) for _ in range(2000)]
+    expected = Counter()
+    for member, at in facts:
+        valid = [(v[4], v[0]) for v in versions if v[1] == member and at and v[4] <= at and (v[5] is None or at < v[5])]
+        expected[max(valid)[1] if valid else None, member, at] += 1
+    found = D.versioned_key_lookup(spark.createDataFrame(facts, "pid long, at timestamp"), "pid", "at", spark.createDataFrame(versions, DIM_PEOPLE))
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_overlap_sweep_across_partitions(spark):
     # Invented history of one member with many versions, so its spans cover several partitions.
     spark.conf.set("spark.sql.shuffle.partitions", "6")
