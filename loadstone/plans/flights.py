@@ -24,6 +24,7 @@ from loadstone.functions.text import strip_whitespace
 from loadstone.functions.time import instant
 from loadstone.operators import payloads as pl
 from loadstone.operators.constraints import primary_key_violations
+from loadstone.operators.spatial import close_pairs, in_boxes
 from loadstone.session import work_dir
 from loadstone.sources import http, store
 from loadstone.sources.tables import read_table
@@ -48,6 +49,7 @@ def new_run_id() -> str:
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 LANDING_ORDER = ("landed_at", "fetch_id")
+SEPARATION = (9_260.0, 304.8)  # metres apart and in height: five nautical miles, a thousand feet
 VISIT_GAP = 2_400  # seconds; one missed poll of a quarter-hourly series does not end a visit
 
 
@@ -355,6 +357,34 @@ def aircraft_visits(spark: SparkSession, root: str) -> DataFrame:
     return visits(flight_payload_ingest(spark, root))
 
 
+def traffic(flights: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per area and hour: positions inside the area, and the aircraft they belong to."""
+    hour = (F.col("unix_time") - F.pmod(F.col("unix_time"), F.lit(3_600))).alias("hour_start")
+    positions = flights.select(hour, "icao", "latitude", "longitude")
+    inside = in_boxes(positions, areas.select("area_id", "lamin", "lamax", "lomin", "lomax"))
+    each = inside.groupBy("area_id", "hour_start", "icao").agg(F.count(F.lit(1)).alias("n"))
+    return each.groupBy("area_id", "hour_start").agg(F.sum("n").alias("n_positions"), F.count(F.lit(1)).alias("n_aircraft"))
+
+
+def area_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every landed payload; the hourly traffic over each watched area, whichever poll saw it."""
+    return traffic(flight_payload_ingest(spark, root), read_table(spark, root, "poll_areas"))
+
+
+def separation_losses(flights: DataFrame, distance_m: float = SEPARATION[0], altitude_m: float = SEPARATION[1]) -> DataFrame:
+    """Pairs of airborne aircraft of one sky snapshot that were closer than both distances."""
+    flying = flights.where("not on_ground and latitude is not null and longitude is not null and geo_altitude is not null")
+    pairs = close_pairs(flying.select("unix_time", "icao", "latitude", "longitude", "geo_altitude"), "unix_time", "icao", distance_m)
+    gap = F.abs(F.col("a.geo_altitude") - F.col("b.geo_altitude")).alias("altitude_gap_m")
+    found = pairs.select("unix_time", F.col("a.icao").alias("icao_a"), F.col("b.icao").alias("icao_b"), "distance_m", gap)
+    return found.where(F.col("altitude_gap_m") < altitude_m)
+
+
+def aircraft_close_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every landed payload; aircraft that flew closer together than the usual safe separation."""
+    return separation_losses(flight_payload_ingest(spark, root))
+
+
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Payloads that stored nothing for a fault, with the first reason that applies."""
     table, archive, quarantine = _dirs(spark, "payload_quarantine")

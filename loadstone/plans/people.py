@@ -323,14 +323,44 @@ def tap_people_key_lookup(spark: SparkSession, root: str) -> DataFrame:
     return looked.select("people_key", "passenger_id", "station_id", "tap_dt")
 
 
+def repointed_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Stored tap facts with the version of a corrected dimension that was valid at each tap.
+
+    Adds ``effective_dt``, ``name`` and ``address`` of that version, and
+    ``corrected``: whether name, address or the version's existence differ
+    from what the fact's old key stands for. Keys keep their meaning when a
+    dimension is corrected, so the old attributes are read from it as well.
+    """
+    shown = F.struct("name", "address")
+    old = dim.select(F.col("people_key").alias("old_key"), shown.alias("old"))
+    new = dim.select("people_key", "effective_dt", "name", "address", shown.alias("new"))
+    taps = ["passenger_id", "station_id", "tap_dt"]
+    keyed = dims.versioned_key_lookup(facts.select(F.col("people_key").alias("old_key"), *taps), "passenger_id", "tap_dt", dim)
+    both = keyed.join(old, "old_key", "left").join(new, "people_key", "left")
+    return both.select("people_key", *taps, "effective_dt", "name", "address", (~F.col("old").eqNullSafe(F.col("new"))).alias("corrected"))
+
+
+def fact_taps_correct(spark: SparkSession, root: str, name: str = LATE_SNAPSHOT) -> DataFrame:
+    """Store tap facts, load the late snapshot ``name``, and repoint the facts to the versions that really were valid."""
+    before, snapshots, rejected, out = late_load(spark, root, name, "fact_taps_correct")
+    facts = keyed_taps(read_table(spark, root, "passenger_queue"), before)
+    store.append_batch(facts, f"{out}/fact_taps", "before")
+    dim = correct_history(spark, before, snapshots, name, rejected, f"{out}/corrected")
+    fixed = repointed_facts(store.read_batches(spark, f"{out}/fact_taps", facts.schema), dim)
+    store.append_batch(fixed, f"{out}/fact_taps_corrected", "after")
+    return store.read_batches(spark, f"{out}/fact_taps_corrected", fixed.schema)
+
+
+def keyed_taps(queue: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every queued tap that has a time, with the key of the person version valid then."""
+    facts = queue.where(F.col("tap_dt").isNotNull()).select("passenger_id", "station_id", "tap_dt")
+    return dims.versioned_key_lookup(facts, "passenger_id", "tap_dt", dim).select("people_key", "passenger_id", "station_id", "tap_dt")
+
+
 def fact_taps_load(spark: SparkSession, root: str) -> DataFrame:
     """Tap facts keyed to the person version valid at each tap, appended to a fact table."""
     final = final_dimension(spark, root, "fact_taps_load")
-    queue = read_table(spark, root, "passenger_queue")
-    facts = queue.where(F.col("tap_dt").isNotNull()).select("passenger_id", "station_id", "tap_dt")
-    keyed = dims.versioned_key_lookup(facts, "passenger_id", "tap_dt", final).select(
-        "people_key", "passenger_id", "station_id", "tap_dt"
-    )
+    keyed = keyed_taps(read_table(spark, root, "passenger_queue"), final)
     table = f"{work_dir(spark, 'fact_taps')}/fact_taps"
     store.append_batch(keyed, table, "load-all-snapshots")
     return store.read_batches(spark, table, keyed.schema)

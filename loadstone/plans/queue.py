@@ -251,6 +251,29 @@ def station_flows(spark: SparkSession, root: str) -> DataFrame:
     return flows(valid_taps(read_table(spark, root, "passenger_queue"), registries(spark, root)))
 
 
+def ridership(taps: DataFrame, passengers: DataFrame, stations: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Taps and distinct passengers by every subset of local date, line and fare class.
+
+    ``grouped_by`` names the subset, so that a group of null values is told
+    from a subtotal. Taps are first counted for each passenger, station line
+    and day; subtotals are built from those counts.
+    """
+    levels = ["local_date", "line", "fare_class"]
+    known = taps.join(passengers.select(F.col("pid").alias("passenger_id"), "fare_class"), "passenger_id").join(stations.select("station_id", "line"), "station_id")
+    each = known.groupBy(T.local_date(F.col("tap_dt"), zone).alias("local_date"), "line", "fare_class", "passenger_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = each.cube(*levels).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels]).alias("grouped_by"),
+        F.sum("n").alias("n_taps"), F.count_distinct("passenger_id").alias("n_passengers"),
+    )
+    return totals.where("n_taps > 0").select("grouped_by", *levels, "n_taps", "n_passengers")
+
+
+def ridership_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ridership by local day, line and fare class, with every subtotal."""
+    taps = valid_taps(read_table(spark, root, "passenger_queue"), registries(spark, root))
+    return ridership(taps, read_table(spark, root, "passengers"), read_table(spark, root, "stations"))
+
+
 def queue_interval_filter(spark: SparkSession, root: str, start: dt.datetime | None = RANGE_START,
                           end: dt.datetime | None = RANGE_END) -> DataFrame:
     """Queued taps with ``start <= tap_dt <= end``."""

@@ -69,3 +69,36 @@ def test_station_flows(spark, request, root_name):
     found = Q.station_flows(spark, root).select("local_date", "from_station_id", "to_station_id", "n_movements", "n_passengers")
     assert_same_bag(spark_bag(found), bag((*key, n, len(who[key])) for key, n in moves.items()))
     assert sum(moves.values()) == sum(map(len, days.values())) - len(days)
+
+
+def test_traffic_over_all_areas(spark, odd):
+    con = duck(odd)
+    payloads = con.execute("SELECT fetch_id, fetched_at, http_status, body FROM flight_payloads").fetchall()
+    areas = con.execute("SELECT area_id, lamin, lamax, lomin, lomax FROM poll_areas").fetchall()
+    names = ["unix_time", *[name for name, _ in FIELDS]]
+    count, who = Counter(), defaultdict(set)
+    for row in (dict(zip(names, r)) for r in ingest(payloads)[0]):
+        for area, south, north, west, east in areas:
+            if None not in (row["latitude"], row["longitude"]) and south <= row["latitude"] <= north and west <= row["longitude"] <= east:
+                key = area, row["unix_time"] // 3600 * 3600
+                count[key] += 1
+                who[key].add(row["icao"])
+    assert_same_bag(spark_bag(FL.area_traffic(spark, odd)), bag((*key, n, len(who[key])) for key, n in count.items()))
+
+
+RIDERSHIP_SQL = """
+WITH t AS (
+  SELECT DISTINCT passenger_id, tap_dt, s.station_id, s.line, p.fare_class, CAST(tap_dt AT TIME ZONE 'America/Los_Angeles' AS DATE) AS local_date
+  FROM passenger_queue q JOIN (SELECT DISTINCT pid, fare_class FROM passengers) p ON p.pid = q.passenger_id JOIN stations s ON s.station_id = q.station_id
+  WHERE tap_dt IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN grouping(local_date) = 0 THEN 'local_date' END, CASE WHEN grouping(line) = 0 THEN 'line' END,
+                 CASE WHEN grouping(fare_class) = 0 THEN 'fare_class' END),
+       local_date, line, fare_class, count(*), count(DISTINCT passenger_id)
+FROM t GROUP BY CUBE (local_date, line, fare_class) HAVING count(*) > 0
+"""
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_ridership_with_subtotals(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    assert_same_bag(spark_bag(Q.ridership_report(spark, root)), bag(duck(root).execute(RIDERSHIP_SQL).fetchall()))

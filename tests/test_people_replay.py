@@ -106,3 +106,32 @@ def test_loads_one_by_one_build_on_each_other(spark, sf0001):
     snapshot = P.snapshot_rows(P.read_table(spark, sf0001, "people_snapshots"), "people_v1").distinct()
     current = [(r["pid"], r["name"], r["address"]) for r in rows if r["currently_active"]]
     assert Counter(current) == Counter(map(tuple, snapshot.collect()))
+
+
+@pytest.mark.parametrize("root_name", ["sf0.001", "odd"])
+def test_facts_follow_a_corrected_history(spark, data_dir, root_name):
+    root = os.path.join(data_dir, root_name)
+    final, con = _expected_final(root)
+    dim = [dict(zip(COLS, r)) for r in con.execute(f"SELECT {', '.join(COLS)} FROM dim_people").fetchall()]
+    for d in dim:
+        d["effective_dt"], d["expired_dt"] = _utc(d["effective_dt"]), _utc(d["expired_dt"])
+    delivered = con.execute("SELECT snapshot_name, as_of, pid, name, address FROM people_snapshots WHERE snapshot_name <> 'people_v3'").fetchall()
+    before = replay(dim, [dict(snapshot_name=r[0], as_of=_utc(r[1]), pid=r[2], name=r[3], address=r[4]) for r in delivered])
+
+    def lookup(versions):
+        by_pid, rows = defaultdict(list), {d["people_key"]: d for d in versions}
+        for d in versions:
+            by_pid[d["pid"]].append(d)
+        return lambda pid, tap: rows.get(version_at(by_pid.get(pid, []), pid, tap) if pid is not None else None)
+
+    old, new, expected = lookup(before), lookup(final), Counter()
+    shown = lambda d: d and (d["name"], d["address"])
+    for pid, station, tap in con.execute("SELECT passenger_id, station_id, tap_dt FROM passenger_queue").fetchall():
+        if tap is not None:
+            was, now = old(pid, _utc(tap)), new(pid, _utc(tap))
+            values = (now["effective_dt"], now["name"], now["address"]) if now else (None, None, None)
+            expected[(pid, station, _utc(tap), *values, shown(was) != shown(now))] += 1
+    found = P.fact_taps_correct(spark, root)
+    assert found.where("(people_key is null) <> (effective_dt is null)").count() == 0
+    assert_same_bag(spark_bag(found.drop("people_key")), expected)
+    assert root_name == "odd" or sum(n for row, n in expected.items() if row[-1]) > 0
