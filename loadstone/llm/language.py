@@ -36,7 +36,8 @@ def ngram_buckets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np
         while end < len(texts) and (end == start or size < BLOCK_CHARS):
             size += len(texts[end] or "")
             end += 1
-        padded = [f" {(t or '').lower()}  " for t in texts[start:end]]
+        # An n-gram from the end of a text meets only the spaces in front of the next one.
+        padded = [f"{' ' * (max(SIZES) - 1)}{(t or '').lower()}  " for t in texts[start:end]]
         codes = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), np.uint32)
         letter = _letters()[codes]
         codes = np.where(letter, codes, 32).astype(np.uint32)
