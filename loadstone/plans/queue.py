@@ -196,6 +196,37 @@ def queue_catchup_backfill(spark: SparkSession, root: str, grid: IntervalGrid =
     return rows.select(*QUEUE_COLUMNS, "interval_start", "interval_end")
 
 
+def rerun_all(spark: SparkSession, rows: DataFrame, parents: list[tuple[str, DataFrame, str]], grid: IntervalGrid, out: str) -> DataFrame:
+    """Run every interval again after a catch-up, with all rows arrived and all missing parents registered.
+
+    ``rows`` and ``out`` are those of :func:`catchup_backfill`. Nothing can
+    fail this time, so each row left behind moves with its own interval. The
+    parents that had been missing are listed in ``out/missing_parents``. The
+    moved taps are one batch, appended once however often this is repeated.
+    Returns every queue row with ``pass`` (1 for the catch-up, 2 for the rerun,
+    null if it never moves) and its interval.
+    """
+    parent = F.coalesce(*[F.when(F.col("reason") == column.removesuffix("_id"), F.col(column)) for column, _, _ in parents])
+    missing = candidate_orphans(rows, parents).select("reason", parent.alias("parent")).distinct()
+    store.append_batch(missing, f"{out}/missing_parents", "rerun")
+    run = F.coalesce("run", "_first")
+    pass_ = F.when(F.col("run").isNotNull(), F.lit(1)).when(F.col("_first").isNotNull(), F.lit(2))
+    passed = rows.select(*QUEUE_COLUMNS, pass_.alias("pass"), grid.start_of(run).alias("interval_start"), grid.end_of(run).alias("interval_end"))
+    moved = passed.where("pass = 2").select(
+        F.col("passenger_id").alias("pid"), "station_id", "tap_dt", "interval_start", "interval_end", T.utc_day(F.col("interval_start")).alias("interval_date")
+    )
+    store.append_batch(moved.repartitionByRange("interval_date", "interval_start", "pid"), f"{out}/taps", "rerun", partition_by=["interval_date"])
+    store.append_batch(passed.where("pass is null").select(*QUEUE_COLUMNS), f"{out}/queue-after-rerun", "rerun")
+    return passed
+
+
+def queue_catchup_rerun(spark: SparkSession, root: str, grid: IntervalGrid = SPAN) -> DataFrame:
+    """Every queue row with the pass and interval that moved it: on time, or in a rerun of all intervals."""
+    out, parents = work_dir(spark, "queue_catchup_rerun"), registries(spark, root)
+    rows, _ = catchup_backfill(spark, read_table(spark, root, "passenger_queue"), parents, grid, out)
+    return rerun_all(spark, rows, parents, grid, out)
+
+
 def queue_backlog_by_interval(spark: SparkSession, root: str, grid: IntervalGrid = SPAN) -> DataFrame:
     """Per interval of the catch-up replay: rows moved, whether the run failed, rows that came late."""
     rows, runs, _ = iv.replay_runs(read_table(spark, root, "passenger_queue"), "tap_dt", "queued_at", grid, registries(spark, root))

@@ -98,3 +98,20 @@ def test_taps_by_station_interval(spark, data_dir, root_name):
     got = Counter({(r["station_id"], r["interval_start"], r["interval_end"]): r["n_taps"]
                    for r in Q.taps_by_station_interval(spark, root).collect()})
     assert got == expected
+
+
+@pytest.mark.parametrize("root_name", ["sf0.001", "odd"])
+def test_a_rerun_moves_what_was_left(spark, data_dir, root_name):
+    root = os.path.join(data_dir, root_name)
+    rows, moved_in, _, _ = simulate(root)
+    starts = [Q.SPAN.start_us + k * Q.SPAN.step_us for k in range(Q.SPAN.count)]
+    expected = Counter()
+    for row, run in zip(rows, moved_in):
+        tap, step = _us(row[2]), 1 if run is not None else 2
+        if run is None:
+            run = next((k for k, s in enumerate(starts) if tap is not None and s <= tap <= s + Q.SPAN.step_us), None)
+        expected[(row[0], row[1], tap, _us(row[3]), None if run is None else step, None if run is None else starts[run])] += 1
+    found = Q.queue_catchup_rerun(spark, root)
+    actual = Counter((r[0], r[1], _us(r[2]), _us(r[3]), r[4], _us(r[5])) for r in found.collect())
+    assert_same_bag(actual, expected)
+    assert found.where("interval_end is not null and interval_end <> interval_start + interval 15 minutes").count() == 0
