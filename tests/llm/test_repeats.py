@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from loadstone.llm import components, lines, overlap, passages
 
@@ -103,3 +104,29 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(200)] + [(1000, 1000 + i) for i in range(1, 50)] + [(-5, 2000), (7, 7)]
     found = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {tuple(r) for r in found} == {(i, 0) for i in range(1, 201)} | {(1000 + i, 1000) for i in range(1, 50)} | {(2000, -5)}
+
+
+def test_near_lines_are_those_within_a_tenth_of_edits():
+    # Invented lines of common syllables, edited at random places.
+    draw, near = random.Random(2), 0
+    for _ in range(600):
+        line = draw.choices(["tion", "the ", "an", "er ", "re", "ing ", "ou", "of ", "x", "ha", "nt "], k=draw.randint(4, 150))
+        text = "".join(line)
+        other = list(text)
+        for _ in range(draw.randint(0, max(1, len(text) // 7))):
+            other[draw.randrange(len(other))] = draw.choice(["", "q", "a", "ex"])
+        other = "".join(other)
+        wanted = 10 * lines.edit_distance(text, other) <= max(len(text), len(other))
+        assert lines.near(text, other) == wanted
+        near += wanted
+    assert 100 < near < 600
+
+
+def test_sim_hashes_are_majorities_of_bits():
+    draw = np.random.default_rng(4)
+    hashes, sizes = draw.integers(0, 1 << 64, 1500, np.uint64, endpoint=False), np.array([1, 255, 256, 900])
+    starts = np.cumsum(sizes) - sizes
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    more = [2 * bits[i : i + n].sum(axis=0) > n for i, n in zip(starts, sizes)]
+    found = lines.sim_hashes(hashes, starts, sizes)
+    assert [bin(x).count("1") for x in found.tolist()] == [int(m.sum()) for m in more]
