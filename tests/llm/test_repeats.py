@@ -120,6 +120,8 @@ def test_near_lines_are_those_within_a_tenth_of_edits():
         assert lines.near(text, other) == wanted
         near += wanted
     assert 100 < near < 600
+    # Very many stretches of equal length.
+    assert lines.near("abcdefghij klmnopqrst" * 2000, "abcdefghij klmnopqrsx" * 2000)
 
 
 def test_sim_hashes_are_majorities_of_bits():
