@@ -132,3 +132,9 @@ def test_sim_hashes_are_majorities_of_bits():
     more = [2 * bits[i : i + n].sum(axis=0) > n for i, n in zip(starts, sizes)]
     found = lines.sim_hashes(hashes, starts, sizes)
     assert [bin(x).count("1") for x in found.tolist()] == [int(m.sum()) for m in more]
+
+
+def test_lines_of_unlike_lengths_are_not_linked():
+    near = np.zeros(4, np.uint64)
+    a, b = lines.linked(near, np.array([100, 108, 300, 310]))
+    assert sorted(map(sorted, zip(a, b))) == [[0, 1], [2, 3]]
