@@ -7,7 +7,7 @@ from collections import Counter
 import corpus_pipeline
 import numpy as np
 import pytest
-from loadstone.llm import components, lines, overlap, passages
+from loadstone.llm import components, key_filter, lines, overlap, passages
 
 LAST = 2**63 - 1
 
@@ -138,3 +138,18 @@ def test_lines_of_unlike_lengths_are_not_linked():
     near = np.zeros(4, np.uint64)
     a, b = lines.linked(near, np.array([100, 108, 300, 310]))
     assert sorted(map(sorted, zip(a, b))) == [[0, 1], [2, 3]]
+
+
+def test_key_filter_holds_every_repeated_key(spark):
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 40000).astype(np.uint64) * np.uint64(2)
+    sent = [key_filter.packed(some, 8).to_pydict() for some in (keys[:20000], keys[10000:])]
+    rows = spark.createDataFrame([row for some in sent for row in zip(some["part"], some["keys"])], key_filter.ROWS)
+    assert rows.selectExpr("sum(length(keys))").first()[0] == 4 * 50000
+    found = key_filter.contains(key_filter.build(rows, 2), keys)
+    assert found[10000:20000].all() and found.mean() < 0.26
+
+
+def test_texts_with_and_without_repeats_are_returned(spark):
+    made = spark.createDataFrame([(1, "one line of five words"), (2, "one line of five words\nand another line of words"), (3, None)], "doc_id long, text string")
+    found = lines.without_repeated_lines(made)
+    assert {r.doc_id: (r.text, r.n_removed) for r in found.collect()} == {1: ("one line of five words", 0), 2: ("and another line of words", 1), 3: (None, 0)}
