@@ -153,3 +153,14 @@ def test_texts_with_and_without_repeats_are_returned(spark):
     made = spark.createDataFrame([(1, "one line of five words"), (2, "one line of five words\nand another line of words"), (3, None)], "doc_id long, text string")
     found = lines.without_repeated_lines(made)
     assert {r.doc_id: (r.text, r.n_removed) for r in found.collect()} == {1: ("one line of five words", 0), 2: ("and another line of words", 1), 3: (None, 0)}
+
+
+def test_near_lines_are_near_in_either_order():
+    # Invented lines that repeat a phrase; the second lacks some words of the first.
+    draw = random.Random(5)
+    for _ in range(300):
+        phrase = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(12)]
+        first = phrase * 8
+        start = draw.randrange(60)
+        a, b = " ".join(first), " ".join(first[:start] + first[start + draw.randint(1, 9) :])
+        assert lines.near(a, b) == lines.near(b, a)
