@@ -36,6 +36,7 @@ RUN_END = instant("2025-11-03T14:15:00Z")
 RANGE_START = instant("2025-11-03T14:00:00Z")
 RANGE_END = instant("2025-11-03T21:00:00Z")
 QUEUE_COLUMNS = PASSENGER_QUEUE.fieldNames()
+TAPS_PER_TASK = 250_000  # on average; so many take about 100 MB to sort and group
 
 
 def registries(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, str]]:
@@ -254,8 +255,13 @@ def taps_by_station_interval(spark: SparkSession, root: str, grid: IntervalGrid
 
 
 def valid_taps(queue: DataFrame, parents: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Distinct ``passenger_id``, ``station_id`` and ``tap_dt`` of queue rows that have a time and known parents."""
+    """Distinct ``passenger_id``, ``station_id`` and ``tap_dt`` of queue rows that have a time and known parents.
+
+    All taps of a passenger lie in one partition, so that reports on passengers
+    need not shuffle them again. Longer queues get more partitions, not larger ones.
+    """
     taps = queue.select("passenger_id", "station_id", "tap_dt").where("tap_dt is not null")
+    taps = taps.repartition(max(1, -(-queue.count() // TAPS_PER_TASK)), "passenger_id")
     for column, registry, key in parents:
         taps = taps.join(registry.select(F.col(key).alias(column)), column, "left_semi")
     return taps.distinct()

@@ -71,6 +71,23 @@ def test_station_flows(spark, request, root_name):
     assert sum(moves.values()) == sum(map(len, days.values())) - len(days)
 
 
+@pytest.fixture
+def tap_tables(spark):
+    """Made-up taps of ten passengers at two stations, with both registries."""
+    taps = spark.sql("SELECT id % 10 AS passenger_id, id % 2 AS station_id, timestamp_seconds(1762000000 + 600 * id) AS tap_dt FROM range(100)")
+    passengers = spark.sql("SELECT id AS pid, if(id < 5, 'adult', null) AS fare_class FROM range(10)")
+    stations = spark.sql("SELECT id AS station_id, 'A' AS line FROM range(2)")
+    return taps, passengers, stations
+
+
+def test_more_taps_get_more_partitions(spark, tap_tables, monkeypatch):
+    taps, passengers, stations = tap_tables
+    monkeypatch.setattr(Q, "TAPS_PER_TASK", 9)
+    valid = Q.valid_taps(taps, [("passenger_id", passengers, "pid"), ("station_id", stations, "station_id")])
+    assert valid.count() == 100
+    assert valid.rdd.getNumPartitions() == 12
+
+
 def test_traffic_over_all_areas(spark, odd):
     con = duck(odd)
     payloads = con.execute("SELECT fetch_id, fetched_at, http_status, body FROM flight_payloads").fetchall()
