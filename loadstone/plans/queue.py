@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -292,17 +293,19 @@ def ridership(taps: DataFrame, passengers: DataFrame, stations: DataFrame, zone:
     """Taps and distinct passengers by every subset of local date, line and fare class.
 
     ``grouped_by`` names the subset, so that a group of null values is told
-    from a subtotal. Taps are first counted for each passenger, station line
-    and day; subtotals are built from those counts.
+    from a subtotal. Taps are first counted for each passenger, then for each
+    passenger and subset, which takes no shuffle if ``taps`` are those of
+    :func:`valid_taps`.
     """
     levels = ["local_date", "line", "fare_class"]
     known = taps.join(passengers.select(F.col("pid").alias("passenger_id"), "fare_class"), "passenger_id").join(stations.select("station_id", "line"), "station_id")
     each = known.groupBy(T.local_date(F.col("tap_dt"), zone).alias("local_date"), "line", "fare_class", "passenger_id").agg(F.count(F.lit(1)).alias("n"))
-    totals = each.cube(*levels).agg(
-        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels]).alias("grouped_by"),
-        F.sum("n").alias("n_taps"), F.count_distinct("passenger_id").alias("n_passengers"),
-    )
-    return totals.where("n_taps > 0").select("grouped_by", *levels, "n_taps", "n_passengers")
+    subsets = [subset for size in range(len(levels) + 1) for subset in combinations(levels, size)]
+    groups = F.array(*[
+        F.struct(F.lit(",".join(subset)).alias("grouped_by"), *[F.when(F.lit(c in subset), F.col(c)).alias(c) for c in levels]) for subset in subsets
+    ])
+    counted = each.select("passenger_id", "n", F.inline(groups)).groupBy("grouped_by", *levels, "passenger_id").agg(F.sum("n").alias("n"))
+    return counted.groupBy("grouped_by", *levels).agg(F.sum("n").alias("n_taps"), F.count(F.lit(1)).alias("n_passengers"))
 
 
 def ridership_report(spark: SparkSession, root: str) -> DataFrame:

@@ -88,6 +88,14 @@ def test_more_taps_get_more_partitions(spark, tap_tables, monkeypatch):
     assert valid.rdd.getNumPartitions() == 12
 
 
+def test_subtotals_do_not_shuffle_each_passenger_again(spark, tap_tables, monkeypatch):
+    taps, passengers, stations = tap_tables
+    monkeypatch.setattr(Q, "TAPS_PER_TASK", 9)
+    valid = Q.valid_taps(taps, [("passenger_id", passengers, "pid"), ("station_id", stations, "station_id")])
+    plan = Q.ridership(valid, passengers, stations)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # taps by passenger, and the finished groups
+
+
 def test_traffic_over_all_areas(spark, odd):
     con = duck(odd)
     payloads = con.execute("SELECT fetch_id, fetched_at, http_status, body FROM flight_payloads").fetchall()
