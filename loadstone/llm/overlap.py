@@ -32,6 +32,7 @@ BLOCK = 8192  # sets in one tree, about
 FREQUENT = 500  # a shingle in more than one of so many documents comes last
 COUNTED = 1 << 18  # shingles that a task counts together
 FIRST = 3  # shingles that the first trees are built over
+COMPARED = 1 << 20  # bytes of signatures that are compared at once
 
 SETS = "doc long, size long, node long, tokens array<long>, signature binary"
 
@@ -118,7 +119,19 @@ def wide_signatures(sets: list[np.ndarray]) -> np.ndarray:
     while width > SIGNATURE and width // 8 * len(sets) > WIDEST:
         width //= 2
     width = min(max(width, SIGNATURE), 1 << 16)
-    return np.stack([np.frombuffer(signature(s, width), np.uint64) for s in sets])
+    found = np.empty((len(sets), width // 64), np.uint64)
+    for i, s in enumerate(sets):
+        found[i] = np.frombuffer(signature(s, width), np.uint64)
+    return found
+
+
+def common_bits(bits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bits signatures ``a`` and ``b`` have in common, some pairs at a time: there may be very many."""
+    found, step = np.empty(len(a), np.int64), max(1, COMPARED // (8 * bits.shape[1]))
+    for at in range(0, len(a), step):
+        some = slice(at, at + step)
+        found[some] = np.bitwise_count(bits[a[some]] & bits[b[some]]).sum(axis=1, dtype=np.int64)
+    return found
 
 
 def identities(sets: list[np.ndarray]) -> np.ndarray:
@@ -190,7 +203,7 @@ class SignatureTree:
         bits, low, high, extra = self.levels[level]
         fits = (WHOLE * high[a] >= LEAST * low[b]) & (WHOLE * high[b] >= LEAST * low[a])
         a, b = a[fits], b[fits]
-        most = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(extra[a], extra[b])
+        most = common_bits(bits, a, b) + np.minimum(extra[a], extra[b])
         most = np.minimum(most, np.minimum(high[a], high[b]))
         fits[fits] = (WHOLE + LEAST) * most >= LEAST * (low[a] + low[b])
         return fits

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import corpus_pipeline
@@ -51,6 +52,24 @@ def test_near_copies_share_a_component(docs):
     assert (3, 116, 1) in wanted
 
 
+def test_many_similar_sets_are_compared_in_little_memory():
+    # Made-up sets that share half of their shingles, so that no pair is ruled out early.
+    draw = np.random.default_rng(1)
+    shared = draw.integers(0, 1 << 62, 300, np.uint64)
+    sets = [np.unique(np.concatenate([shared, draw.integers(0, 1 << 62, 300, np.uint64)])) for _ in range(1500)]
+    bits = overlap.wide_signatures(sets)
+    tree = overlap.SignatureTree(np.array([len(s) for s in sets]), bits)
+    a, b = (x.ravel() for x in np.meshgrid(np.arange(200), np.arange(200)))
+    tracemalloc.start()
+    try:
+        tree.possible(0, a, b)
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+    some = slice(0, None, 997)
+    assert overlap.common_bits(bits, a, b)[some].tolist() == [int(np.bitwise_count(bits[i] & bits[j]).sum()) for i, j in zip(a[some], b[some])]
+
+
 def test_one_occurrence_of_a_line_stays(spark, docs):
     body = "the quick brown fox jumps over the lazy dog while the farmer sleeps under the old oak tree near the river " * 4
     made = spark.createDataFrame(
