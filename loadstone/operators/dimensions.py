@@ -33,6 +33,7 @@ from loadstone.operators.keys import dense_rank_keys_counted, number_ranged, ran
 from loadstone.session import checkpoint_root
 
 INSERT, UPDATE_NEW, UPDATE_OLD, DELETE = "insert", "update_new", "update_old", "delete"
+FEW_VERSIONS = 200_000  # are sent to every task whole, about 25 MB with names and addresses
 _FAR_FUTURE = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 
 
@@ -455,6 +456,11 @@ def disjoint_spans(dim: DataFrame, spec: DimensionSpec = PEOPLE) -> DataFrame:
     return clear.unionByName(won.withColumnRenamed("_edge", "_from"))
 
 
+def hashed(versions: DataFrame) -> DataFrame:
+    """Versions to join facts to: the join hashes them and needs no sorted facts, which would fill a task's memory."""
+    return versions.hint("broadcast" if versions.count() <= FEW_VERSIONS else "shuffle_hash")
+
+
 def versioned_key_lookup(facts: DataFrame, fact_key: str, fact_time: str, dim: DataFrame,
                          spec: DimensionSpec = PEOPLE) -> DataFrame:
     """Add the surrogate key of the member version valid at each fact's time.
@@ -463,8 +469,8 @@ def versioned_key_lookup(facts: DataFrame, fact_key: str, fact_time: str, dim: D
     among several, the latest start wins, then the largest key. That is
     settled on the dimension first (see :func:`disjoint_spans`), so a fact
     meets one version at most and a single left join is the whole lookup,
-    which adaptive execution can split where one member has most facts. Facts
-    without a match keep a null key.
+    which adaptive execution can split where one member has most facts (see
+    :func:`hashed`). Facts without a match keep a null key.
     """
     spans = disjoint_spans(dim, spec).select(
         F.col(spec.key).alias("_v_key"), F.col(spec.surrogate), F.col("_from").alias("_v_start"), F.col("_to").alias("_v_end")
@@ -474,4 +480,4 @@ def versioned_key_lookup(facts: DataFrame, fact_key: str, fact_time: str, dim: D
         & (spans["_v_start"] <= facts[fact_time])
         & (spans["_v_end"].isNull() | (facts[fact_time] < spans["_v_end"]))
     )
-    return facts.join(spans, valid, "left").select(spec.surrogate, *facts.columns)
+    return facts.join(hashed(spans), valid, "left").select(spec.surrogate, *facts.columns)

@@ -336,7 +336,7 @@ def repointed_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
     new = dim.select("people_key", "effective_dt", "name", "address", shown.alias("new"))
     taps = ["passenger_id", "station_id", "tap_dt"]
     keyed = dims.versioned_key_lookup(facts.select(F.col("people_key").alias("old_key"), *taps), "passenger_id", "tap_dt", dim)
-    both = keyed.join(old, "old_key", "left").join(new, "people_key", "left")
+    both = keyed.join(dims.hashed(old), "old_key", "left").join(dims.hashed(new), "people_key", "left")
     return both.select("people_key", *taps, "effective_dt", "name", "address", (~F.col("old").eqNullSafe(F.col("new"))).alias("corrected"))
 
 

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from loadstone.operators import dimensions as D
 from loadstone.plans import flights as FL
 from loadstone.plans import people as P
 from loadstone.plans import queue as Q
@@ -54,3 +55,20 @@ def test_filters_reach_the_scan(spark, sf001, query, pushed):
 def test_projection_is_pruned(spark, sf001):
     text = plan(Q.taps_conform(spark, sf001))
     assert "ReadSchema: struct<passenger_id:bigint,station_id:bigint,tap_dt:timestamp>" in text
+
+
+@pytest.mark.parametrize("few, join", [(0, "ShuffledHashJoin"), (100, "BroadcastHashJoin")])
+def test_facts_are_not_sorted_to_find_their_versions(spark, monkeypatch, few, join):
+    monkeypatch.setattr(D, "FEW_VERSIONS", few)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        dim = spark.sql("SELECT id AS people_key, id AS pid, 'n' AS name, 'a' AS address, timestamp_seconds(0) AS effective_dt, "
+                        "CAST(null AS timestamp) AS expired_dt, true AS currently_active FROM range(5)")
+        taps = spark.sql("SELECT id AS people_key, id AS passenger_id, id AS station_id, timestamp_seconds(id) AS tap_dt FROM range(9)")
+        found = P.repointed_facts(taps, dim)
+        text = plan(found)
+        assert join in text and "SortMergeJoin" not in text
+        assert {(r.passenger_id, r.people_key, r.corrected) for r in found.collect()} == {(i, i if i < 5 else None, False) for i in range(9)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
