@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ WORDS = 5
 LEAST, WHOLE = 80, 100  # linked if WHOLE * intersection >= LEAST * union
 SIGNATURE = 2048  # bits
 LEAF = 16
-WIDEST = 32 << 20
+WIDEST = 16 << 20
 BLOCK = 8192  # sets in one tree, about
 FREQUENT = 500  # a shingle in more than one of so many documents comes last
 COUNTED = 1 << 18  # shingles that a task counts together
@@ -86,14 +87,14 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return key_filter.build(docs.select("text").mapInArrow(count, key_filter.ROWS), 1)
 
 
-def shared_shingles(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
+def shared_shingles(docs: DataFrame, frequent: Broadcast[np.ndarray]) -> np.ndarray:
     """Map of leading shingles that two documents or more have."""
-    parts, known = key_filter.partitions(docs.sparkSession), docs.sparkSession.sparkContext.broadcast(frequent)
+    parts = key_filter.partitions(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for _, sets in _texts(batches):
-            found += [leading(s, known.value) for s in sets]
+            found += [leading(s, frequent.value) for s in sets]
             size += sum(map(len, sets))
             if size > 4 * COUNTED:
                 yield key_filter.packed(mix(np.concatenate(found)), parts)
@@ -139,9 +140,8 @@ def identities(sets: list[np.ndarray]) -> np.ndarray:
     return mix(np.array([s.sum() + np.uint64(len(s)) for s in sets], np.uint64), 5).view(np.int64)
 
 
-def whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``shingles`` of the sets that ``nodes`` lists, read from the texts again."""
-    asked = docs.sparkSession.sparkContext.broadcast(key_filter.of_column(nodes, "node"))
+def whole_sets(docs: DataFrame, asked: Broadcast[np.ndarray]) -> DataFrame:
+    """``node`` and ``shingles`` of the sets whose nodes the map ``asked`` holds, read from the texts again."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _texts(batches):
@@ -155,18 +155,18 @@ def whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``SETS`` for each document: its set's size and 64-bit identity, and what joining needs.
+    """``SETS`` for each document, stored: its set's size and 64-bit identity, and what joining needs.
 
     The last two columns are null where no leading shingle is shared.
     """
-    frequent = frequent_shingles(docs)
-    shared = shared_shingles(docs, frequent)
-    maps = docs.sparkSession.sparkContext.broadcast((frequent, shared))
+    context = docs.sparkSession.sparkContext
+    frequent = context.broadcast(frequent_shingles(docs))
+    shared = context.broadcast(shared_shingles(docs, frequent))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _texts(batches):
-            tokens = [leading(s, maps.value[0]) for s in sets]
-            tokens = [t[key_filter.contains(maps.value[1], mix(t))].view(np.int64) for t in tokens]
+            tokens = [leading(s, frequent.value) for s in sets]
+            tokens = [t[key_filter.contains(shared.value, mix(t))].view(np.int64) for t in tokens]
             joined = [len(t) > 0 for t in tokens]
             node = identities(sets)
             yield pa.RecordBatch.from_arrays(
@@ -180,7 +180,11 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 names=[c.split()[0] for c in SETS.split(", ")],
             )
 
-    return docs.mapInArrow(describe, SETS)
+    sets = stored(docs.mapInArrow(describe, SETS), "overlap-sets")
+    # Executors would keep the maps until the driver happens to collect garbage.
+    frequent.destroy()
+    shared.destroy()
+    return sets
 
 
 class SignatureTree:
@@ -225,14 +229,13 @@ class SignatureTree:
 def links(sizes: np.ndarray, signatures: np.ndarray, roots: np.ndarray, sets: list[np.ndarray] | None) -> list[tuple[int, int]]:
     """Pairs that connect all sets which links connect, and no more pairs than needed.
 
-    Sets of one root are connected already. With ``sets`` each pair is checked
+    The sets come in order of size. Those of one root are connected already. With ``sets`` each pair is checked
     exactly; without, pairs are those that could be linked.
     """
-    order = np.argsort(sizes, kind="stable")
-    tree = SignatureTree(sizes[order], signatures[order])
-    label, found = np.unique(roots[order], return_inverse=True)[1].astype(np.int64), []
+    tree = SignatureTree(sizes, signatures)
+    label, found = np.unique(roots, return_inverse=True)[1].astype(np.int64), []
     for a, b in zip(*tree.leaf_pairs()):
-        left, right = np.arange(a * LEAF, min((a + 1) * LEAF, len(order))), np.arange(b * LEAF, min((b + 1) * LEAF, len(order)))
+        left, right = np.arange(a * LEAF, min((a + 1) * LEAF, len(sizes))), np.arange(b * LEAF, min((b + 1) * LEAF, len(sizes)))
         if (label[left] == label[left[0]]).all() and (label[right] == label[left[0]]).all():
             continue
         i, j = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
@@ -243,11 +246,11 @@ def links(sizes: np.ndarray, signatures: np.ndarray, roots: np.ndarray, sets: li
             if label[x] == label[y]:
                 continue
             if sets is not None:
-                one, other = sets[order[x]], sets[order[y]]
+                one, other = sets[x], sets[y]
                 both = np.count_nonzero(one[np.minimum(np.searchsorted(one, other), len(one) - 1)] == other)
                 if WHOLE * both < LEAST * (len(one) + len(other) - both):
                     continue
-            found.append((int(order[x]), int(order[y])))
+            found.append((x, y))
             label[label == label[y]] = label[x]
     return found
 
@@ -255,24 +258,24 @@ def links(sizes: np.ndarray, signatures: np.ndarray, roots: np.ndarray, sets: li
 def tree_links(members: DataFrame, exact: bool) -> DataFrame:
     """Edges ``a``, ``b`` between the nodes of each ``block``, found by signature trees.
 
-    ``members`` holds ``block``, ``node``, ``root``, ``size`` and ``signature``,
-    and ``shingles`` if pairs are to be checked exactly.
+    ``members`` holds ``block``, ``node``, ``root`` and ``size``, and with them
+    ``shingles`` if pairs are to be checked exactly, else ``signature``.
     """
 
+    def within(rows: pa.RecordBatch) -> list[tuple[int, int]]:
+        order = np.argsort(rows.column("size").to_numpy(), kind="stable")
+        node, root, size = (rows.column(c).to_numpy()[order] for c in ("node", "root", "size"))
+        column = rows.column("shingles" if exact else "signature")
+        data = [np.frombuffer(column[i].as_buffer(), np.uint64) for i in order.tolist()]
+        found = links(size, wide_signatures(data), root, data) if exact else links(size, np.stack(data), root, None)
+        return [(node[i], node[j]) for i, j in found]
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
         for rows in blocks(batches):
-            if len(rows) < 2:
-                continue
-            node, root, size = (rows.column(c).to_numpy() for c in ("node", "root", "size"))
-            if exact:
-                sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
-                bits = wide_signatures(sets)
-            else:
-                sets, bits = None, np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint64).reshape(len(rows), -1)
-            for i, j in links(size, bits, root, sets):
-                a.append(node[i])
-                b.append(node[j])
+            for i, j in within(rows) if len(rows) > 1 else []:
+                a.append(i)
+                b.append(j)
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     parts = key_filter.partitions(members.sparkSession)
@@ -317,14 +320,16 @@ def with_components(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Rows that repeat an id are documents of their own.
     """
     known = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    sets = stored(document_sets(known), "overlap-sets")
+    sets = document_sets(known)
     nodes = stored(sets.where("tokens is not null").drop("doc").dropDuplicates(["node"]), "overlap-nodes")
     groups = candidate_groups(nodes)
     roots = groups.select(F.col("root").alias("node")).distinct().withColumn("root", F.col("node"))
-    members = stored(groups.unionByName(roots).join(nodes.drop("tokens"), "node"), "overlap-members")
+    members = stored(groups.unionByName(roots).join(nodes.select("node", "size"), "node"), "overlap-members")
     checked = tiled(members.withColumnRenamed("root", "group"), "group", "node", BLOCK).withColumn("root", F.col("node"))
-    checked = checked.join(whole_sets(known, members), "node")
-    linked = components(stored(tree_links(checked, True), "overlap-links"))
+    asked = docs.sparkSession.sparkContext.broadcast(key_filter.of_column(members, "node"))
+    edges = stored(tree_links(checked.join(whole_sets(known, asked), "node"), True), "overlap-links")
+    asked.destroy()
+    linked = components(edges)
     placed = sets.where("size > 0").select("doc", "node").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     named = linked.join(least, "root").select("node", "least").unionByName(least.select(F.col("root").alias("node"), "least"))

@@ -9,6 +9,7 @@ import corpus_pipeline
 import numpy as np
 import pytest
 from loadstone.llm import components, key_filter, lines, overlap, passages
+from pyspark import Broadcast, SparkContext
 
 LAST = 2**63 - 1
 
@@ -70,6 +71,30 @@ def test_many_similar_sets_are_compared_in_little_memory():
     assert overlap.common_bits(bits, a, b)[some].tolist() == [int(np.bitwise_count(bits[i] & bits[j]).sum()) for i, j in zip(a[some], b[some])]
 
 
+@pytest.fixture
+def kept_maps(spark, monkeypatch):
+    """What has been sent to the executors and not been released."""
+    kept, send, release = [], SparkContext.broadcast, Broadcast.destroy
+
+    def broadcast(context, value):
+        kept.append(send(context, value))
+        return kept[-1]
+
+    def destroy(sent, blocking=False):
+        kept.remove(sent)
+        release(sent, blocking)
+
+    monkeypatch.setattr(SparkContext, "broadcast", broadcast)
+    monkeypatch.setattr(Broadcast, "destroy", destroy)
+    return kept
+
+
+def test_joining_near_copies_leaves_no_map_on_executors(docs, kept_maps):
+    found = overlap.with_components(docs)
+    assert not kept_maps
+    assert found.count() == docs.count()
+
+
 def test_one_occurrence_of_a_line_stays(spark, docs):
     body = "the quick brown fox jumps over the lazy dog while the farmer sleeps under the old oak tree near the river " * 4
     made = spark.createDataFrame(
