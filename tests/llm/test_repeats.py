@@ -95,6 +95,12 @@ def test_joining_near_copies_leaves_no_map_on_executors(docs, kept_maps):
     assert found.count() == docs.count()
 
 
+def test_comparing_lines_leaves_one_map_on_executors(docs, kept_maps):
+    found = lines.without_repeated_lines(docs)
+    assert len(kept_maps) == 1  # the result itself still asks which texts lose lines
+    assert found.count() == docs.count()
+
+
 def test_one_occurrence_of_a_line_stays(spark, docs):
     body = "the quick brown fox jumps over the lazy dog while the farmer sleeps under the old oak tree near the river " * 4
     made = spark.createDataFrame(
